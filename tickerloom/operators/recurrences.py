@@ -1,0 +1,148 @@
+"""The only code that runs in Python workers: averages that depend on their own previous value.
+
+A window frame cannot refer to its own output, so these few recurrences are solved with NumPy on
+Arrow batches. The module is self-contained and travels with each task, which spares the
+executors an installed copy of the package.
+
+Every average takes the non-null `values` of consecutive series, the `gaps` in rows since the
+previous value, and the `counts` of values that each series has had so far.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+ROW = "_row"
+
+
+class Smoothing(NamedTuple):
+    """An `average` of the given `length` over the column `source`, less the column `minus`."""
+
+    average: Callable[[np.ndarray, np.ndarray, np.ndarray, int], np.ndarray]
+    source: str
+    length: int
+    minus: str | None = None
+
+
+def exponential(values: np.ndarray, gaps: np.ndarray, counts: np.ndarray, span: int) -> np.ndarray:
+    """The exponential average that starts at the first value."""
+    return _follow(values, np.where(counts == 1, 0.0, _share_kept(gaps, span)))
+
+
+def seeded(values: np.ndarray, gaps: np.ndarray, counts: np.ndarray, span: int) -> np.ndarray:
+    """The exponential average that starts as the plain mean of the first `span` values."""
+    kept = np.where(counts <= span, 1 - 1 / counts, _share_kept(gaps, span))
+    return np.where(counts >= span, _follow(values, kept), np.nan)
+
+
+def wilder(values: np.ndarray, gaps: np.ndarray, counts: np.ndarray, length: int) -> np.ndarray:
+    """The mean that weighs a value `i` rows back by `(1 - 1/length)^i`, after `length` values."""
+    decay = np.where(counts == 1, 0.0, (1 - 1 / length) ** gaps)
+    weights = _solve(decay, np.full(len(values), 1 / length))
+    return np.where(counts >= length, _solve(decay, values / length) / weights, np.nan)
+
+
+def smooth_batches(
+    batches: Iterable[pa.RecordBatch], smoothings: Mapping[str, Smoothing]
+) -> Iterator[pa.RecordBatch]:
+    """Append one column per smoothing to sorted series whose rows `ROW` numbers from 1."""
+    for table in _whole_series(batches):
+        positions = np.arange(table.num_rows)
+        series_start = positions - table[ROW].to_numpy() + 1
+        for name, smoothing in smoothings.items():
+            with np.errstate(all="ignore"):
+                values = table[smoothing.source].to_numpy().astype(np.float64)
+                if smoothing.minus:
+                    values = values - table[smoothing.minus].to_numpy()
+                smoothed = _across_gaps(values, series_start, smoothing)
+            table = table.append_column(name, pa.array(smoothed, mask=np.isnan(smoothed)))
+        yield from table.to_batches()
+
+
+def carry_across_blocks(blocks: pa.Table, length: int, span: int) -> pa.Table:
+    """From the summaries of one ticker's trade blocks, the state with which each block begins.
+
+    Each block was computed as if the ticker's history began there. An exponential average is
+    linear in its starting value, so the error of that assumption decays at a known rate.
+    """
+    decay = 1 - 2 / (span + 1)
+    states, recent, ema, obv = [], [], None, 0
+    for block in blocks.sort_by("block").to_pylist():
+        price, quantity = block["first_price"], block["first_quantity"]
+        ema_error = 0.0
+        if recent:
+            ema_error = ema - price
+            direction = (price > recent[-1]) - (price < recent[-1])
+            obv += (direction - 1) * quantity
+        states.append((block["ticker"], block["block"], recent, ema_error, obv))
+        recent = (recent + block["last_prices"])[-length:]
+        ema = block["last_ema"] + ema_error * decay ** block["n_trades"]
+        obv += block["last_obv"]
+    kinds = {
+        "ticker": blocks["ticker"].type,
+        "block": pa.int32(),
+        "earlier_prices": pa.list_(pa.float64()),
+        "ema_error": pa.float64(),
+        "obv_offset": pa.int64(),
+    }
+    return pa.table(dict(zip(kinds, map(list, zip(*states)))), schema=pa.schema(kinds))
+
+
+def _whole_series(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Regroup batches so that none ends in the middle of a series."""
+    pending: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        last_start = batch.num_rows - batch[ROW][-1].as_py()
+        if last_start > 0 or (last_start == 0 and pending):
+            yield pa.Table.from_batches([*pending, batch.slice(0, last_start)]).combine_chunks()
+            pending = []
+        pending.append(batch.slice(max(last_start, 0)))
+    if pending:
+        yield pa.Table.from_batches(pending).combine_chunks()
+
+
+def _across_gaps(values: np.ndarray, series_start: np.ndarray, smoothing: Smoothing) -> np.ndarray:
+    """Average the values that are there, and repeat the latest result on the other rows."""
+    present = np.isfinite(values)
+    seen = np.cumsum(present)
+    counts = seen - (seen - present)[series_start]
+    rows = np.flatnonzero(present)
+    gaps = np.diff(rows, prepend=-1)
+    averages = smoothing.average(values[rows], gaps, counts[rows], smoothing.length)
+    return np.append(np.nan, averages)[np.where(counts > 0, seen, 0)]
+
+
+def _share_kept(gaps: np.ndarray, span: int) -> np.ndarray:
+    """The weight of the previous average, which goes on fading while values are missing."""
+    alpha = 2 / (span + 1)
+    faded = (1 - alpha) ** gaps
+    return faded / (faded + alpha)
+
+
+def _follow(values: np.ndarray, kept: np.ndarray) -> np.ndarray:
+    """Solve `y[i] = kept[i] * y[i-1] + (1 - kept[i]) * values[i]`.
+
+    Tracking the distance to the values keeps the average of a flat series exactly flat.
+    """
+    moves = np.diff(values, prepend=0.0)
+    return values - _solve(kept, np.where(kept > 0, kept * moves, 0.0))
+
+
+def _solve(decay: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+    """Solve `y[i] = decay[i] * y[i-1] + inputs[i]` by doubling; a decay of 0 starts afresh."""
+    decay, result, reach = decay.copy(), inputs.copy(), 1
+    while decay[reach:].any():
+        result[reach:] += np.where(decay[reach:] > 0, decay[reach:] * result[:-reach], 0.0)
+        decay[reach:] = decay[reach:] * decay[:-reach]
+        reach *= 2
+    return result
