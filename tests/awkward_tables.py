@@ -72,7 +72,8 @@ def _damaged(rng, value: float, share: float = 0.02) -> float | None:
 def _bar(rng, price: float, share: float = 0.02) -> tuple:
     if rng.random() < share:
         return (*rng.choices(MISSING, k=5), None)
-    prices = [_damaged(rng, round(price * factor, 2), share) for factor in (1, 1.02, 0.97, 1.01, 0.9)]
+    factors = (1, 1.02, 0.97, 1.01, 0.9)
+    prices = [_damaged(rng, round(price * factor, 2), share) for factor in factors]
     return (*prices, None if rng.random() < share else rng.randrange(2**33))
 
 
@@ -108,7 +109,9 @@ def _download_batches(rng) -> list[tuple]:
     def entry():
         volume = rng.choice([1200.9, -3.9, 2.0**63, -(2.0**63), 1e30, 5.0, *MISSING])
         ticker = rng.choice([*TICKERS[1:9], None, "NEW"])
-        return None if rng.random() < 0.1 else (ticker, *_bar(rng, 20 * rng.random(), 0.1)[:5], volume)
+        if rng.random() < 0.1:
+            return None
+        return (ticker, *_bar(rng, 20 * rng.random(), 0.1)[:5], volume)
 
     rows = [(9, _date(45), None), (9, _date(46), [])]
     for batch in range(5):
@@ -132,16 +135,18 @@ def _bar_updates(rng) -> list[tuple]:
 def _signals(rng) -> list[tuple]:
     def prob(digits: int):
         usual = round(rng.random(), digits)
-        return rng.choice([*MISSING, 0.0, -0.0, 0.2, 0.7, 1.5, -0.5]) if rng.random() < 0.2 else usual
+        special = [*MISSING, 0.0, -0.0, 0.2, 0.7, 1.5, -0.5]
+        return rng.choice(special) if rng.random() < 0.2 else usual
 
     tickers = [*TICKERS[:-1], "VOID", "FLAT", "UNKNOWN"]
     return [(name, _date(n), prob(1), prob(9), prob(1)) for name in tickers for n in range(5, 300)]
 
 
 def _portfolios(rng) -> list[tuple]:
-    curves = [[1e5], [0.0, 5.0, 6.0], [9e4, 0.0, 0.0, 7.0, 8.0], [1e5] * 9, [9e4, -2e4, 3e4, -1e4, -2e4]]
+    curves = [[1e5], [0.0, 5.0, 6.0], [9e4, 0.0, 0.0, 7.0, 8.0], [1e5] * 9]
+    curves += [[9e4, -2e4, 3e4, -1e4, -2e4]]
     curves += [[math.nan, 1.1e5, math.inf, 1.2e5, 9e4, math.nan], [math.nan], [5e4, 5.5e4]]
-    rows = [(n, _date(50 + i), value) for n, curve in enumerate(curves) for i, value in enumerate(curve)]
+    rows = [(n, _date(50 + i), x) for n, curve in enumerate(curves) for i, x in enumerate(curve)]
     for first in range(0, 130, 3):
         values = enumerate(_walk(rng, rng.randrange(2, 40), 1e5), start=first)
         rows += [(100 + first, _date(n), value) for n, value in values if rng.random() < 0.7]

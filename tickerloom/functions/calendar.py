@@ -1,24 +1,10 @@
-"""Calendar fields and period boundaries, independent of the session's time zone and locale."""
+"""Period boundaries, independent of the session's time zone."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SATURDAY = 5
-
-
-def calendar_fields(date: str = "bar_date") -> dict[str, Column]:
-    """Weekday (Monday is 0), weekend flag and month number."""
-    weekday = F.weekday(date)
-    return {"dayofweek": weekday, "is_weekend": weekday >= SATURDAY, "month": F.month(date)}
-
-
-def month_dummies(date: str = "bar_date") -> dict[str, Column]:
-    """One flag per month. All twelve always exist, so the schema does not depend on the data."""
-    month = F.month(date)
-    return {f"m_{number}": month == number for number in range(1, 13)}
-
 
 def month_start(date: str = "bar_date") -> Column:
     """The first day of the date's month."""

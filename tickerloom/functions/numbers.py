@@ -6,7 +6,6 @@ would then either pass every threshold or stop the job, so both cases become NUL
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -15,10 +14,19 @@ from pyspark.sql import functions as F
 TRADING_DAYS_PER_YEAR = 252
 
 
-def finite(value: Column | str) -> Column:
-    """The value, or NULL if it is NaN or infinite."""
-    value = F.col(value) if isinstance(value, str) else value
-    return F.when(F.abs(value) < math.inf, value)
+def quoted(name: str) -> str:
+    """A column name as SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def finite_sql(name: str) -> str:
+    """`finite` as SQL text."""
+    return f"if(abs({quoted(name)}) < double('Infinity'), {quoted(name)}, NULL)"
+
+
+def finite(name: str) -> Column:
+    """The column's value, or NULL if it is NaN or infinite."""
+    return F.expr(finite_sql(name))
 
 
 def only_finite(rows: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:

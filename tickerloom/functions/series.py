@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, Window, WindowSpec
@@ -21,6 +21,12 @@ class Series:
     by: Sequence[str] = ()
     order: Sequence[str] = ("bar_date",)
 
+    @property
+    def clause(self) -> str:
+        """The partitioning and ordering as SQL text."""
+        partition = f"PARTITION BY {', '.join(self.by)} " if self.by else ""
+        return f"{partition}ORDER BY {', '.join(self.order)}"
+
     @property
     def whole(self) -> WindowSpec:
         """Every row of the series."""
@@ -36,10 +42,6 @@ class Series:
         """The rows up to and including this one."""
         return self.in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    def last(self, length: int) -> WindowSpec:
-        """The last `length` rows including this one, or as many as there are."""
-        return self.in_order.rowsBetween(1 - length, Window.currentRow)
-
     def row_number(self) -> Column:
         """The row's place in its series, from 1."""
         return F.row_number().over(self.in_order)
@@ -60,13 +62,6 @@ class Series:
         """The latest non-null value at or before this row."""
         return F.last(value, ignorenulls=True).over(self.so_far)
 
-    def rolling(
-        self, aggregate: Callable[[Column | str], Column], value: Column | str, length: int
-    ) -> Column:
-        """An aggregate of the last `length` values, NULL unless all of them are there."""
-        frame = self.last(length)
-        return F.when(F.count(value).over(frame) == length, aggregate(value).over(frame))
-
 
 DAILY = Series(by=("ticker",))
 INTRADAY = Series(by=("ticker",), order=("bar_start",))

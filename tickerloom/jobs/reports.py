@@ -17,8 +17,9 @@ from tickerloom.operators.benchmark import (
     compare_with_benchmark,
 )
 from tickerloom.operators.dashboard import dashboard_curves, dashboard_metrics
-from tickerloom.sources import files, schemas
-from tickerloom.sources.tables import clustered, read_csv, require_finished, write_csv
+from tickerloom.sources import schemas
+from tickerloom.sources.tables import clustered, read_csv, write_csv
+from tickerloom.sources.versions import current_version
 from tickerloom.sources.workspace import checkpoint
 
 logger = logging.getLogger(__name__)
@@ -52,15 +53,16 @@ class Report:
 
     def read(self, spark: SparkSession, output_dir: str) -> DataFrame:
         """The report; raises `FileNotFoundError` if it is missing or half-written."""
-        require_finished(spark, self.path(output_dir))
-        return read_csv(spark, self.path(output_dir), self.schema, (PORTFOLIO_ID, *self.optional))
+        version = current_version(spark, self.path(output_dir))
+        return read_csv(spark, version, self.schema, (PORTFOLIO_ID, *self.optional))
 
     def read_if_there(self, spark: SparkSession, output_dir: str) -> DataFrame | None:
         """The report, or None with a warning if it is missing or half-written."""
-        if files.is_finished(spark, self.path(output_dir)):
+        try:
             return self.read(spark, output_dir)
-        logger.warning("Going on without %s, which is missing", self.path(output_dir))
-        return None
+        except FileNotFoundError as error:
+            logger.warning("%s; going on without it", error)
+            return None
 
 
 _DERIVED = ("daily_return", "strategy_cumulative", "drawdown", "cagr_to_date")
@@ -100,5 +102,6 @@ def write_dashboard_metrics(spark: SparkSession, output_dir: str) -> bool:
     benchmark = BENCHMARK_CURVE.read_if_there(spark, output_dir)
     if metrics is None or benchmark is None or metrics.isEmpty() or benchmark.isEmpty():
         return False
-    DASHBOARD_METRICS.write(dashboard_metrics(metrics, benchmark, portfolio_key(metrics)), output_dir)
+    combined = dashboard_metrics(metrics, benchmark, portfolio_key(metrics))
+    DASHBOARD_METRICS.write(combined, output_dir)
     return True

@@ -58,7 +58,9 @@ def fit_model(features: DataFrame, setting: Setting = BASELINE_SETTING) -> Predi
     return setting.fit(_Samples.of(features).training_set())
 
 
-def ensure_bundle(features: DataFrame, bundle_path: str, setting: Setting = BASELINE_SETTING) -> None:
+def ensure_bundle(
+    features: DataFrame, bundle_path: str, setting: Setting = BASELINE_SETTING
+) -> None:
     """Fit and save `setting`, unless `bundle_path` already holds a complete bundle."""
     if not has_bundle(features.sparkSession, bundle_path):
         save_bundle(features.sparkSession, bundle_path, fit_model(features, setting))
@@ -78,11 +80,11 @@ def tune_model(features: DataFrame, bundle_path: str, search: Search) -> DataFra
     spark = features.sparkSession
     best, trials = tune(_Samples.of(features).training_set(folds=True), search)
     save_bundle(spark, bundle_path, best)
-    rows = [
-        (*asdict(trial.setting).values(), fold, *result, trial.mean_score, trial.setting == best.setting)
-        for trial in trials
-        for fold, result in enumerate(zip(trial.held_out_rows, trial.fold_scores))
-    ]
+    rows = []
+    for trial in trials:
+        verdict = (trial.mean_score, trial.setting == best.setting)
+        for fold, result in enumerate(zip(trial.held_out_rows, trial.fold_scores)):
+            rows.append((*asdict(trial.setting).values(), fold, *result, *verdict))
     hyperparameters = [
         f"{name} {'double' if isinstance(value, float) else 'int'}"
         for name, value in asdict(best.setting).items()
@@ -100,7 +102,7 @@ def train_and_select(
     """
     spark = features.sparkSession
     if len({search.kind for search in searches}) < len(searches):
-        raise ValueError("a bundle holds one model of each kind, so the searches must differ in kind")
+        raise ValueError("a bundle holds one model of each kind, so searches must differ in kind")
     samples = _Samples.of(features)
     data = samples.training_set(folds=True)
     tuned = map_concurrently(spark, lambda search: tune(data, search)[0], searches, len(searches))

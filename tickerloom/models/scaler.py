@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.errors import require_columns
-from tickerloom.functions.numbers import finite, or_zero
+from tickerloom.functions.numbers import quoted
 from tickerloom.sources import files
 
 VECTOR = "_vector"
@@ -30,16 +30,14 @@ class Scaler:
 
     @classmethod
     def fit(cls, train: DataFrame, features: Sequence[str]) -> Scaler:
-        """Measure `features` in one pass. Constant ones get the divisor 1, and no rows give None."""
-
-        def divisor(name: str) -> Column:
-            # Merging partial variances can leave a constant with a deviation just above 0.
-            return F.when(F.min(name) == F.max(name), 1.0).otherwise(F.stddev_pop(name))
-
-        means, divisors = train.agg(
-            F.array(*map(F.avg, features)).alias("means"),
-            F.array(*map(divisor, features)).alias("divisors"),
-        ).first()
+        """Measure `features` in one pass. Constant ones get the divisor 1; no rows give None."""
+        # One small aggregate per feature runs far faster than a single very wide one.
+        values = train.selectExpr(f"posexplode(array({', '.join(map(quoted, features))}))")
+        # Merging partial variances can leave a constant with a deviation just above 0.
+        divisor = F.when(F.min("col") == F.max("col"), 1.0).otherwise(F.stddev_pop("col"))
+        means, divisors = [None] * len(features), [None] * len(features)
+        for place, *statistics in values.groupBy("pos").agg(F.avg("col"), divisor).collect():
+            means[place], divisors[place] = statistics
         return cls(list(features), means, divisors)
 
     @classmethod
@@ -53,19 +51,22 @@ class Scaler:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Standardize the feature columns in place. A missing value counts as 0 before scaling."""
-        return rows.withColumns(dict(zip(self.features, self._scaled(rows))))
+        return rows.withColumns(dict(zip(self.features, map(F.expr, self._scaled(rows)))))
 
     def with_vector(self, rows: DataFrame) -> DataFrame:
         """Add `VECTOR`: the standardized features, taken by name in the fitted order."""
-        return rows.withColumn(VECTOR, array_to_vector(F.array(*self._scaled(rows))))
+        values = F.expr(f"array({', '.join(self._scaled(rows))})")
+        return rows.withColumn(VECTOR, array_to_vector(values))
 
     def missing_count(self) -> Column:
         """How many of a row's features are missing and therefore count as 0."""
-        return len(self.features) - F.array_size(F.array_compact(F.array(*map(finite, self.features))))
+        return F.expr(" + ".join(f"int({quoted(name)} IS NULL)" for name in self.features))
 
-    def _scaled(self, rows: DataFrame) -> list[Column]:
+    def _scaled(self, rows: DataFrame) -> list[str]:
         require_columns(rows.columns, self.features, "the model input")
         return [
-            F.try_divide(or_zero(finite(name)) - F.lit(mean), F.lit(divisor).cast("double"))
+            "double(NULL)"
+            if mean is None
+            else f"(coalesce({quoted(name)}, 0) - double('{mean}')) / double('{divisor}')"
             for name, mean, divisor in zip(self.features, self.means, self.divisors)
         ]

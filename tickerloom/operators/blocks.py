@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickerloom.sources.workspace import checkpoint
@@ -42,6 +42,6 @@ def with_running_totals(
     )
 
 
-def _so_far(by: Sequence[str], order: Sequence[Column | str]):
+def _so_far(by: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     ordered = Window.partitionBy(*by).orderBy(*order)
     return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.errors import require_columns
-from tickerloom.functions.calendar import calendar_fields, month_dummies, month_start
-from tickerloom.functions.series import DAILY, INTRADAY
+from tickerloom.functions.calendar import month_start
+from tickerloom.functions.series import INTRADAY
 from tickerloom.operators import indicators
-from tickerloom.operators.indicators import FORWARD_RETURN, LABEL, Indicator, with_indicators
-from tickerloom.operators.recurrences import ROW
+from tickerloom.operators.indicators import FORWARD_RETURN, LABEL
+from tickerloom.operators.kernels import ROW
+from tickerloom.operators.prices import with_close
+from tickerloom.operators.windowing import Indicator, lead, with_indicators
 from tickerloom.sources.schemas import BAR_KEY
 
 
@@ -36,9 +38,9 @@ def feature_table(bars: DataFrame, *extra: Indicator) -> DataFrame:
         indicators.extremes(),
         indicators.moments(),
         indicators.zscore(),
-        Indicator(derived=calendar_fields()),
+        indicators.calendar_fields(),
         indicators.forward_label(),
-        Indicator(derived=month_dummies()),
+        indicators.month_dummies(),
         *extra,
     )
 
@@ -57,10 +59,7 @@ def changed_features(bars: DataFrame, updates: DataFrame) -> DataFrame:
 
 def latest_indicators(bars: DataFrame) -> DataFrame:
     """One row per ticker: its number of clean bars and the main indicators on the last of them."""
-    place = Indicator(
-        [{"is_last": DAILY.lead("bar_date").isNull()}],
-        derived={"n_bars": F.col(ROW).cast("bigint")},
-    )
+    place = Indicator([{"next_date": lead("bar_date")}], derived={"n_bars": f"bigint({ROW})"})
     values = with_indicators(
         bars.select(*BAR_KEY, "high_raw", "low_raw", "volume", "close"),
         place,
@@ -75,7 +74,7 @@ def latest_indicators(bars: DataFrame) -> DataFrame:
         indicators.extremes(),
     )
     trend = ["ret_1d", "ma_20", "ema_20", "rolling_std_20", "rsi_14", "macd", "macd_signal"]
-    return values.where("is_last").select(
+    return values.where(F.col("next_date").isNull()).select(
         *BAR_KEY, "n_bars", "close", *trend, "atr_14", "obv", "high_52w", "low_52w"
     )
 
@@ -83,17 +82,15 @@ def latest_indicators(bars: DataFrame) -> DataFrame:
 def intraday_features(bars: DataFrame) -> DataFrame:
     """The main indicators on trade bars, counted straight across quiet periods and nights."""
     values = with_indicators(
-        bars.select(
-            "ticker", "bar_start", F.col("close_raw").alias("close"), "volume", "high_raw", "low_raw"
-        ),
-        indicators.returns([1], series=INTRADAY),
-        indicators.moving_averages([20], series=INTRADAY),
+        with_close(bars).select("ticker", "bar_start", "close", "volume", "high_raw", "low_raw"),
+        indicators.returns([1]),
+        indicators.moving_averages([20]),
         indicators.ema(),
-        indicators.volatility([20], series=INTRADAY),
-        indicators.rsi(series=INTRADAY),
+        indicators.volatility([20]),
+        indicators.rsi(),
         indicators.macd(),
-        indicators.atr(series=INTRADAY),
-        indicators.obv(series=INTRADAY),
+        indicators.atr(),
+        indicators.obv(),
         series=INTRADAY,
     )
     return values.withColumnRenamed("ret_1d", "ret_1").drop(

@@ -1,264 +1,228 @@
-"""Technical and statistical indicators over clean bars (see `prices.clean_bars`).
+"""Technical, statistical and calendar indicators for `windowing.with_indicators`.
 
-Each function describes one indicator, and `with_indicators` computes any number of them with one
-shuffle, one sort, at most three window passes and at most one trip through Arrow. Periods count
-a series' rows, empty bars included. Each indicator is NULL on its own until it has enough history.
+They read clean bars (see `prices.clean_bars`). Periods count a series' rows, empty bars included,
+and each indicator is NULL on its own until it has enough history.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
-from functools import partial
-from itertools import zip_longest
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
-
-from tickerloom.functions.numbers import finite, only_finite, relative_change
-from tickerloom.functions.series import DAILY, Series
-from tickerloom.operators import recurrences
-from tickerloom.operators.recurrences import ROW, Smoothing
+from collections.abc import Sequence
+
+from tickerloom.functions.numbers import finite_sql
+from tickerloom.operators.kernels import (
+    ROW,
+    Kernel,
+    exponential,
+    kurtosis,
+    seeded,
+    skewness,
+    wilder,
+)
+from tickerloom.operators.windowing import Indicator, lag, lead, merged, over_last, rolling, so_far
 
 LABEL = "target_5d_up"
 FORWARD_RETURN = "future_5d_ret"
 LABEL_HORIZON = 5
 LABEL_GAIN = 0.02
 
+_FILLED_CLOSE = {"_filled": so_far("last(close) IGNORE NULLS")}
+_PREVIOUS_CLOSE = {"_previous": lag("close")}
+_TRUE_RANGE = {
+    "_true_range": f"""CASE WHEN {ROW} > 1 THEN greatest(
+        abs(high_raw - low_raw), abs(high_raw - _previous), abs(low_raw - _previous)) END"""
+}
 
-@dataclass(frozen=True)
-class Indicator:
-    """Named columns in the order in which they can be computed; `_` marks intermediate ones.
-
-    A window pass may use the columns of earlier passes and `ROW`, the row's place in its series.
-    `smoothed` holds recursive averages of those, and `derived` plain arithmetic on everything.
-    """
 
-    passes: Sequence[Mapping[str, Column]] = ()
-    smoothed: Mapping[str, Smoothing] = field(default_factory=dict)
-    derived: Mapping[str, Column] = field(default_factory=dict)
-
-    @property
-    def outputs(self) -> list[str]:
-        """The columns that the indicator adds."""
-        steps = (*self.passes, self.smoothed, self.derived)
-        return [name for step in steps for name in step if not name.startswith("_")]
-
-
-def with_indicators(bars: DataFrame, *indicators: Indicator, series: Series = DAILY) -> DataFrame:
-    """Append the outputs of `indicators`. Each series ends up in one partition, in order."""
-    rows = bars
-    numbering = [{ROW: series.row_number()}]
-    for steps in zip_longest(numbering, *(each.passes for each in indicators), fillvalue={}):
-        rows = rows.withColumns(_merged(steps))
-    smoothings = _merged(each.smoothed for each in indicators)
-    if smoothings:
-        added = [StructField(name, DoubleType()) for name in smoothings]
-        rows = rows.sortWithinPartitions(*series.by, *series.order).mapInArrow(
-            partial(recurrences.smooth_batches, smoothings=smoothings),
-            StructType([*rows.schema, *added]),
-        )
-    rows = rows.withColumns(_merged(each.derived for each in indicators))
-    outputs = [name for each in indicators for name in each.outputs]
-    return only_finite(rows.select(*dict.fromkeys([*bars.columns, *outputs])), outputs)
-
-
-def returns(periods: Sequence[int] = (1, 5, 10), series: Series = DAILY) -> Indicator:
+def returns(periods: Sequence[int] = (1, 5, 10)) -> Indicator:
     """`ret_<k>d`: the return over `k` rows. A missing close stands at the latest known one."""
-    changes = {f"ret_{k}d": relative_change("_filled", series.lag("_filled", k)) for k in periods}
-    return Indicator([_filled_close(series), changes])
+    return Indicator([_FILLED_CLOSE, {f"ret_{k}d": _return_over(k) for k in periods}])
 
 
-def moving_averages(lengths: Sequence[int] = (5, 10, 20), series: Series = DAILY) -> Indicator:
+def moving_averages(lengths: Sequence[int] = (5, 10, 20)) -> Indicator:
     """`ma_<n>`: the mean of the last `n` closes. One missing close blanks `n` rows."""
-    return Indicator([{f"ma_{n}": series.rolling(F.avg, "close", n) for n in lengths}])
+    return Indicator([{f"ma_{n}": rolling("avg", "close", n) for n in lengths}])
 
 
 def ema(span: int = 20) -> Indicator:
-    """`ema_<span>`: the exponential average of the close over the whole history, without warm-up."""
-    return Indicator(smoothed={f"ema_{span}": Smoothing(recurrences.exponential, "close", span)})
+    """`ema_<span>`: the exponential average of the close over all history, without warm-up."""
+    return Indicator(kernels={f"ema_{span}": Kernel(exponential, "close", span)})
 
 
-def volatility(lengths: Sequence[int] = (10, 20), series: Series = DAILY) -> Indicator:
+def volatility(lengths: Sequence[int] = (10, 20)) -> Indicator:
     """`rolling_std_<n>`: the sample standard deviation of the last `n` one-row returns."""
-    deviations = {f"rolling_std_{n}": series.rolling(F.stddev_samp, "_return", n) for n in lengths}
-    return Indicator([*_one_row_return(series), deviations])
+    frames = merged(map(_return_deviation, lengths))
+    named = {f"rolling_std_{n}": f"_deviation_{n}" for n in lengths}
+    return Indicator([*_one_row_return(), frames], derived=named)
 
 
-def rsi(length: int = 14, series: Series = DAILY) -> Indicator:
+def rsi(length: int = 14) -> Indicator:
     """`rsi_<length>`: recent gains as a percentage of all recent moves, NULL without any move."""
-    change = F.col("close") - F.col("_previous")
     moves = {
-        "_gain": F.when(change < 0, 0.0).otherwise(change),
-        "_loss": F.when(change >= 0, 0.0).otherwise(-change),
+        "_gain": "if(close < _previous, 0, close - _previous)",
+        "_loss": "if(close > _previous, 0, _previous - close)",
     }
-    gains, losses = F.col(f"_gains_{length}"), F.col(f"_losses_{length}")
+    gains, losses = f"_gains_{length}", f"_losses_{length}"
     return Indicator(
-        [_previous_close(series), moves],
-        smoothed={
-            f"_gains_{length}": Smoothing(recurrences.wilder, "_gain", length),
-            f"_losses_{length}": Smoothing(recurrences.wilder, "_loss", length),
-        },
-        derived={f"rsi_{length}": 100 * F.try_divide(gains, gains + losses)},
+        [_PREVIOUS_CLOSE, moves],
+        {gains: Kernel(wilder, "_gain", length), losses: Kernel(wilder, "_loss", length)},
+        {f"rsi_{length}": f"100 * try_divide({gains}, {gains} + {losses})"},
     )
 
 
 def macd(fast: int = 12, slow: int = 26, signal: int = 9) -> Indicator:
     """`macd`, a fast less a slow average; `macd_signal`, its average; `macd_hist`, their gap."""
-    line = F.col("_fast") - F.col("_slow")
     return Indicator(
-        smoothed={
-            "_fast": Smoothing(recurrences.seeded, "close", fast),
-            "_slow": Smoothing(recurrences.seeded, "close", slow),
-            "_signal": Smoothing(recurrences.seeded, "_fast", signal, minus="_slow"),
+        kernels={
+            "_fast": Kernel(seeded, "close", fast),
+            "_slow": Kernel(seeded, "close", slow),
+            "_signal": Kernel(seeded, "_fast", signal, minus="_slow"),
         },
         derived={
-            "macd": line,
-            "macd_hist": line - F.col("_signal"),
-            "macd_signal": F.col("_signal"),
+            "macd": "_fast - _slow",
+            "macd_hist": "_fast - _slow - _signal",
+            "macd_signal": "_signal",
         },
     )
 
 
-def bollinger(length: int = 20, deviations: float = 2.0, series: Series = DAILY) -> Indicator:
+def bollinger(length: int = 20, deviations: float = 2.0) -> Indicator:
     """Bands at population standard deviations around the mean close.
 
     `bb_width` is their distance in percent of the mean, `bb_pct` the close's place between them.
     """
-    middle, spread = F.col("_band_mean"), deviations * F.col("_band_deviation")
-    lower, upper = middle - spread, middle + spread
-    moments = {
-        "_band_mean": series.rolling(F.avg, "close", length),
-        "_band_deviation": F.stddev_pop("close").over(series.last(length)),
-    }
+    spread = f"double({deviations}) * {over_last('stddev_pop(close)', length)}"
     return Indicator(
-        [moments],
+        [
+            {"_middle": rolling("avg", "close", length), "_spread": spread},
+            {"_lower": "_middle - _spread", "_upper": "_middle + _spread"},
+        ],
         derived={
-            "bb_lower": lower,
-            "bb_mid": middle,
-            "bb_upper": upper,
-            "bb_width": F.try_divide(100 * (upper - lower), middle),
-            "bb_pct": F.try_divide(F.col("close") - lower, upper - lower),
+            "bb_lower": "_lower",
+            "bb_mid": "_middle",
+            "bb_upper": "_upper",
+            "bb_width": "try_divide(100 * (_upper - _lower), _middle)",
+            "bb_pct": "try_divide(close - _lower, _upper - _lower)",
         },
     )
 
 
-def stochastic(
-    length: int = 14, smooth_k: int = 3, smooth_d: int = 3, series: Series = DAILY
-) -> Indicator:
+def stochastic(length: int = 14, smooth_k: int = 3, smooth_d: int = 3) -> Indicator:
     """`stoch_k` and `stoch_d`: the close's place in the recent range, averaged once and twice.
 
     Highs and lows are as quoted while the close may be adjusted, so values can leave 0 to 100.
     """
-    highest, lowest = F.col("_highest"), F.col("_lowest")
-    place = F.try_divide(100 * (F.col("close") - lowest), highest - lowest)
+    bounds = {
+        "_highest": rolling("max", "high_raw", length),
+        "_lowest": rolling("min", "low_raw", length),
+    }
+    place = "try_divide(100 * (close - _lowest), _highest - _lowest)"
     return Indicator(
         [
-            {
-                "_highest": series.rolling(F.max, "high_raw", length),
-                "_lowest": series.rolling(F.min, "low_raw", length),
-            },
-            {"stoch_k": series.rolling(F.avg, place, smooth_k)},
-            {"stoch_d": series.rolling(F.avg, "stoch_k", smooth_d)},
+            bounds,
+            {"stoch_k": rolling("avg", place, smooth_k)},
+            {"stoch_d": rolling("avg", "stoch_k", smooth_d)},
         ]
     )
 
 
-def true_range(series: Series = DAILY) -> Indicator:
+def true_range() -> Indicator:
     """`true_range`: the widest distance among the high, the low and the previous close."""
-    return Indicator(_true_range(series), derived={"true_range": F.col("_true_range")})
+    return Indicator([_PREVIOUS_CLOSE, _TRUE_RANGE], derived={"true_range": "_true_range"})
 
 
-def atr(length: int = 14, series: Series = DAILY) -> Indicator:
+def atr(length: int = 14) -> Indicator:
     """`atr_<length>`: Wilder's average of the true range."""
-    average = Smoothing(recurrences.wilder, "_true_range", length)
-    return Indicator(_true_range(series), smoothed={f"atr_{length}": average})
+    average = Kernel(wilder, "_true_range", length)
+    return Indicator([_PREVIOUS_CLOSE, _TRUE_RANGE], {f"atr_{length}": average})
 
 
-def obv(series: Series = DAILY) -> Indicator:
+def obv() -> Indicator:
     """`obv`: the running volume, added on the first and on rising rows, subtracted on falling."""
-    direction = F.when(F.col(ROW) == 1, 1.0).otherwise(F.signum(F.col("close") - F.col("_previous")))
-    balance = F.sum(direction * F.col("volume")).over(series.so_far)
-    return Indicator([_previous_close(series), {"obv": balance}])
+    balance = so_far(f"sum(if({ROW} = 1, 1, signum(close - _previous)) * volume)")
+    return Indicator([_PREVIOUS_CLOSE, {"obv": balance}])
 
 
-def extremes(length: int = 252, name: str = "52w", series: Series = DAILY) -> Indicator:
+def extremes(length: int = 252, name: str = "52w") -> Indicator:
     """The highest and lowest close of up to `length` rows, and the close's distance from each."""
-    high, low, close = F.col(f"high_{name}"), F.col(f"low_{name}"), F.col("close")
-    highs = _sliding_extreme(F.max, F.greatest, f"high_{name}", length, series)
-    lows = _sliding_extreme(F.min, F.least, f"low_{name}", length, series)
+    high, low = f"high_{name}", f"low_{name}"
+    highs = _sliding_extreme("max", "greatest", high, length)
+    lows = _sliding_extreme("min", "least", low, length)
     return Indicator(
-        [_merged(steps) for steps in zip(highs, lows)],
+        [merged(steps) for steps in zip(highs, lows)],
         derived={
-            f"dist_{name}_high": F.try_divide(high - close, high),
-            f"dist_{name}_low": F.try_divide(close - low, low),
+            f"dist_{name}_high": f"try_divide({high} - close, {high})",
+            f"dist_{name}_low": f"try_divide(close - {low}, {low})",
         },
     )
 
 
-def moments(length: int = 20, series: Series = DAILY) -> Indicator:
+def moments(length: int = 20) -> Indicator:
     """Skewness and excess kurtosis of the last returns, uncorrected; NULL if all are equal."""
-    shape = {
-        f"skew_{length}": series.rolling(F.skewness, "_return", length),
-        f"kurt_{length}": series.rolling(F.kurtosis, "_return", length),
-    }
-    return Indicator([*_one_row_return(series), shape])
+    shapes = {f"skew_{length}": skewness, f"kurt_{length}": kurtosis}
+    return Indicator(
+        [*_one_row_return(), _return_deviation(length)],
+        {f"_{name}": Kernel(shape, "_return", length) for name, shape in shapes.items()},
+        {name: f"if(_deviation_{length} > 0, _{name}, NULL)" for name in shapes},
+    )
 
 
-def zscore(length: int = 20, series: Series = DAILY) -> Indicator:
+def zscore(length: int = 20) -> Indicator:
     """How many sample standard deviations a return lies from the mean of the last `length`."""
-    distance = F.col("_return") - series.rolling(F.avg, "_return", length)
-    deviation = F.stddev_samp("_return").over(series.last(length))
-    score = {f"zscore_ret_{length}": F.try_divide(distance, deviation)}
-    return Indicator([*_one_row_return(series), score])
+    frame = {f"_mean_{length}": over_last("avg(_return)", length), **_return_deviation(length)}
+    score = f"try_divide(_return - _mean_{length}, _deviation_{length})"
+    return Indicator([*_one_row_return(), frame], derived={f"zscore_ret_{length}": score})
+
+
+def calendar_fields() -> Indicator:
+    """`dayofweek` with Monday as 0, `is_weekend` and `month`."""
+    return Indicator(
+        derived={
+            "dayofweek": "weekday(bar_date)",
+            "is_weekend": "weekday(bar_date) >= 5",
+            "month": "month(bar_date)",
+        }
+    )
+
+
+def month_dummies() -> Indicator:
+    """`m_1` to `m_12`. All twelve always exist, so the schema does not depend on the data."""
+    return Indicator(derived={f"m_{n}": f"month(bar_date) = {n}" for n in range(1, 13)})
 
 
 def forward_label(
-    horizon: int = LABEL_HORIZON,
-    gain: float = LABEL_GAIN,
-    unknown: int | None = 0,
-    series: Series = DAILY,
+    horizon: int = LABEL_HORIZON, gain: float = LABEL_GAIN, unknown_as_null: bool = False
 ) -> Indicator:
     """The return over the next `horizon` rows, and whether it exceeds `gain` as 1 or 0.
 
-    Rows whose future is not known get the label `unknown`; None keeps them out of training.
+    A row whose future is not known gets the label 0, or NULL to keep it out of training.
     """
     name = f"future_{horizon}d_ret"
-    ahead = relative_change(series.lead("_filled", horizon), "_filled")
-    label = F.coalesce((finite(name) > gain).cast("int"), F.lit(unknown))
+    label = f"int({finite_sql(name)} > double('{gain}'))"
     return Indicator(
-        [_filled_close(series), {name: ahead}], derived={f"target_{horizon}d_up": label}
+        [_FILLED_CLOSE, {name: f"try_divide({lead('_filled', horizon)}, _filled) - 1"}],
+        derived={f"target_{horizon}d_up": label if unknown_as_null else f"coalesce({label}, 0)"},
     )
 
 
 def label_date(horizon: int = LABEL_HORIZON) -> Indicator:
     """`label_date`: the date of the bar that settles this row's label, NULL until it exists."""
-    return Indicator([{"label_date": DAILY.lead("bar_date", horizon)}])
-
-
-def _filled_close(series: Series) -> dict[str, Column]:
-    return {"_filled": series.filled("close")}
+    return Indicator([{"label_date": lead("bar_date", horizon)}])
 
 
-def _previous_close(series: Series) -> dict[str, Column]:
-    return {"_previous": series.lag("close")}
+def _return_over(rows: int) -> str:
+    return f"try_divide(_filled, {lag('_filled', rows)}) - 1"
 
 
-def _one_row_return(series: Series) -> list[dict[str, Column]]:
-    return [_filled_close(series), {"_return": relative_change("_filled", series.lag("_filled"))}]
+def _one_row_return() -> list[dict[str, str]]:
+    return [_FILLED_CLOSE, {"_return": _return_over(1)}]
 
 
-def _true_range(series: Series) -> list[dict[str, Column]]:
-    high, low, previous = F.col("high_raw"), F.col("low_raw"), F.col("_previous")
-    widest = F.greatest(F.abs(high - low), F.abs(high - previous), F.abs(low - previous))
-    return [_previous_close(series), {"_true_range": F.when(F.col(ROW) > 1, widest)}]
+def _return_deviation(length: int) -> dict[str, str]:
+    return {f"_deviation_{length}": rolling("stddev_samp", "_return", length)}
 
 
-def _sliding_extreme(
-    aggregate, combine, name: str, length: int, series: Series
-) -> list[dict[str, Column]]:
+def _sliding_extreme(aggregate: str, combine: str, name: str, length: int) -> list[dict[str, str]]:
     """The extreme close of a long frame in three passes over ever wider spans.
 
     Spark aggregates a sliding frame anew for every row. Covering the frame with the extremes of
@@ -267,16 +231,12 @@ def _sliding_extreme(
     narrow = math.ceil(length ** (1 / 3))
     middle = min(narrow**2, length)
 
-    def widened(source: str, span: int, target: int) -> Column:
-        offsets = sorted({*range(span, target - span, span), target - span})
-        return combine(source, *[series.lag(source, offset) for offset in offsets])
+    def widened(source: str, span: int, target: int) -> str:
+        offsets = [*range(span, target - span, span), target - span]
+        return f"{combine}({source}, {', '.join(lag(source, offset) for offset in offsets)})"
 
     return [
-        {f"_narrow_{name}": aggregate("close").over(series.last(narrow))},
-        {f"_middle_{name}": widened(f"_narrow_{name}", narrow, middle)},
-        {name: widened(f"_middle_{name}", middle, length)},
+        {f"_narrow_{name}": over_last(f"{aggregate}(close)", narrow)},
+        {f"_wider_{name}": widened(f"_narrow_{name}", narrow, middle)},
+        {name: widened(f"_wider_{name}", middle, length)},
     ]
-
-
-def _merged(steps: Iterable[Mapping]) -> dict:
-    return {name: value for step in steps for name, value in step.items()}

@@ -1,10 +1,10 @@
-"""The only code that runs in Python workers: averages that depend on their own previous value.
+"""The only code that runs in Python workers: a few NumPy kernels over Arrow batches.
 
-A window frame cannot refer to its own output, so these few recurrences are solved with NumPy on
-Arrow batches. The module is self-contained and travels with each task, which spares the
-executors an installed copy of the package.
+Exponential averages are here because a window frame cannot refer to its own output. Skewness and
+kurtosis are here because Spark's sliding versions cost more than all other features together.
+The module is self-contained and travels with each task, so executors need no installed copy.
 
-Every average takes the non-null `values` of consecutive series, the `gaps` in rows since the
+Every kernel takes the non-null `values` of consecutive series, the `gaps` in rows since the
 previous value, and the `counts` of values that each series has had so far.
 """
 
@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -23,10 +24,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 ROW = "_row"
 
 
-class Smoothing(NamedTuple):
-    """An `average` of the given `length` over the column `source`, less the column `minus`."""
+class Kernel(NamedTuple):
+    """A `function` of the given `length` over the column `source`, less the column `minus`."""
 
-    average: Callable[[np.ndarray, np.ndarray, np.ndarray, int], np.ndarray]
+    function: Callable[[np.ndarray, np.ndarray, np.ndarray, int], np.ndarray]
     source: str
     length: int
     minus: str | None = None
@@ -50,21 +51,40 @@ def wilder(values: np.ndarray, gaps: np.ndarray, counts: np.ndarray, length: int
     return np.where(counts >= length, _solve(decay, values / length) / weights, np.nan)
 
 
-def smooth_batches(
-    batches: Iterable[pa.RecordBatch], smoothings: Mapping[str, Smoothing]
-) -> Iterator[pa.RecordBatch]:
-    """Append one column per smoothing to sorted series whose rows `ROW` numbers from 1."""
-    for table in _whole_series(batches):
-        positions = np.arange(table.num_rows)
-        series_start = positions - table[ROW].to_numpy() + 1
-        for name, smoothing in smoothings.items():
-            with np.errstate(all="ignore"):
-                values = table[smoothing.source].to_numpy().astype(np.float64)
-                if smoothing.minus:
-                    values = values - table[smoothing.minus].to_numpy()
-                smoothed = _across_gaps(values, series_start, smoothing)
-            table = table.append_column(name, pa.array(smoothed, mask=np.isnan(smoothed)))
-        yield from table.to_batches()
+def skewness(values: np.ndarray, gaps: np.ndarray, counts: np.ndarray, length: int) -> np.ndarray:
+    """The uncorrected skewness of the last `length` values."""
+    scores = _standard_scores(values, counts, length)
+    return (scores**2 * scores).mean(axis=0)
+
+
+def kurtosis(values: np.ndarray, gaps: np.ndarray, counts: np.ndarray, length: int) -> np.ndarray:
+    """The uncorrected excess kurtosis of the last `length` values."""
+    squares = _standard_scores(values, counts, length) ** 2
+    return (squares**2).mean(axis=0) - 3
+
+
+def kernel_runner(kernels: Mapping[str, Kernel]) -> Callable:
+    """A function from batches of input structs to structs with one field per kernel.
+
+    The rows must come sorted by series, with `ROW` numbering each series from 1. A kernel may
+    read the result of an earlier one.
+    """
+
+    def run_kernels(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for rows in _whole_series(batches):
+            columns = {
+                field.name: values.to_numpy(zero_copy_only=False)
+                for field, values in zip(rows.type, rows.flatten())
+            }
+            series_start = _series_starts(columns[ROW])
+            for name, kernel in kernels.items():
+                with np.errstate(all="ignore"):
+                    values = columns[kernel.source] - columns.get(kernel.minus, 0.0)
+                    columns[name] = _across_gaps(values, series_start, kernel)
+            results = [pa.array(columns[name], from_pandas=True) for name in kernels]
+            yield pa.StructArray.from_arrays(results, names=list(kernels))
+
+    return run_kernels
 
 
 def carry_across_blocks(blocks: pa.Table, length: int, span: int) -> pa.Table:
@@ -96,30 +116,43 @@ def carry_across_blocks(blocks: pa.Table, length: int, span: int) -> pa.Table:
     return pa.table(dict(zip(kinds, map(list, zip(*states)))), schema=pa.schema(kinds))
 
 
-def _whole_series(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+def _whole_series(batches: Iterable[pa.StructArray]) -> Iterator[pa.StructArray]:
     """Regroup batches so that none ends in the middle of a series."""
-    pending: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        last_start = batch.num_rows - batch[ROW][-1].as_py()
+    pending: list[pa.StructArray] = []
+    for batch in filter(len, batches):
+        last_start = len(batch) - batch.field(ROW)[-1].as_py()
         if last_start > 0 or (last_start == 0 and pending):
-            yield pa.Table.from_batches([*pending, batch.slice(0, last_start)]).combine_chunks()
+            yield pa.concat_arrays([*pending, batch[:last_start]])
             pending = []
-        pending.append(batch.slice(max(last_start, 0)))
+        pending.append(batch[max(last_start, 0) :])
     if pending:
-        yield pa.Table.from_batches(pending).combine_chunks()
+        yield pa.concat_arrays(pending)
+
 
+def _series_starts(row_numbers: np.ndarray) -> np.ndarray:
+    """For each row, the index of the first row of its series."""
+    if not np.all((row_numbers == 1) | (np.diff(row_numbers, prepend=0) == 1)):
+        raise ValueError("the rows of a series did not arrive whole and in order")
+    return np.arange(len(row_numbers)) - row_numbers + 1
 
-def _across_gaps(values: np.ndarray, series_start: np.ndarray, smoothing: Smoothing) -> np.ndarray:
-    """Average the values that are there, and repeat the latest result on the other rows."""
+
+def _across_gaps(values: np.ndarray, series_start: np.ndarray, kernel: Kernel) -> np.ndarray:
+    """Run a kernel on the values that are there, and repeat the latest result on the other rows."""
     present = np.isfinite(values)
     seen = np.cumsum(present)
     counts = seen - (seen - present)[series_start]
     rows = np.flatnonzero(present)
     gaps = np.diff(rows, prepend=-1)
-    averages = smoothing.average(values[rows], gaps, counts[rows], smoothing.length)
-    return np.append(np.nan, averages)[np.where(counts > 0, seen, 0)]
+    results = kernel.function(values[rows], gaps, counts[rows], kernel.length)
+    return np.append(np.nan, results)[np.where(counts > 0, seen, 0)]
+
+
+def _standard_scores(values: np.ndarray, counts: np.ndarray, length: int) -> np.ndarray:
+    """One column per value: its frame of `length` values, centered and scaled to deviation 1."""
+    frames = sliding_window_view(np.pad(values, (length - 1, 0)), len(values))
+    distances = frames - np.where(counts >= length, values, np.nan)
+    distances -= distances.mean(axis=0)
+    return distances / np.sqrt((distances**2).mean(axis=0))
 
 
 def _share_kept(gaps: np.ndarray, span: int) -> np.ndarray:

@@ -48,3 +48,22 @@ def performance(
         F.min(relative_change("_growth", "_peak")).alias("max_dd"),
     )
     return only_finite(metrics.where(F.col("n_days") > 0))
+
+
+def drawdown_periods(curve: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per stretch of dates on which a curve of finite values lies below its peak.
+
+    `recovery_date` is the first date back at the peak, NULL while the drawdown lasts.
+    """
+    series, value = Series(by), F.col("portfolio")
+    tracked = curve.withColumns(
+        {"_peak": F.max(value).over(series.so_far), "_next_date": series.lead("bar_date")}
+    )
+    peak_date = series.filled(F.when(value == F.col("_peak"), F.col("bar_date")))
+    below = tracked.withColumn("peak_date", peak_date).where(value < F.col("_peak"))
+    return below.groupBy(*by, "peak_date").agg(
+        F.min_by("bar_date", F.struct(value, "bar_date")).alias("trough_date"),
+        F.max_by("_next_date", "bar_date").alias("recovery_date"),
+        F.count("*").alias("n_days"),
+        relative_change(F.min(value), F.max("_peak")).alias("depth"),
+    )

@@ -11,7 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.numbers import annual_growth, finite, only_finite, or_zero, relative_change
+from tickerloom.functions.numbers import (
+    annual_growth,
+    finite,
+    only_finite,
+    or_zero,
+    relative_change,
+)
 from tickerloom.functions.series import Series
 from tickerloom.operators import positions
 
@@ -34,10 +40,11 @@ def invested_returns(
 ) -> DataFrame:
     """Per strategy and date, the return on all capital and on its invested part alone."""
     choices = [
-        F.struct(F.lit(name).alias("strategy"), positions.position(name, threshold).alias("position"))
+        F.struct(F.lit(name), positions.position(name, threshold).alias("position"))
         for name in positions.STRATEGIES
     ]
-    held = positions.with_next_return(scored).select("*", F.inline(F.array(*choices)))
+    each_strategy = F.inline(F.array(*choices)).alias("strategy", "position")
+    held = positions.with_next_return(scored).select("*", each_strategy)
     booked = held.withColumn("pnl", F.col("position") * F.col("next_return"))
     invested = F.sum(F.when(F.col("pnl").isNotNull(), F.col("position")))
     daily = daily_returns(
@@ -59,7 +66,9 @@ def top_picks_returns(scored: DataFrame, count: int = 10) -> DataFrame:
     return daily_returns(booked, n_held=F.count("prob"))
 
 
-def compound(daily: DataFrame, by: Sequence[str] = (), capital: float = DEFAULT_CAPITAL) -> DataFrame:
+def compound(
+    daily: DataFrame, by: Sequence[str] = (), capital: float = DEFAULT_CAPITAL
+) -> DataFrame:
     """Add `portfolio`, the value of `capital` after each date's return, fully reinvested."""
     growth = F.product(1 + F.col("daily_return")).over(Series(by).so_far)
     return only_finite(daily.withColumn("portfolio", capital * growth), ["portfolio"])
@@ -72,11 +81,11 @@ def with_curve_statistics(
 
     The first two are measured from the first value, so the starting capital is no peak.
     """
-    series = Series(by)
+    series, growth = Series(by), F.try_divide("portfolio", F.lit(capital))
     statistics = {
         "strategy_cumulative": rebased("portfolio", by),
         "drawdown": relative_change("portfolio", F.max("portfolio").over(series.so_far)),
-        "cagr_to_date": annual_growth(F.try_divide("portfolio", F.lit(capital)), series.row_number()),
+        "cagr_to_date": annual_growth(growth, series.row_number()),
     }
     return only_finite(curve.withColumns(statistics), statistics)
 

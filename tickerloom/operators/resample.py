@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tickerloom.functions.calendar import floor_to_minutes
 from tickerloom.functions.numbers import or_zero
 
 CALENDAR_UNITS = {"1wk": "week", "1mo": "month", "3mo": "quarter"}
-INTERVAL_MINUTES = {"1m": 1, "2m": 2, "5m": 5, "15m": 15, "30m": 30, "1h": 60, "90m": 90, "1d": 1440}
+INTERVAL_MINUTES = {f"{n}m": n for n in (1, 2, 5, 15, 30, 60, 90)} | {"1h": 60, "1d": 1440}
 
 
 def resample_daily(bars: DataFrame, intervals: Sequence[str] = ("1wk", "1mo")) -> DataFrame:
@@ -23,17 +23,13 @@ def resample_daily(bars: DataFrame, intervals: Sequence[str] = ("1wk", "1mo")) -
     def quoted_on(field: str) -> Column:
         return F.when(F.col(field).isNotNull(), F.col("bar_date"))
 
-    return (
-        bars.select("*", _each_interval(starts, "period_start"))
-        .groupBy("bar_interval", "ticker", "period_start")
-        .agg(
-            F.min_by("open_raw", quoted_on("open_raw")).alias("open_raw"),
-            F.max("high_raw").alias("high_raw"),
-            F.min("low_raw").alias("low_raw"),
-            *[F.max_by(name, quoted_on(name)).alias(name) for name in closes],
-            F.sum("volume").alias("volume"),
-            F.count("*").alias("n_bars"),
-        )
+    return _by_period(bars, starts, "period_start").agg(
+        F.min_by("open_raw", quoted_on("open_raw")).alias("open_raw"),
+        F.max("high_raw").alias("high_raw"),
+        F.min("low_raw").alias("low_raw"),
+        *[F.max_by(name, quoted_on(name)).alias(name) for name in closes],
+        F.sum("volume").alias("volume"),
+        F.count("*").alias("n_bars"),
     )
 
 
@@ -74,26 +70,24 @@ def trade_bars_at(trades: DataFrame, intervals: Sequence[str]) -> DataFrame:
     _require_known(intervals, INTERVAL_MINUTES)
     minutes = trade_bars(trades, "1m").withColumnRenamed("bar_start", "minute")
     starts = {name: floor_to_minutes("minute", INTERVAL_MINUTES[name]) for name in intervals}
-    return (
-        minutes.select("*", _each_interval(starts, "bar_start"))
-        .groupBy("bar_interval", "ticker", "bar_start")
-        .agg(
-            F.min_by("open_raw", "minute").alias("open_raw"),
-            F.max("high_raw").alias("high_raw"),
-            F.min("low_raw").alias("low_raw"),
-            F.max_by("close_raw", "minute").alias("close_raw"),
-            F.sum("volume").alias("volume"),
-            F.sum("n_trades").alias("n_trades"),
-        )
+    return _by_period(minutes, starts, "bar_start").agg(
+        F.min_by("open_raw", "minute").alias("open_raw"),
+        F.max("high_raw").alias("high_raw"),
+        F.min("low_raw").alias("low_raw"),
+        F.max_by("close_raw", "minute").alias("close_raw"),
+        F.sum("volume").alias("volume"),
+        F.sum("n_trades").alias("n_trades"),
     )
 
 
-def _each_interval(starts: Mapping[str, Column], start_name: str) -> Column:
+def _by_period(bars: DataFrame, starts: Mapping[str, Column], start_name: str) -> GroupedData:
+    """Group bars by their period in each interval, shuffling them once rather than once each."""
     periods = [
         F.struct(F.lit(name).alias("bar_interval"), start.alias(start_name))
         for name, start in starts.items()
     ]
-    return F.inline(F.array(*periods))
+    repeated = bars.repartition("ticker").select("*", F.inline(F.array(*periods)))
+    return repeated.groupBy("bar_interval", "ticker", start_name)
 
 
 def _require_known(intervals: Sequence[str], known: Mapping[str, object]) -> None:

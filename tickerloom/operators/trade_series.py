@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import only_finite, or_zero, relative_change
 from tickerloom.functions.series import Series
-from tickerloom.operators import recurrences
 from tickerloom.operators.blocks import BLOCK, cut_into_blocks
-from tickerloom.operators.indicators import Indicator, with_indicators
-from tickerloom.operators.recurrences import ROW, Smoothing, carry_across_blocks
+from tickerloom.operators.kernels import ROW, Kernel, carry_across_blocks, exponential
+from tickerloom.operators.windowing import Indicator, lag, lead, over_last, so_far, with_indicators
 from tickerloom.sources.workspace import checkpoint
 
 TRADE_ORDER = ("traded_at", "trade_id")
 _IN_BLOCK = Series(by=("ticker", BLOCK), order=TRADE_ORDER)
-_STATE = "ticker string, block int, earlier_prices array<double>, ema_error double, obv_offset bigint"
+_STATE = (
+    "ticker string, block int, earlier_prices array<double>, ema_error double, obv_offset bigint"
+)
 
 
 def trade_indicators(trades: DataFrame, length: int = 20, span: int = 20) -> DataFrame:
@@ -43,22 +44,20 @@ def trade_indicators(trades: DataFrame, length: int = 20, span: int = 20) -> Dat
         "obv": F.col("local_obv") + or_zero("obv_offset"),
     }
     rows = local.join(states, ["ticker", BLOCK], "left").withColumns(corrected)
-    return only_finite(rows.select("trade_id", "ticker", "traded_at", "price", *corrected), corrected)
+    return only_finite(rows.select("trade_id", "ticker", "traded_at", "price", *corrected))
 
 
 def _within_block(length: int, span: int) -> Indicator:
-    direction = F.coalesce(F.signum(F.col("price") - F.col("previous_price")).cast("int"), F.lit(1))
+    neighbours = {
+        "previous_price": lag("price"),
+        "recent_sum": over_last("sum(price)", length),
+        "near_end": f"{lead('price', length)} IS NULL",
+    }
+    balance = so_far("sum(coalesce(int(signum(price - previous_price)), 1) * quantity)")
     return Indicator(
-        [
-            {
-                "previous_price": _IN_BLOCK.lag("price"),
-                "recent_sum": F.sum("price").over(_IN_BLOCK.last(length)),
-                "near_end": _IN_BLOCK.lead("price", length).isNull(),
-            },
-            {"local_obv": F.sum(direction * F.col("quantity")).over(_IN_BLOCK.so_far)},
-        ],
-        smoothed={"local_ema": Smoothing(recurrences.exponential, "price", span)},
-        derived={"place": F.col(ROW)},
+        [neighbours, {"local_obv": balance}],
+        kernels={"local_ema": Kernel(exponential, "price", span)},
+        derived={"place": ROW},
     )
 
 

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.errors import require_columns
-from tickerloom.functions.numbers import finite, or_zero
+from tickerloom.functions.numbers import quoted
 from tickerloom.functions.series import DAILY, Series
 from tickerloom.operators.blocks import with_running_totals
 from tickerloom.operators.indicators import FORWARD_RETURN, LABEL
@@ -34,8 +34,12 @@ def design_matrix(
     """
     names = feature_names(features) if names is None else names
     require_columns(features.columns, [*BAR_KEY, LABEL, *names], "the feature table")
-    filled = [or_zero(DAILY.filled(finite(F.col(name).cast("double")))).alias(name) for name in names]
-    return features.where(F.col(LABEL).isNotNull()).select(*BAR_KEY, *keep, LABEL, *filled)
+    so_far = f"({DAILY.clause} ROWS UNBOUNDED PRECEDING)"
+    filled = [
+        f"double(coalesce(last({quoted(name)}) IGNORE NULLS OVER {so_far}, 0)) AS {quoted(name)}"
+        for name in names
+    ]
+    return features.where(F.col(LABEL).isNotNull()).selectExpr(*BAR_KEY, *keep, LABEL, *filled)
 
 
 def date_splits(rows: DataFrame, train: float = 0.7, validation: float = 0.15) -> DataFrame:
@@ -68,11 +72,9 @@ def with_class_weights(train: DataFrame) -> DataFrame:
     """
     counts = train.groupBy(LABEL).agg(F.count("*").alias("in_class"))
     in_class, total = F.col("in_class"), F.sum("in_class").over(Window.partitionBy())
-    weights = counts.select(
-        LABEL,
-        (total / (2 * in_class)).alias("balanced_weight"),
-        F.when(F.col(LABEL) == 1, (total - in_class) / in_class).otherwise(1.0).alias("boost_weight"),
-    )
+    balanced = total / (2 * in_class)
+    boost = F.when(F.col(LABEL) == 1, (total - in_class) / in_class).otherwise(1.0)
+    weights = counts.select(LABEL, balanced.alias("balanced_weight"), boost.alias("boost_weight"))
     weighted = train.join(F.broadcast(weights), LABEL)
     return weighted.select(*train.columns, "balanced_weight", "boost_weight")
 
@@ -92,7 +94,7 @@ def with_folds(train: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
     )
     n_ones, n_zeros = totals.agg(F.sum("_ones"), F.sum("_zeros")).first()
 
-    def fold(in_class, name: str, size: int | None):
+    def fold(in_class: Column, name: str, size: int | None) -> Column:
         rank = F.col(f"{name}_so_far") - F.col(name) + F.count_if(in_class).over(DAILY.so_far) - 1
         return F.floor(F.try_divide(rank * n_folds, F.lit(size or 0)))
 

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.errors import require_columns
+from tickerloom.operators.joins import look_up
 
 DEFAULT_MAX_TICKERS = 200
-LISTS_PER_SALT = 1000
 
 
 def ticker_of(symbol: Column | str) -> Column:
@@ -71,28 +71,13 @@ def with_history(members: DataFrame, bars: DataFrame) -> DataFrame:
             F.max(priced_on).alias("last_date"),
         )
     )
-    return members.join(history, "ticker", "left").fillna(0, ["n_bars", "n_closes"])
+    return look_up(members, history, "ticker", "left").fillna(0, ["n_bars", "n_closes"])
 
 
-def rows_per_list(
-    rows: DataFrame, members: DataFrame, lists_per_salt: int = LISTS_PER_SALT
-) -> DataFrame:
-    """Repeat each ticker's rows for every list that holds it, adding `list_id`.
-
-    A popular ticker is small on both sides of this join yet huge in its output, which adaptive
-    skew handling cannot see. So its lists are dealt into groups of about `lists_per_salt`, and
-    each group meets its own copy of the rows. Other tickers are not copied.
-    """
-    salts = members.groupBy("ticker").agg(F.ceil(F.count("*") / lists_per_salt).alias("_salts"))
-    dealt = members.join(salts, "ticker").select(
-        "list_id", "ticker", F.pmod(F.xxhash64("list_id"), "_salts").alias("_salt")
-    )
-    copies = rows.join(salts, "ticker").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-    )
-    # A broadcast would leave all copies of a ticker in the task that made them.
-    joined = copies.join(dealt.hint("shuffle_hash"), ["ticker", "_salt"])
-    return joined.select("list_id", *rows.columns)
+def list_sizes(members: DataFrame, bars: DataFrame) -> DataFrame:
+    """Per list, `n_tickers`: how many of its distinct members have bars."""
+    priced = look_up(members, bars.select("ticker").distinct(), "ticker", "left_semi")
+    return priced.groupBy("list_id").agg(F.count("*").alias("n_tickers"))
 
 
 def _listings(constituents: DataFrame) -> DataFrame:

@@ -6,3 +6,34 @@ below `spark.checkpoint.dir`; call the functions in `jobs` to choose the paths y
 Beside each module, `<module>_sql` states the same results independently in DuckDB's SQL, and the
 tests compare the two.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+AREAS = (
+    "universe",
+    "prices",
+    "features",
+    "training",
+    "evaluation",
+    "backtests",
+    "portfolios",
+    "streams",
+    "runs",
+)
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of the query modules, by name."""
+    modules = [importlib.import_module(f"{__name__}.{area}") for area in AREAS]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from tickerloom.jobs import reports
 from tickerloom.jobs.backtest import Trading
 from tickerloom.operators import costs, indicators, portfolio, positions, universe
+from tickerloom.operators.joins import rows_per_list
 from tickerloom.operators.performance import METRICS, performance
 from tickerloom.operators.portfolio import DEFAULT_CAPITAL, daily_returns, equity_curve
 from tickerloom.operators.positions import DEFAULT_THRESHOLD, PROB_WEIGHTED, THRESHOLD, with_pnl
 from tickerloom.operators.sweep import sweep_settings
+from tickerloom.operators.windowing import with_indicators
 from tickerloom.plans import inputs
 from tickerloom.sources.catalog import CONSTITUENTS, DAILY_BARS, STRATEGY_SETTINGS, WATCHLISTS
 from tickerloom.sources.schemas import BAR_KEY
@@ -42,7 +44,8 @@ def backtest_threshold(
 
 def backtest_prob_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curve of holding every ticker in proportion to its probability."""
-    return equity_curve(daily_returns(with_pnl(inputs.scored_closes(spark, data_dir), PROB_WEIGHTED)))
+    booked = with_pnl(inputs.scored_closes(spark, data_dir), PROB_WEIGHTED)
+    return equity_curve(daily_returns(booked))
 
 
 def position_top_n(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
@@ -87,21 +90,20 @@ def backtest_by_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The threshold strategy's metrics with one portfolio per user's list."""
     members = _list_tickers(spark, data_dir)
     booked = with_pnl(inputs.scored_closes(spark, data_dir)).select(*BAR_KEY, "pnl")
-    daily = daily_returns(universe.rows_per_list(booked, members), ["list_id"])
-    priced = universe.only_members(members, DAILY_BARS.read(spark, data_dir))
-    sizes = priced.groupBy("list_id").agg(F.count("*").alias("n_tickers"))
+    daily = daily_returns(rows_per_list(booked, members), ["list_id"])
+    sizes = universe.list_sizes(members, DAILY_BARS.read(spark, data_dir))
     return performance(daily, ["list_id"]).join(sizes, "list_id").select(*sizes.columns, *METRICS)
 
 
 def break_even_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each user's list, the transaction cost at which the threshold strategy stops paying."""
-    traded = universe.rows_per_list(_traded(spark, data_dir), _list_tickers(spark, data_dir))
+    traded = rows_per_list(_traded(spark, data_dir), _list_tickers(spark, data_dir))
     return costs.break_even_cost(costs.daily_turnover(traded, ["list_id"]), ["list_id"])
 
 
 def momentum_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics of a baseline without a model: hold each ticker that rose over five bars."""
-    trends = indicators.with_indicators(inputs.closes(spark, data_dir), indicators.returns([5]))
+    trends = with_indicators(inputs.closes(spark, data_dir), indicators.returns([5]))
     scored = trends.withColumn("prob", (F.col("ret_5d") > 0).cast("double"))
     return performance(daily_returns(with_pnl(scored, threshold=1.0)))
 

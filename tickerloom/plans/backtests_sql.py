@@ -28,7 +28,8 @@ _TURNOVER = "coalesce(avg(trade) FILTER (next_return IS NOT NULL), 0)"
 
 _PICKS = """
 picks AS (
-    SELECT *, CAST(rank() OVER (PARTITION BY bar_date ORDER BY prob DESC, ticker) AS INTEGER) AS place
+    SELECT *, CAST(rank() OVER (PARTITION BY bar_date ORDER BY prob DESC, ticker) AS INTEGER)
+                  AS place
     FROM booked WHERE prob IS NOT NULL QUALIFY place <= 10)"""
 
 _LISTED = """
@@ -96,7 +97,8 @@ daily AS (
 metrics AS ({metrics_of("daily", "setting_id")})
 SELECT setting_id, if(capital IS NULL, 'unsupported', 'ok') AS status,
        metrics.* EXCLUDE (setting_id), capital * (1 + total_return) AS final_portfolio
-FROM strategy_settings LEFT JOIN supported USING (setting_id) LEFT JOIN metrics USING (setting_id)"""
+FROM strategy_settings LEFT JOIN supported USING (setting_id)
+LEFT JOIN metrics USING (setting_id)"""
 
 BACKTEST_BY_SECTOR = f"""
 WITH {BARS}, {BOOKED}, {UNIVERSE},

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerloom.functions.calendar import month_start
 from tickerloom.operators import ranking
 from tickerloom.operators.features import with_label
-from tickerloom.operators.indicators import LABEL
+from tickerloom.operators.indicators import FORWARD_RETURN, LABEL
 from tickerloom.operators.positions import DEFAULT_THRESHOLD
 from tickerloom.operators.signals import MODEL_NAMES, by_model, monthly_breadth
 from tickerloom.operators.training_data import VALIDATION, date_splits, only_split
@@ -44,8 +44,14 @@ def held_tickers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_breadth(MODEL_SIGNALS.read(spark, data_dir), DEFAULT_THRESHOLD)
 
 
+def signal_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each model is right per tenth of probability, for choosing a trading threshold."""
+    return ranking.calibration(_cases(spark, data_dir), ["model_name"])
+
+
 def _cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    return by_model(with_label(inputs.signalled_closes(spark, data_dir)), keep=["bar_date", LABEL])
+    labelled = with_label(inputs.signalled_closes(spark, data_dir))
+    return by_model(labelled, keep=["bar_date", FORWARD_RETURN, LABEL])
 
 
 def _standings(cases: DataFrame) -> DataFrame:

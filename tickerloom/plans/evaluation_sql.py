@@ -5,7 +5,7 @@ from tickerloom.plans.inputs_sql import BARS, LABELS, SIGNALS, SPLITS
 _CASES = f"""{BARS}, {LABELS}, {SIGNALS}, {SPLITS},
 cases AS (
     SELECT model_name, CAST(date_trunc('month', bar_date) AS DATE) AS month_start, split, prob,
-           target_5d_up AS hit
+           target_5d_up AS hit, future_5d_ret
     FROM labels JOIN signals USING (ticker, bar_date) JOIN splits USING (bar_date)),
 models(precedence, model_name) AS (VALUES (1, 'tree'), (2, 'forest'), (3, 'boost'))"""
 
@@ -41,6 +41,13 @@ SELECT model_name, coalesce(n_cases, 0) AS n_cases, roc_auc, average_precision,
        rank() OVER (ORDER BY average_precision DESC NULLS LAST, precedence) = 1 AS is_best
 FROM models LEFT JOIN ({_ON_VALIDATION}) USING (model_name)"""
 
+SIGNAL_CALIBRATION = f"""
+WITH {_CASES}
+SELECT model_name, CAST(greatest(0, least(9, floor(prob * 10))) AS INTEGER) AS band,
+       count(*) AS n_cases, avg(prob) AS mean_prob, avg(hit) AS hit_rate,
+       avg(future_5d_ret) AS mean_forward_return
+FROM cases GROUP BY 1, 2"""
+
 # The exact values that `ranking_metrics_approx` and `held_tickers_approx` estimate.
 MONTHLY_RANKING_METRICS = f"WITH {_CASES} {_metrics('model_name, month_start')}"
 

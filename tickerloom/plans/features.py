@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.functions.calendar import calendar_fields, month_dummies
 from tickerloom.jobs import refresh
 from tickerloom.jobs.features import build_features
 from tickerloom.operators import features, indicators, trade_series
-from tickerloom.operators.indicators import Indicator, with_indicators
 from tickerloom.operators.resample import trade_bars
+from tickerloom.operators.windowing import Indicator, with_indicators
 from tickerloom.plans import inputs
 from tickerloom.sources.catalog import BAR_UPDATES, DAILY_BARS
 from tickerloom.sources.schemas import BAR_KEY
@@ -88,7 +87,8 @@ def atr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def obv(spark: SparkSession, data_dir: str) -> DataFrame:
     """On-balance volume."""
-    return with_indicators(inputs.closes(spark, data_dir, "volume"), indicators.obv()).drop("volume")
+    volumes = inputs.closes(spark, data_dir, "volume")
+    return with_indicators(volumes, indicators.obv()).drop("volume")
 
 
 def rolling_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,8 +108,7 @@ def rolling_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekday, weekend flag, month and month dummies of every bar."""
-    keys = inputs.bars(spark, data_dir).select(*BAR_KEY)
-    return keys.withColumns(calendar_fields() | month_dummies())
+    return _from_closes(spark, data_dir, indicators.calendar_fields(), indicators.month_dummies())
 
 
 def forward_return_label(spark: SparkSession, data_dir: str) -> DataFrame:

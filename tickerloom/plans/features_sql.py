@@ -16,8 +16,8 @@ def _last(rows: int) -> str:
 
 
 def _full(aggregate: str, value: str, rows: int) -> str:
-    frame = _last(rows)
-    return f"CASE WHEN count({value}) OVER {frame} = {rows} THEN {aggregate}({value}) OVER {frame} END"
+    frame = f"OVER {_last(rows)}"
+    return f"CASE WHEN count({value}) {frame} = {rows} THEN {aggregate}({value}) {frame} END"
 
 
 def _moment(values: str, power: int) -> str:

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from tickerloom.jobs import reports
 from tickerloom.operators import benchmark, indicators, portfolio
 from tickerloom.operators.benchmark import DEFAULT_BENCHMARK
-from tickerloom.operators.performance import performance
+from tickerloom.operators.performance import drawdown_periods, performance
 from tickerloom.operators.prices import DEFAULT_START, DateLike, between_dates
+from tickerloom.operators.windowing import with_indicators
 from tickerloom.plans import inputs
 from tickerloom.sources.catalog import INDEX_BARS, PORTFOLIO_VALUES
+from tickerloom.sources.tables import empty_table
 from tickerloom.sources.workspace import new_folder
 
 _BY = [reports.PORTFOLIO_ID]
@@ -30,7 +32,7 @@ def yearly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticker_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics of buying and holding each ticker, the passive alternative to any strategy."""
-    returns = indicators.with_indicators(inputs.closes(spark, data_dir), indicators.returns([1]))
+    returns = with_indicators(inputs.closes(spark, data_dir), indicators.returns([1]))
     return performance(returns, ["ticker"], "ret_1d")
 
 
@@ -40,7 +42,14 @@ def curve_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.with_curve_statistics(returns, _BY)
 
 
-def benchmark_curve(spark: SparkSession, data_dir: str, start: DateLike = DEFAULT_START) -> DataFrame:
+def portfolio_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every drawdown of every portfolio: its peak, trough, recovery, length and depth."""
+    return drawdown_periods(portfolio.valued(PORTFOLIO_VALUES.read(spark, data_dir)), _BY)
+
+
+def benchmark_curve(
+    spark: SparkSession, data_dir: str, start: DateLike = DEFAULT_START
+) -> DataFrame:
     """The daily return and cumulative growth of each index from `start` on."""
     return benchmark.index_curves(between_dates(INDEX_BARS.read(spark, data_dir), start, None))
 
@@ -57,14 +66,18 @@ def benchmark_all_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
     return benchmark.compare_with_indexes(curves, index_bars, _BY)
 
 
-def benchmark_report(spark: SparkSession, data_dir: str, symbol: str = DEFAULT_BENCHMARK) -> DataFrame:
+def benchmark_report(
+    spark: SparkSession, data_dir: str, symbol: str = DEFAULT_BENCHMARK
+) -> DataFrame:
     """Each portfolio against the benchmark on four metrics, as written to CSV."""
     folder = _stored_curves(spark, data_dir)
     reports.write_benchmark_reports(INDEX_BARS.read(spark, data_dir), folder, symbol)
     return reports.COMPARISON.read(spark, folder)
 
 
-def dashboard_curves(spark: SparkSession, data_dir: str, symbol: str = DEFAULT_BENCHMARK) -> DataFrame:
+def dashboard_curves(
+    spark: SparkSession, data_dir: str, symbol: str = DEFAULT_BENCHMARK
+) -> DataFrame:
     """Every portfolio's growth curve with the benchmark's, as exported for the dashboard."""
     folder = _stored_curves(spark, data_dir)
     reports.BENCHMARK_CURVE.write(curves_align(spark, data_dir, symbol), folder)
@@ -72,13 +85,15 @@ def dashboard_curves(spark: SparkSession, data_dir: str, symbol: str = DEFAULT_B
     return reports.DASHBOARD_DATA.read(spark, folder)
 
 
-def dashboard_metrics(spark: SparkSession, data_dir: str, symbol: str = DEFAULT_BENCHMARK) -> DataFrame:
+def dashboard_metrics(
+    spark: SparkSession, data_dir: str, symbol: str = DEFAULT_BENCHMARK
+) -> DataFrame:
     """Every portfolio's metrics with the benchmark's growth, as exported for the dashboard."""
     folder = new_folder(spark, "reports")
     reports.METRICS.write(performance_metrics(spark, data_dir), folder)
     reports.BENCHMARK_CURVE.write(curves_align(spark, data_dir, symbol), folder)
     if not reports.write_dashboard_metrics(spark, folder):
-        return spark.createDataFrame([], reports.DASHBOARD_METRICS.schema)
+        return empty_table(spark, reports.DASHBOARD_METRICS.schema)
     return reports.DASHBOARD_METRICS.read(spark, folder)
 
 

@@ -19,7 +19,8 @@ quotes AS (SELECT DISTINCT symbol, bar_date, {finite("close_raw")} AS close_raw
 def _grown(quotes: str, by: str) -> str:
     in_order = f"(PARTITION BY {by} ORDER BY bar_date)"
     return f"""
-    SELECT * EXCLUDE (carried), product(1 + benchmark_return) OVER {in_order} AS benchmark_cumulative
+    SELECT * EXCLUDE (carried),
+           product(1 + benchmark_return) OVER {in_order} AS benchmark_cumulative
     FROM (SELECT *, coalesce(carried / nullif(lag(carried) OVER {in_order}, 0) - 1, 0)
                         AS benchmark_return
           FROM (SELECT *, last_value(close_raw IGNORE NULLS) OVER {in_order} AS carried
@@ -57,6 +58,19 @@ SELECT *, portfolio / nullif(first(portfolio) OVER w, 0) AS strategy_cumulative,
        {finite("pow(portfolio / 1e5, 252 / row_number() OVER w) - 1")} AS cagr_to_date
 FROM recovered WINDOW w AS (PARTITION BY portfolio_id ORDER BY bar_date)"""
 
+PORTFOLIO_DRAWDOWNS = f"""
+WITH {_STORED},
+peaks AS (
+    SELECT portfolio_id, bar_date AS peak_date, portfolio AS peak,
+           lead(bar_date) OVER (PARTITION BY portfolio_id ORDER BY bar_date) AS recovery_date
+    FROM (SELECT * FROM curves
+          QUALIFY portfolio = max(portfolio) OVER (PARTITION BY portfolio_id ORDER BY bar_date)))
+SELECT portfolio_id, peak_date, first(bar_date ORDER BY portfolio, bar_date) AS trough_date,
+       recovery_date, count(*) AS n_days, min(portfolio) / nullif(peak, 0) - 1 AS depth
+FROM peaks JOIN curves USING (portfolio_id)
+WHERE bar_date > peak_date AND (bar_date < recovery_date OR recovery_date IS NULL)
+GROUP BY portfolio_id, peak_date, recovery_date, peak"""
+
 BENCHMARK_CURVE = f"""
 WITH {_INDEX}, recent AS (SELECT * FROM quotes WHERE bar_date >= DATE '2010-01-01')
 {_grown("recent", "symbol")}"""

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerloom.jobs import ingest, refresh
 from tickerloom.operators import downloads, prices, resample
 from tickerloom.operators.prices import DEFAULT_START, DateLike
+from tickerloom.operators.revisions import with_change_kind
 from tickerloom.operators.universe import index_universe, only_members
-from tickerloom.operators.versions import with_change_kind
 from tickerloom.plans import inputs
 from tickerloom.sources import price_files
 from tickerloom.sources.catalog import (
@@ -28,15 +28,16 @@ def ingest_index_universe(
     spark: SparkSession, data_dir: str, start: DateLike = DEFAULT_START, end: DateLike | None = None
 ) -> DataFrame:
     """Load the members' downloaded bars into the ticker store and the combined price table."""
-    constituents, batches = CONSTITUENTS.read(spark, data_dir), DOWNLOAD_BATCHES.read(spark, data_dir)
+    constituents = CONSTITUENTS.read(spark, data_dir)
+    batches = DOWNLOAD_BATCHES.read(spark, data_dir)
     return ingest.ingest_index(constituents, batches, new_folder(spark, "ingest"), start, end)
 
 
 def ingest_custom_universes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store users' ticker lists as CSV and load the downloaded bars of each list from there."""
     folder = new_folder(spark, "ingest-lists")
-    write_csv(WATCHLISTS.read(spark, data_dir), f"{folder}/lists")
-    return ingest.ingest_lists(f"{folder}/lists", DOWNLOAD_BATCHES.read(spark, data_dir), folder)
+    lists_path = write_csv(WATCHLISTS.read(spark, data_dir), f"{folder}/lists")
+    return ingest.ingest_lists(lists_path, DOWNLOAD_BATCHES.read(spark, data_dir), folder)
 
 
 def prices_scan(
@@ -63,7 +64,7 @@ def prices_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed bars in the CSV exports. Files without a date or close are refused by name."""
-    return ingest.load_exports(PRICE_FILES.read(spark, data_dir), new_folder(spark, "refused-files"))
+    return ingest.load_exports(PRICE_FILES.read(spark, data_dir), new_folder(spark, "refusals"))
 
 
 def price_files_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,10 +95,11 @@ def prices_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def panel_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored bars, delivered bars and index bars stacked by column name, repeats included."""
-    tables = (DAILY_BARS, BAR_UPDATES, INDEX_BARS)
-    return prices.stack_panels(
-        {each.name: each.read(spark, data_dir).withColumnRenamed("symbol", "ticker") for each in tables}
-    )
+    panels = {
+        table.name: table.read(spark, data_dir).withColumnRenamed("symbol", "ticker")
+        for table in (DAILY_BARS, BAR_UPDATES, INDEX_BARS)
+    }
+    return prices.stack_panels(panels)
 
 
 def bars_resample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,7 +65,8 @@ split_lines AS (
     WHERE line_no > 1 AND line <> ''),
 dated_lines AS (
     SELECT *, CASE WHEN len(cells) = len(headers) THEN TRY_CAST(regexp_extract(
-                  cells[list_position(headers, 'date')], '^\d{4}-\d\d-\d\d') AS DATE) END AS bar_date
+                  cells[list_position(headers, 'date')], '^\d{4}-\d\d-\d\d') AS DATE)
+              END AS bar_date
     FROM split_lines)"""
 
 

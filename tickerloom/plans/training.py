@@ -66,7 +66,9 @@ def train_decision_tree(spark: SparkSession, data_dir: str, setting: Tree = Tree
     return _train(spark, data_dir, setting)
 
 
-def train_random_forest(spark: SparkSession, data_dir: str, setting: Forest = Forest()) -> DataFrame:
+def train_random_forest(
+    spark: SparkSession, data_dir: str, setting: Forest = Forest()
+) -> DataFrame:
     """Fit and save a class-balanced random forest, and score the validation dates."""
     return _train(spark, data_dir, setting)
 
@@ -78,7 +80,7 @@ def train_boosted_trees(spark: SparkSession, data_dir: str, setting: Boost = Boo
 
 def random_search(spark: SparkSession, data_dir: str, search: Search = TREE_SEARCH) -> DataFrame:
     """Every try of a cross-validated random search. The best setting is refitted and saved."""
-    features = build_feature_table(spark, data_dir)
+    features = feature_table(inputs.bars(spark, data_dir))
     return training.tune_model(features, new_folder(spark, "models"), search)
 
 
@@ -149,7 +151,7 @@ def _train_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _train(spark: SparkSession, data_dir: str, setting: Setting) -> DataFrame:
-    features = build_feature_table(spark, data_dir)
+    features = feature_table(inputs.bars(spark, data_dir))
     return training.train_model(features, new_folder(spark, "models"), setting)
 
 

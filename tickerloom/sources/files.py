@@ -25,8 +25,8 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 def is_finished(spark: SparkSession, path: str) -> bool:
-    """Whether `path` is a single file or a folder whose writing job committed."""
-    return is_file(spark, path) or exists(spark, f"{path}/{FINISHED_MARKER}")
+    """Whether the job that wrote the folder `path` committed."""
+    return exists(spark, f"{path}/{FINISHED_MARKER}")
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:

@@ -10,6 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tickerloom.errors import require_columns
 from tickerloom.sources import files
+from tickerloom.sources.versions import current_version, next_version
 
 # RFC 4180 quoting with blanks preserved, so that text survives a trip through a file.
 CSV_DIALECT = {
@@ -26,10 +27,9 @@ def _required(schema: StructType, optional: Collection[str]) -> list[str]:
     return [name for name in schema.names if name not in optional]
 
 
-def require_finished(spark: SparkSession, path: str) -> None:
-    """Raise `FileNotFoundError` if `path` is absent or its writer stopped half-way."""
-    if not files.is_finished(spark, path):
-        raise FileNotFoundError(f"{path} is missing or was not written completely")
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table without rows. The limit lets Spark know that without starting Python workers."""
+    return spark.createDataFrame([], schema).limit(0)
 
 
 def read_parquet(
@@ -46,15 +46,15 @@ def read_parquet(
 
 
 def read_output(spark: SparkSession, path: str) -> DataFrame:
-    """Read the Parquet output of an earlier job, provided that job finished."""
-    require_finished(spark, path)
-    return spark.read.parquet(path)
+    """Read what `write_parquet` last finished writing at `path`."""
+    return spark.read.parquet(current_version(spark, path))
 
 
-def write_parquet(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the table at `path` and return it as written."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Replace the table at `path` by a new version, and return it as written."""
+    version = next_version(rows.sparkSession, path)
+    rows.write.parquet(version, partitionBy=list(partition_by) or None)
+    return rows.sparkSession.read.schema(rows.schema).parquet(version)
 
 
 def read_parquet_stream(
@@ -79,9 +79,8 @@ def read_csv(
     """
     header = spark.read.options(**CSV_DIALECT).csv(path).columns
     require_columns(header, _required(schema, optional), path)
-    layout = StructType(
-        [schema[name] if name in schema.names else StructField(name, StringType()) for name in header]
-    )
+    declared = {field.name: field.dataType for field in schema}
+    layout = StructType([StructField(name, declared.get(name, StringType())) for name in header])
     reader = spark.read.schema(layout).options(
         **CSV_DIALECT,
         enforceSchema=False,
@@ -93,9 +92,11 @@ def read_csv(
     return reader.csv(path).select(*[name for name in schema.names if name in header])
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace the CSV files at `path`. Each file has a header."""
-    rows.write.mode("overwrite").options(**CSV_DIALECT).csv(path)
+def write_csv(rows: DataFrame, path: str) -> str:
+    """Replace the CSV at `path` by a new version, whose path is returned. Files have headers."""
+    version = next_version(rows.sparkSession, path)
+    rows.write.options(**CSV_DIALECT).csv(version)
+    return version
 
 
 def clustered(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -10,6 +10,7 @@ from tickerloom.functions.calendar import floor_to_minutes
 from tickerloom.operators.resample import priced_trades, trade_bars
 from tickerloom.sources import schemas
 from tickerloom.sources.keyed_table import KeyedTable
+from tickerloom.sources.tables import empty_table
 from tickerloom.streaming.deliveries import DeliveryLog, for_each_delivery
 
 _BAR = ["ticker", "bar_start"]
@@ -28,8 +29,7 @@ class LiveMinuteBars:
         self.trades = DeliveryLog(f"{folder}/trades", hour)
         self.bars = KeyedTable(spark, f"{folder}/minute_bars", _BAR)
         if not self.bars.exists():
-            no_trades = spark.createDataFrame([], schemas.TRADE_TICKS).limit(0)
-            self.bars.replace_all(trade_bars(no_trades, "1m"))
+            self.bars.replace_all(trade_bars(empty_table(spark, schemas.TRADE_TICKS), "1m"))
 
     def start(self, ticks: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow the stream `ticks` from where the previous run in this folder left off."""
