@@ -173,3 +173,37 @@ def test_holdout_evaluation_covers_each_split(spark, awkward_dir):
     FROM ({training_sql.TIME_SPLIT}) GROUP BY split"""
     assert_same_rows(splits.select(splits.columns[:5]), run_sql(sizes, awkward_dir))
     assert splits.where("split = 'train'").first().roc_auc > 0.6
+
+
+@pytest.mark.parametrize(
+    ("query", "setting"),
+    [
+        (queries.train_decision_tree, Tree()),
+        (queries.train_random_forest, Forest()),
+        (queries.train_boosted_trees, Boost(n_trees=10)),
+    ],
+)
+def test_models_beat_chance_on_the_held_out_sample_dates(spark, sample_dir, query, setting):
+    metrics = ranking_metrics(query(spark, sample_dir, setting)).first()
+    held_out = run_sql(f"FROM ({training_sql.TIME_SPLIT}) WHERE split = 'validation'", sample_dir)
+    assert metrics.n_cases == held_out.num_rows and metrics.roc_auc > 0.53
+
+
+def test_random_search_holds_out_the_stated_folds(spark, tiny_dir):
+    tries = queries.random_search(spark, tiny_dir).toPandas()
+    sizes = run_sql(training_sql.CV_FOLDS, tiny_dir).to_pandas().fold.value_counts()
+    assert len(tries) == 24 and (tries.held_out_rows == tries.fold.map(sizes)).all()
+    assert tries[tries.is_best].mean_ap.tolist() == [tries.mean_ap.max()] * 3
+
+
+def test_walk_forward_counts_the_rows_settled_before_each_year(spark, tiny_dir):
+    expected = """
+    WITH bars AS (
+        SELECT *, lead(bar_date, 5) OVER (PARTITION BY ticker ORDER BY bar_date) AS settled
+        FROM (SELECT DISTINCT ticker, bar_date FROM daily_bars))
+    FROM (SELECT ticker, bar_date,
+                 (SELECT count(*) FROM bars WHERE year(settled) < year(own.bar_date)) AS train_rows
+          FROM bars own)
+    WHERE train_rows > 0"""
+    counted = queries.walk_forward_backtest(spark, tiny_dir, Tree())
+    assert_same_rows(counted.select(counted.columns[:3]), run_sql(expected, tiny_dir))

@@ -33,7 +33,7 @@ def test_all_intraday_indicators_share_three_windows_and_one_python_step(plan_of
 
 
 def test_signals_join_without_a_shuffle_of_their_own(plan_of, many_partitions):
-    assert operators(plan_of("positions_and_pnl")).count("Exchange") == 3
+    assert operators(plan_of("positions_and_pnl")).count("Exchange") == 2
 
 
 def test_dates_and_columns_reach_the_scan(plan_of):

@@ -11,12 +11,11 @@ def month_start(date: str = "bar_date") -> Column:
     return F.trunc(date, "month")
 
 
-def floor_to_minutes(timestamp: str, minutes: Column | int) -> Column:
+def floor_to_minutes(timestamp: str, minutes: int) -> Column:
     """The start of the period of that many minutes, counted from midnight, holding `timestamp`.
 
-    `date_trunc` would pass a zoneless timestamp through the session's zone and shift the hour
-    that daylight saving skips.
+    `minutes` must divide a day, and one projection can hold only one such period. `date_trunc`
+    would pass a zoneless timestamp through the session's zone and shift the hour that daylight
+    saving skips.
     """
-    minute_of_day = F.hour(timestamp) * 60 + F.minute(timestamp)
-    midnight = F.col(timestamp).cast("date").cast("timestamp_ntz")
-    return midnight + F.expr("INTERVAL 1 MINUTE") * (minute_of_day - minute_of_day % minutes)
+    return F.window(timestamp, f"{minutes} minutes")["start"]

@@ -34,10 +34,10 @@ class Scaler:
         # One small aggregate per feature runs far faster than a single very wide one.
         values = train.selectExpr(f"posexplode(array({', '.join(map(quoted, features))}))")
         # Merging partial variances can leave a constant with a deviation just above 0.
-        divisor = F.when(F.min("col") == F.max("col"), 1.0).otherwise(F.stddev_pop("col"))
+        deviation = F.when(F.min("col") < F.max("col"), F.stddev_pop("col"))
         means, divisors = [None] * len(features), [None] * len(features)
-        for place, *statistics in values.groupBy("pos").agg(F.avg("col"), divisor).collect():
-            means[place], divisors[place] = statistics
+        for place, mean, spread in values.groupBy("pos").agg(F.avg("col"), deviation).collect():
+            means[place], divisors[place] = mean, spread or 1.0
         return cls(list(features), means, divisors)
 
     @classmethod
@@ -64,9 +64,10 @@ class Scaler:
 
     def _scaled(self, rows: DataFrame) -> list[str]:
         require_columns(rows.columns, self.features, "the model input")
+        # Dividing adds a check for 0 per feature, making the generated code too long to optimize.
         return [
             "double(NULL)"
             if mean is None
-            else f"(coalesce({quoted(name)}, 0) - double('{mean}')) / double('{divisor}')"
+            else f"(coalesce({quoted(name)}, 0) - double('{mean}')) * double('{1 / divisor}')"
             for name, mean, divisor in zip(self.features, self.means, self.divisors)
         ]

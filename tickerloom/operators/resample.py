@@ -82,11 +82,11 @@ def trade_bars_at(trades: DataFrame, intervals: Sequence[str]) -> DataFrame:
 
 def _by_period(bars: DataFrame, starts: Mapping[str, Column], start_name: str) -> GroupedData:
     """Group bars by their period in each interval, shuffling them once rather than once each."""
-    periods = [
-        F.struct(F.lit(name).alias("bar_interval"), start.alias(start_name))
-        for name, start in starts.items()
-    ]
-    repeated = bars.repartition("ticker").select("*", F.inline(F.array(*periods)))
+    rows, periods = bars.repartition("ticker"), []
+    for name, start in starts.items():
+        rows = rows.withColumn(f"_start_{name}", start)
+        periods.append(F.struct(F.lit(name), F.col(f"_start_{name}").alias(start_name)))
+    repeated = rows.select("*", F.inline(F.array(*periods)).alias("bar_interval", start_name))
     return repeated.groupBy("bar_interval", "ticker", start_name)
 
 

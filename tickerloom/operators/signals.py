@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.calendar import month_start
-from tickerloom.functions.numbers import finite
-from tickerloom.operators.prices import distinct_bars
+from tickerloom.functions.numbers import finite, only_finite
 from tickerloom.sources.schemas import BAR_KEY
 
 # In order of precedence when models tie.
@@ -18,12 +17,14 @@ DEFAULT_MODEL = "boost"
 
 
 def with_signals(bars: DataFrame, signals: DataFrame) -> DataFrame:
-    """Attach each clean bar's signals, NULL if it has none. Signals without a bar are ignored.
+    """The distinct bars with their signals, NULL if there are none. Other signals are ignored.
 
-    Call this before any per-ticker window: both sides are then still partitioned by ticker and
-    date from dropping their copies, and the join needs no shuffle of its own.
+    Both inputs may hold copies. One aggregation drops these and pairs the two sides, which takes
+    about half the work of two deduplications and a join.
     """
-    return bars.join(distinct_bars(signals), list(BAR_KEY), "left")
+    both = bars.withColumn("_is_bar", F.lit(True)).unionByName(signals, allowMissingColumns=True)
+    values = [F.max(name).alias(name) for name in both.columns if name not in BAR_KEY]
+    return only_finite(both.groupBy(*BAR_KEY).agg(*values).where("_is_bar").drop("_is_bar"))
 
 
 def signals_of(signals: DataFrame, model_name: str = DEFAULT_MODEL) -> DataFrame:

@@ -13,6 +13,7 @@ from tickerloom.operators.signals import MODEL_NAMES, by_model, monthly_breadth
 from tickerloom.operators.training_data import VALIDATION, date_splits, only_split
 from tickerloom.plans import inputs
 from tickerloom.sources.catalog import DAILY_BARS, MODEL_SIGNALS
+from tickerloom.sources.workspace import checkpoint
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +36,9 @@ def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ranking_metrics_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both metrics per model and month, within 0.005 of their exact values."""
-    cases = _cases(spark, data_dir).withColumn("month_start", month_start())
+    # Months whose estimate is in doubt are read a second time.
+    labelled = checkpoint(_labelled(spark, data_dir).drop("ticker", "close", FORWARD_RETURN))
+    cases = by_model(labelled.withColumn("month_start", month_start()), ["month_start", LABEL])
     return ranking.approximate_ranking_metrics(cases, ["model_name", "month_start"])
 
 
@@ -49,9 +52,12 @@ def signal_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.calibration(_cases(spark, data_dir), ["model_name"])
 
 
+def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    return with_label(inputs.signalled_closes(spark, data_dir))
+
+
 def _cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    labelled = with_label(inputs.signalled_closes(spark, data_dir))
-    return by_model(labelled, keep=["bar_date", FORWARD_RETURN, LABEL])
+    return by_model(_labelled(spark, data_dir), keep=["bar_date", FORWARD_RETURN, LABEL])
 
 
 def _standings(cases: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.operators.prices import clean_bars
+from tickerloom.operators.prices import clean_bars, with_close
 from tickerloom.operators.resample import clean_trades
 from tickerloom.operators.signals import signals_of, with_signals
 from tickerloom.sources.catalog import DAILY_BARS, MODEL_SIGNALS, TRADE_TICKS
@@ -23,14 +23,19 @@ def closes(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
 
 def signalled_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closes with the probabilities of all supplied models."""
-    return with_signals(closes(spark, data_dir), MODEL_SIGNALS.read(spark, data_dir))
+    return _closes_with(MODEL_SIGNALS.read(spark, data_dir), data_dir)
 
 
 def scored_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closes with the boosted model's probability in `prob`."""
-    return with_signals(closes(spark, data_dir), signals_of(MODEL_SIGNALS.read(spark, data_dir)))
+    return _closes_with(signals_of(MODEL_SIGNALS.read(spark, data_dir)), data_dir)
 
 
 def trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trade with a usable price, once."""
     return clean_trades(TRADE_TICKS.read(spark, data_dir))
+
+
+def _closes_with(signals: DataFrame, data_dir: str) -> DataFrame:
+    stored = with_close(DAILY_BARS.read(signals.sparkSession, data_dir))
+    return with_signals(stored.select(*BAR_KEY, "close"), signals)

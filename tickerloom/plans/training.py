@@ -58,7 +58,7 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cv_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three unshuffled folds of the train rows, with equal shares of each label."""
-    return training_data.with_folds(_train_labels(spark, data_dir))
+    return training_data.with_folds(checkpoint(_train_labels(spark, data_dir)))
 
 
 def train_decision_tree(spark: SparkSession, data_dir: str, setting: Tree = Tree()) -> DataFrame:

@@ -48,7 +48,7 @@ class LivePortfolio:
         delivered = signals_of(signals, self.model)
         self.signals.append(delivered)
         months = self.signals.periods_of(delivered)
-        outcomes = self.outcomes.read(self._outcomes, months).dropDuplicates(list(BAR_KEY))
+        outcomes = self.outcomes.read(self._outcomes, months)
         recomputed = self._daily(with_signals(outcomes, self.signals.read(delivered, months)))
         untouched = self.curve.read().where(~self.signals.period.isin(months)).drop("portfolio")
         self._publish(untouched.unionByName(recomputed))
