@@ -17,6 +17,7 @@ from tickerloom.models.search import Search
 from tickerloom.operators.performance import performance
 from tickerloom.operators.portfolio import equity_curve
 from tickerloom.plans import runs, runs_sql
+from tickerloom.sources.tables import read_output
 
 
 @pytest.fixture
@@ -113,7 +114,7 @@ def test_the_command_line_runs_a_custom_universe(spark, awkward_dir, tmp_path):
             *("--end", "2010-03-01", "--evaluate-on", "test", "--benchmark-symbol", "ixbroad"),
         ]
     )
-    predictions = spark.read.parquet(str(tmp_path / "predictions"))
+    predictions = read_output(spark, str(tmp_path / "predictions"))
     assert set(column(predictions, "ticker")) == {"AA"}
     dates = column(predictions, "bar_date")
     written = reports.DASHBOARD_DATA.read(spark, str(tmp_path))

@@ -11,6 +11,7 @@ from tickerloom.errors import MissingClassError, MissingColumnError
 from tickerloom.jobs import training
 from tickerloom.models.bundle import has_bundle, load_predictor, save_bundle
 from tickerloom.models.classifiers import Boost, Forest, Tree
+from tickerloom.models.concurrency import map_concurrently
 from tickerloom.models.scaler import Scaler
 from tickerloom.models.search import STANDARD_SEARCHES, Search
 from tickerloom.models.validation import walk_forward
@@ -110,6 +111,18 @@ def test_standard_searches_draw_distinct_and_repeatable_settings():
     assert all(search.draw() == search.draw() for search in STANDARD_SEARCHES)
 
 
+def test_one_failed_fit_stops_the_others(spark, planted):
+    finished = []
+
+    def fit(setting):
+        finished.append(training.fit_model(planted, setting))
+
+    endless, impossible = Boost(n_trees=2000), Tree(max_depth=-1)
+    with pytest.raises(Exception, match="maxDepth"):
+        map_concurrently(spark, fit, [endless, impossible, endless, endless], threads=2)
+    assert not finished
+
+
 def test_search_finds_the_depth_that_the_signal_needs(spark, planted, tmp_path):
     banded = planted.withColumn(LABEL, F.col("signal").between(0.3, 0.6).cast("int"))
     search = Search("tree", {"max_depth": (1, 3)}, tries=5)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, session_settings
 from tickerloom.operators.blocks import BLOCK, cut_into_blocks, with_running_totals
-from tickerloom.operators.joins import look_up, rows_per_list
+from tickerloom.operators.joins import look_up_few, rows_per_list
 from tickerloom.plans import all_queries
 
 
@@ -71,7 +71,7 @@ def test_a_hot_key_is_split_when_its_summary_is_too_large_to_broadcast(spark, ma
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
     with session_settings(spark, small_limits):
-        joined = look_up(rows, rows.groupBy("key").count(), "key", "left")
+        joined = look_up_few(rows, rows.groupBy("key").count(), "key", max_rows=100)
         tasks = joined.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pandas()
     assert len(tasks) == 90_000 and tasks.value_counts().max() < 15_000
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Sequence
+from datetime import date
 
 from tickerloom.jobs.backtest import FULL_RUN_TRADING, Trading
 from tickerloom.jobs.end_to_end import STAGES, UNIVERSE_SOURCES, RunSettings, run, run_with_signals
@@ -24,8 +25,8 @@ def _parser() -> argparse.ArgumentParser:
     add("--data-dir", required=True, help="folder of the input tables")
     add("--output-dir", required=True, help="folder for all results")
     add("--models-dir", help="folder of the model bundle (default: inside the output folder)")
-    add("--start", default=DEFAULT_START, help="first date (default: %(default)s)")
-    add("--end", help="date to stop before (default: none)")
+    add("--start", type=date.fromisoformat, default=DEFAULT_START, help="default: %(default)s")
+    add("--end", type=date.fromisoformat, help="date to stop before (default: none)")
     add("--universe-source", choices=UNIVERSE_SOURCES, default="index")
     add("--custom-file", help="CSV with a ticker column, for the source custom")
     add("--max-tickers", type=int, help="use only the first entries of the member list")

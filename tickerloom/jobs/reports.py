@@ -82,6 +82,8 @@ def write_benchmark_reports(
     curves = CURVE.read(index_bars.sparkSession, output_dir)
     by = portfolio_key(curves)
     aligned = checkpoint(align_with_benchmark(curves, index_bars, symbol, by))
+    if aligned.isEmpty():
+        logger.warning("The benchmark %s has no bars on the portfolios' dates", symbol)
     BENCHMARK_CURVE.write(aligned, output_dir)
     COMPARISON.write(compare_with_benchmark(curves, aligned, by), output_dir)
 

@@ -32,6 +32,11 @@ class Setting:
         """The MLlib estimator for the rows of a `TrainingSet`."""
         raise NotImplementedError
 
+    @property
+    def passes(self) -> int:
+        """About how many passes over the rows a fit takes: one per level of a tree."""
+        return self.estimator().getMaxDepth()
+
     def describe(self) -> str:
         """The hyperparameters as text, such as `max_depth=5, min_split=20`."""
         return ", ".join(f"{name}={value}" for name, value in asdict(self).items())
@@ -98,6 +103,10 @@ class Boost(Setting):
             **_tree_parameters(self.max_depth),
         )
 
+    @property
+    def passes(self) -> int:
+        return self.n_trees * self.max_depth
+
 
 KINDS = {kind.name: kind for kind in (Tree, Forest, Boost)}
 

@@ -41,7 +41,8 @@ def returns(periods: Sequence[int] = (1, 5, 10)) -> Indicator:
 
 def moving_averages(lengths: Sequence[int] = (5, 10, 20)) -> Indicator:
     """`ma_<n>`: the mean of the last `n` closes. One missing close blanks `n` rows."""
-    return Indicator([{f"ma_{n}": rolling("avg", "close", n) for n in lengths}])
+    named = {f"ma_{n}": f"_mean_close_{n}" for n in lengths}
+    return Indicator([merged(map(_mean_close, lengths))], derived=named)
 
 
 def ema(span: int = 20) -> Indicator:
@@ -91,17 +92,18 @@ def bollinger(length: int = 20, deviations: float = 2.0) -> Indicator:
 
     `bb_width` is their distance in percent of the mean, `bb_pct` the close's place between them.
     """
+    middle = f"_mean_close_{length}"
     spread = f"double({deviations}) * {over_last('stddev_pop(close)', length)}"
     return Indicator(
         [
-            {"_middle": rolling("avg", "close", length), "_spread": spread},
-            {"_lower": "_middle - _spread", "_upper": "_middle + _spread"},
+            {**_mean_close(length), "_spread": spread},
+            {"_lower": f"{middle} - _spread", "_upper": f"{middle} + _spread"},
         ],
         derived={
             "bb_lower": "_lower",
-            "bb_mid": "_middle",
+            "bb_mid": middle,
             "bb_upper": "_upper",
-            "bb_width": "try_divide(100 * (_upper - _lower), _middle)",
+            "bb_width": f"try_divide(100 * (_upper - _lower), {middle})",
             "bb_pct": "try_divide(close - _lower, _upper - _lower)",
         },
     )
@@ -214,6 +216,10 @@ def _return_over(rows: int) -> str:
     return f"try_divide(_filled, {lag('_filled', rows)}) - 1"
 
 
+def _mean_close(length: int) -> dict[str, str]:
+    return {f"_mean_close_{length}": rolling("avg", "close", length)}
+
+
 def _one_row_return() -> list[dict[str, str]]:
     return [_FILLED_CLOSE, {"_return": _return_over(1)}]
 

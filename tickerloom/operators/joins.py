@@ -1,11 +1,14 @@
-"""Joins in which one key may hold a large share of the rows."""
+"""Joins that stay safe when one key holds a large share of the rows, or there is no key."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LISTS_PER_SALT = 1000
+MAX_BROADCAST_ROWS = 100_000
 
 
 def look_up(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -18,6 +21,26 @@ def look_up(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -
     return rows.join(summary.hint("rebalance"), key, how)
 
 
+def look_up_few(
+    rows: DataFrame, summary: DataFrame, key: str, max_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """`look_up` for a narrow summary that is cheap to count: broadcast if that shows it small."""
+    if summary.count() <= max_rows:
+        return rows.join(F.broadcast(summary), key)
+    return look_up(rows, summary, key)
+
+
+def side_by_side(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The full outer join of two tables that are unique in `by`.
+
+    Grouping rather than joining also pairs up two single rows, for which `by` is empty.
+    """
+    both = left.unionByName(right, allowMissingColumns=True)
+    values = [F.max(name).alias(name) for name in both.columns if name not in by]
+    paired = both.groupBy(*by).agg(*values, F.count("*").alias("_sides"))
+    return paired.where(F.col("_sides") > 0).drop("_sides")
+
+
 def rows_per_list(
     rows: DataFrame, members: DataFrame, lists_per_salt: int = LISTS_PER_SALT
 ) -> DataFrame:

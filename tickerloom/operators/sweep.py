@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import finite, only_finite
-from tickerloom.operators.joins import look_up
+from tickerloom.operators.joins import look_up_few
 from tickerloom.operators.performance import METRICS, performance
 from tickerloom.operators.portfolio import DEFAULT_CAPITAL, daily_returns
 from tickerloom.operators.positions import (
@@ -33,7 +33,7 @@ def sweep_settings(signalled: DataFrame, settings: DataFrame) -> DataFrame:
     outcomes = by_model(with_next_return(signalled), keep=["bar_date", "next_return"])
     held = F.when(F.col("strategy") == THRESHOLD, position(THRESHOLD, F.col("threshold")))
     pnl = held.otherwise(position(PROB_WEIGHTED)) * F.col("next_return")
-    booked = look_up(outcomes, rules, "model_name").withColumn("pnl", pnl)
+    booked = look_up_few(outcomes, rules, "model_name").withColumn("pnl", pnl)
     metrics = performance(daily_returns(booked, _RULE), _RULE)
     final_value = F.col("initial_capital") * (1 + F.col("total_return"))
     results = requests.join(metrics, _RULE, "left").withColumn("final_portfolio", final_value)
