@@ -11,6 +11,7 @@ from tests.helpers import assert_same_rows, session_settings
 from tickerloom.operators.blocks import BLOCK, cut_into_blocks, with_running_totals
 from tickerloom.operators.joins import look_up_few, rows_per_list
 from tickerloom.plans import all_queries
+from tickerloom.sources.tables import spread_if_small
 
 
 @pytest.fixture
@@ -52,6 +53,13 @@ def test_all_joins_have_equal_keys_and_no_python_runs(plan_of, name):
     assert not re.search("Cartesian|NestedLoop|Python", plan_of(name))
 
 
+def test_a_small_table_of_large_rows_is_shared_out(spark, tmp_path):
+    path = str(tmp_path / "packed")
+    spark.range(60_000, numPartitions=1).selectExpr("sha2(string(id), 256)").write.parquet(path)
+    rows = spread_if_small(spark.read.parquet(path), path)
+    assert rows.groupBy(F.spark_partition_id()).count().count() == 3
+
+
 def test_one_instant_of_one_ticker_is_cut_into_even_blocks(spark, many_partitions):
     trades = spark.range(23_000).selectExpr("'HOT' AS ticker", "0 AS traded_at", "id AS trade_id")
     sizes = cut_into_blocks(trades, trades.columns).groupBy(BLOCK).count()

@@ -63,7 +63,7 @@ def backtest_transaction_costs(
     spark: SparkSession, data_dir: str, cost_bps: float = 10.0
 ) -> DataFrame:
     """The threshold strategy's returns and value when every change of position costs `cost_bps`."""
-    daily = costs.daily_turnover(_traded(spark, data_dir))
+    daily = costs.daily_turnover(_traded(inputs.scored_closes(spark, data_dir)))
     return portfolio.compound(costs.after_costs(daily, cost_bps))
 
 
@@ -89,7 +89,8 @@ def backtest_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
 def backtest_by_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The threshold strategy's metrics with one portfolio per user's list."""
     members = _list_tickers(spark, data_dir)
-    booked = with_pnl(inputs.scored_closes(spark, data_dir)).select(*BAR_KEY, "pnl")
+    listed = universe.only_members(inputs.scored_closes(spark, data_dir), members)
+    booked = with_pnl(listed).select(*BAR_KEY, "pnl")
     daily = daily_returns(rows_per_list(booked, members), ["list_id"])
     sizes = universe.list_sizes(members, DAILY_BARS.read(spark, data_dir))
     return performance(daily, ["list_id"]).join(sizes, "list_id").select(*sizes.columns, *METRICS)
@@ -97,7 +98,9 @@ def backtest_by_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def break_even_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each user's list, the transaction cost at which the threshold strategy stops paying."""
-    traded = rows_per_list(_traded(spark, data_dir), _list_tickers(spark, data_dir))
+    members = _list_tickers(spark, data_dir)
+    listed = universe.only_members(inputs.scored_closes(spark, data_dir), members)
+    traded = rows_per_list(_traded(listed), members)
     return costs.break_even_cost(costs.daily_turnover(traded, ["list_id"]), ["list_id"])
 
 
@@ -112,6 +115,5 @@ def _list_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     return WATCHLISTS.read(spark, data_dir).select("list_id", "ticker").distinct()
 
 
-def _traded(spark: SparkSession, data_dir: str) -> DataFrame:
-    booked = with_pnl(inputs.scored_closes(spark, data_dir))
-    return positions.with_trades(booked).select(*BAR_KEY, "pnl", "trade")
+def _traded(scored: DataFrame) -> DataFrame:
+    return positions.with_trades(with_pnl(scored)).select(*BAR_KEY, "pnl", "trade")

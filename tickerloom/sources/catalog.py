@@ -8,16 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tickerloom.sources import schemas
-from tickerloom.sources.tables import read_parquet, read_parquet_stream
+from tickerloom.sources.tables import read_parquet, read_parquet_stream, spread_if_small
 
 
 @dataclass(frozen=True)
 class InputTable:
-    """A table's name, its declared schema and the columns that it may lack."""
+    """A table's name, its declared schema and the columns that it may lack.
+
+    `is_packed` marks tables that hold many bars in each row.
+    """
 
     name: str
     schema: StructType
     optional: tuple[str, ...] = ()
+    is_packed: bool = False
 
     def path(self, data_dir: str) -> str:
         """Where the table lies in `data_dir`."""
@@ -25,7 +29,8 @@ class InputTable:
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The whole table; raises `MissingColumnError` if it lacks a required column."""
-        return read_parquet(spark, self.path(data_dir), self.schema, self.optional)
+        rows = read_parquet(spark, self.path(data_dir), self.schema, self.optional)
+        return spread_if_small(rows, self.path(data_dir)) if self.is_packed else rows
 
     def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table's files as a stream of deliveries."""
@@ -35,9 +40,9 @@ class InputTable:
 CONSTITUENTS = InputTable("constituents", schemas.CONSTITUENTS)
 WATCHLISTS = InputTable("watchlists", schemas.WATCHLISTS)
 DAILY_BARS = InputTable("daily_bars", schemas.DAILY_BARS, optional=("adj_close",))
-DOWNLOAD_BATCHES = InputTable("download_batches", schemas.DOWNLOAD_BATCHES)
+DOWNLOAD_BATCHES = InputTable("download_batches", schemas.DOWNLOAD_BATCHES, is_packed=True)
 BAR_UPDATES = InputTable("bar_updates", schemas.BAR_UPDATES, optional=("adj_close",))
-PRICE_FILES = InputTable("price_files", schemas.PRICE_FILES)
+PRICE_FILES = InputTable("price_files", schemas.PRICE_FILES, is_packed=True)
 MODEL_SIGNALS = InputTable("model_signals", schemas.MODEL_SIGNALS)
 PORTFOLIO_VALUES = InputTable("portfolio_values", schemas.PORTFOLIO_VALUES)
 TRADE_TICKS = InputTable("trade_ticks", schemas.TRADE_TICKS, optional=("received_at",))

@@ -22,6 +22,9 @@ CSV_DIALECT = {
 # Spark reads a quoted empty string as NULL unless the NULL token is something no cell holds.
 UNUSED_NULL_TOKEN = "\x00null\x00"
 
+MIN_TASK_BYTES = 2**20
+ROW_GROUP_BYTES = 128 * 2**20
+
 
 def _required(schema: StructType, optional: Collection[str]) -> list[str]:
     return [name for name in schema.names if name not in optional]
@@ -45,6 +48,18 @@ def read_parquet(
     return spark.read.schema(declared).parquet(path)
 
 
+def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
+    """Share out the rows read from `path` if its files are too small to occupy all cores.
+
+    A row group goes to one task, which holds everything up where each row unfolds into hundreds.
+    Large tables have enough row groups and are left alone.
+    """
+    size = files.size_in_bytes(rows.sparkSession, path)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // MIN_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * ROW_GROUP_BYTES else rows
+
+
 def read_output(spark: SparkSession, path: str) -> DataFrame:
     """Read what `write_parquet` last finished writing at `path`."""
     return spark.read.parquet(current_version(spark, path))
