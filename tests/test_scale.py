@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, session_settings
 from tickerloom.operators.blocks import BLOCK, cut_into_blocks, with_running_totals
 from tickerloom.operators.joins import look_up_few, rows_per_list
+from tickerloom.operators.universe import only_few_members
 from tickerloom.plans import all_queries
+from tickerloom.sources.catalog import DAILY_BARS
 from tickerloom.sources.tables import spread_if_small
 
 
@@ -42,6 +44,18 @@ def test_dates_and_columns_reach_the_scan(plan_of):
     assert "struct<ticker:string,bar_date:date,adj_close:double>" in plan_of("macd")
 
 
+@pytest.mark.parametrize(("max_listed", "is_pushed"), [(2, True), (1, False)])
+def test_the_tickers_of_a_small_delivery_reach_the_scan(
+    spark, awkward_dir, capsys, max_listed, is_pushed
+):
+    bars = DAILY_BARS.read(spark, awkward_dir)
+    delivery = spark.createDataFrame([("AA",), ("AA",), ("007",)], ["ticker"])
+    touched = only_few_members(bars, delivery, max_listed)
+    touched.explain("formatted")
+    assert ("In(ticker" in capsys.readouterr().out) == is_pushed
+    assert touched.count() == bars.where("ticker = 'AA' OR ticker = '007'").count()
+
+
 def test_top_picks_are_limited_before_the_shuffle(plan_of):
     assert operators(plan_of("backtest_top_n")).count("WindowGroupLimit") == 2
 

@@ -13,6 +13,7 @@ from tickerloom.errors import require_columns
 from tickerloom.operators.joins import look_up
 
 DEFAULT_MAX_TICKERS = 200
+MAX_LISTED_TICKERS = 256
 
 
 def ticker_of(symbol: Column | str) -> Column:
@@ -46,6 +47,20 @@ def only_members(bars: DataFrame, universe: DataFrame) -> DataFrame:
     return bars.join(universe.select("ticker").distinct(), "ticker", "left_semi")
 
 
+def only_few_members(
+    bars: DataFrame, universe: DataFrame, max_listed: int = MAX_LISTED_TICKERS
+) -> DataFrame:
+    """`only_members` for a universe that is often tiny, such as the tickers of one delivery.
+
+    Up to `max_listed` tickers become a filter, with which Parquet skips most of a table that is
+    sorted by ticker. More than that are joined.
+    """
+    tickers = [row.ticker for row in universe.select("ticker").distinct().take(max_listed + 1)]
+    if len(tickers) > max_listed:
+        return only_members(bars, universe)
+    return bars.where(F.col("ticker").isin(tickers))
+
+
 def with_sector(bars: DataFrame, universe: DataFrame) -> DataFrame:
     """Add `is_listed` and `sector` from an `index_universe`, keeping every bar."""
     sectors = universe.select("ticker", F.lit(True).alias("is_listed"), "sector")
