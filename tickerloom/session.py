@@ -40,3 +40,12 @@ def local_session(
     )
     spark.sparkContext.setLogLevel("ERROR")
     return spark
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions.
+
+    Naming it in `repartition` keeps adaptive execution from merging partitions that are small in
+    bytes but heavy in work.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

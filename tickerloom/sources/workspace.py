@@ -34,3 +34,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, fixing their partitions and their order."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """Compute `rows` once into a Parquet table in the shared folder, and read that instead.
+
+    Unlike a checkpoint, the table is compressed and later reads fetch only the columns they need.
+    """
+    folder = new_folder(rows.sparkSession, name)
+    rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
