@@ -1,8 +1,7 @@
-"""The only code that runs in Python workers: a few NumPy kernels over Arrow batches.
+"""The indicators that run in Python workers: a few NumPy kernels over Arrow batches.
 
 Exponential averages are here because a window frame cannot refer to its own output. Skewness and
 kurtosis are here because Spark's sliding versions cost more than all other features together.
-The module is self-contained and travels with each task, so executors need no installed copy.
 
 Every kernel takes the non-null `values` of consecutive series, the `gaps` in rows since the
 previous value, and the `counts` of values that each series has had so far.
@@ -10,16 +9,12 @@ previous value, and the `counts` of values that each series has had so far.
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark import cloudpickle
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ROW = "_row"
 
