@@ -3,10 +3,3 @@
 `documents` states what all of them do with nulls, repeated rows and extra columns, and `queries`
 applies each to a folder of tables. Nothing else in the library depends on this package.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# The NumPy steps travel with their tasks, so executors need no installed copy of the library.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

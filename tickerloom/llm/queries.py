@@ -9,8 +9,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.llm import bpe, decontamination, line_dedup, pii, token_store
+from tickerloom.llm import (
+    bpe,
+    decontamination,
+    jaccard,
+    line_dedup,
+    lm_scoring,
+    pii,
+    quality,
+    token_store,
+)
 from tickerloom.llm.bpe_transducer import MergeList
+from tickerloom.llm.documents import is_held_out
+from tickerloom.llm.neighbours import VantageIndex
+from tickerloom.llm.toxicity import ToxicityModel
 from tickerloom.sources.workspace import new_folder
 
 
@@ -19,6 +31,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `doc_id` of the documents that are labelled as good."""
+    return read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the validated matches by kind, a digest of their spans, and all spans.
 
@@ -44,6 +61,14 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def perplexity_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its perplexity under a model of the good ones, and whether it is kept."""
+    judged = quality.classify_quality(
+        read_table(spark, data_dir, "documents"), trusted_ids(spark, data_dir)
+    )
+    return judged.select("doc_id", "keep", "lang", "n_tokens", "perplexity", "perplexity_limit")
+
+
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, whether it shares a passage with a benchmark item, and with which and where."""
     found = decontamination.find_benchmark_overlaps(
@@ -53,6 +78,38 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "contaminated", n_overlaps, "overlaps")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its probability of being toxic. A fifth of the labels are never learned."""
+    docs, held_out = read_table(spark, data_dir, "documents"), is_held_out(5)
+    model = ToxicityModel.fit(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its log10 probability under a model that learned from nine tenths of them."""
+    held_out = is_held_out(10)
+    scored = lm_scoring.score_documents(read_table(spark, data_dir, "documents"), ~held_out)
+    measures = "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    return scored.select("doc_id", held_out.alias("held_out"), *measures)
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all embeddings to each one whose id is divisible by 50."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return VantageIndex.build(vectors).search(vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its number of shingles, its group of near copies and its number of links."""
+    grouped = jaccard.find_near_duplicates(read_table(spark, data_dir, "documents"))
+    return grouped.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the three-line windows that came earlier in the corpus."""
     cleaned = line_dedup.remove_repeated_lines(read_table(spark, data_dir, "documents"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +14,8 @@ from tickerloom.llm.arrays import GOLDEN, from_binaries, mix, offsets_of, ranges
 NOT_WHITE_SPACE = bytes(not bytes([byte]).isspace() for byte in range(256))
 LETTERS_AND_DIGITS = bytes(byte >= 128 or bytes([byte]).isalnum() for byte in range(256))
 
+# Blanks around each text keep texts apart and let eight bytes be read from any place in a word.
+_BLANKS_BEFORE, _BLANKS_AFTER = 1, 8
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -29,9 +31,10 @@ class Words:
     @classmethod
     def split(cls, texts: pa.Array, word_bytes: bytes = NOT_WHITE_SPACE) -> Words:
         """The longest runs of `word_bytes` in texts without NULL."""
-        # The blanks keep texts apart and let eight bytes be read from any place in a word.
-        blanks = [pa.scalar(" " * count, texts.type) for count in (1, 8, 0)]
-        data, bounds = from_binaries(pc.binary_join_element_wise(blanks[0], texts, *blanks[1:]))
+        before, after, nothing = (
+            pa.scalar(" " * count, texts.type) for count in (_BLANKS_BEFORE, _BLANKS_AFTER, 0)
+        )
+        data, bounds = from_binaries(pc.binary_join_element_wise(before, texts, after, nothing))
         inside = np.frombuffer(data.tobytes().translate(word_bytes), bool)
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         starts = edges[::2] + 1
@@ -42,6 +45,20 @@ class Words:
         starts = self.starts[chosen]
         return Words(self.data, starts, self.lengths[chosen], np.array([0, len(starts)]))
 
+    def beginnings(self, size: int) -> Words:
+        """The first `size` bytes of each word."""
+        return replace(self, lengths=np.minimum(self.lengths, size))
+
+    def endings(self, size: int) -> Words:
+        """The last `size` bytes of each word."""
+        lengths = np.minimum(self.lengths, size)
+        return replace(self, starts=self.starts + self.lengths - lengths, lengths=lengths)
+
+    def positions(self, chosen: np.ndarray) -> np.ndarray:
+        """Where the words with the given numbers start in the bytes of the texts themselves."""
+        texts_before = np.searchsorted(self.offsets, chosen, "right") - 1
+        return self.starts[chosen] - _BLANKS_BEFORE - texts_before * (_BLANKS_BEFORE + _BLANKS_AFTER)
+
     def strings(self) -> pa.StringArray:
         """The words as text."""
         letters = self.data[ranges(self.starts, self.lengths)]
