@@ -2,7 +2,7 @@
 
 Each character of a suspicious word has a few readings, each at a cost: itself, nothing, or a letter
 that it imitates. Viterbi decoding finds the path through this lattice that is cheapest under those
-costs and a character trigram model together. Any other word has one path and stays as it is.
+costs and a character five-gram model together. Any other word has one path and stays as it is.
 """
 
 from __future__ import annotations
@@ -46,19 +46,20 @@ LEETSPEAK = {
 }
 # The channel's costs, as negative natural logarithms of probabilities.
 READ_AS_LETTER = 1.5
-READ_TRAILING_SYMBOL_AS_LETTER = 5.0
+READ_EXCLAMATION_AS_LETTER = 5.0
 KEEP_IMITATION_INSIDE_WORD = 12.0
 DROP_SECOND_OF_PAIR = 5.0
 DROP_FROM_LONGER_RUN = 0.5
 DROP_SEPARATOR = 4.0
 KEEP_SEPARATOR_OF_SINGLE_LETTERS = 6.0
 
-# The letters that the model tells apart. Symbol 0 is the edge of a word and 1 any other letter.
-MAX_LETTERS = 94
+ORDER = 5
 # A longer word is decoded in stretches of this length, which bounds the lattice.
 STRETCH = 64
 
-_CODE_BITS = 21
+# An n-gram's key is its symbols side by side. No symbol is 0, so lengths never share a key.
+_SYMBOL_BITS = 12
+_EDGE, _ANY_DIGIT, _FIRST_LETTER = 1, 2, 3
 _DROPPED = -1
 _LETTER, _DIGIT, _SYMBOL, _IMITATION = 1, 2, 4, 8
 
@@ -80,34 +81,46 @@ _KINDS, _IMITATED = _character_tables()
 
 @dataclass(frozen=True)
 class CharacterModel:
-    """`costs[a * size + b, c]` is the cost of symbol `c` after `a` and `b` within a word."""
+    """Character n-grams within words, smoothed by Witten-Bell interpolation.
 
-    letters: pd.Index
-    costs: np.ndarray
+    `kept` holds the probability that each n-gram has of its own, and `backoff` the share that each
+    context leaves to the next shorter one.
+    """
+
+    kept: pd.Series
+    backoff: pd.Series
 
     @classmethod
     def from_counts(cls, keys: np.ndarray, frequencies: np.ndarray) -> CharacterModel:
-        """Estimate from counted `trigram_keys`, with Witten-Bell interpolation."""
-        codes = [keys >> shift * _CODE_BITS & 2**_CODE_BITS - 1 for shift in (2, 1, 0)]
-        usage = pd.Series(frequencies).groupby(codes[-1]).sum().drop(ord(" "), errors="ignore")
-        letters = usage.nlargest(MAX_LETTERS).index
-        size = len(letters) + 2
-        counts = np.zeros((size,) * 3)
-        np.add.at(counts, tuple(_symbols(letters, code) for code in codes), frequencies)
-        probabilities = np.full(size, 1 / size)
-        for level in (counts.sum(axis=(0, 1)), counts.sum(axis=0), counts):
-            novel = np.maximum(np.count_nonzero(level, axis=-1, keepdims=True), 1)
-            probabilities = (level + novel * probabilities) / (level.sum(-1, keepdims=True) + novel)
-        costs = -np.log(probabilities).reshape(size * size, size).astype(np.float32)
-        costs[0, 0] = 0
-        return cls(letters, costs)
+        """Estimate from counted `ngram_keys`. Without any, all characters are equally likely."""
+        levels = []
+        for length in range(1, ORDER + 1):
+            has_length = _last(keys, length) != _last(keys, length - 1)
+            levels.append(pd.Series(frequencies[has_length], _last(keys[has_length], length)))
+        counts = pd.concat(levels).groupby(level=0).sum()
+        contexts = counts.index.to_numpy() >> _SYMBOL_BITS
+        seen = counts.groupby(contexts).agg(["sum", "size"])
+        totals = seen["sum"] + seen["size"]
+        return cls(counts / totals.reindex(contexts).to_numpy(), seen["size"] / totals)
+
+    def costs(self, histories: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """The negative log probability of each symbol after its history; 0 for a second edge."""
+        codes, keys = pd.factorize(histories << _SYMBOL_BITS | symbols)
+        probabilities = np.full(len(keys), 2.0**-_SYMBOL_BITS)
+        for length in range(1, ORDER + 1):
+            ngrams = _last(keys, length)
+            kept = self.kept.reindex(ngrams, fill_value=0).to_numpy()
+            backoff = self.backoff.reindex(ngrams >> _SYMBOL_BITS, fill_value=1).to_numpy()
+            has_length = ngrams != _last(keys, length - 1)
+            probabilities = np.where(has_length, kept + backoff * probabilities, probabilities)
+        return -np.log(probabilities)[codes] * ((histories != _EDGE) | (symbols != _EDGE))
 
     def restore(self, texts: pa.Array) -> pa.StringArray:
         """The texts in lower case, each suspicious word replaced by its most likely reading."""
         texts = pc.utf8_lower(texts)
         data, bounds = from_binaries(texts)
         starts, ends = _suspicious_spans(texts)
-        cuts = np.unique(np.concatenate([bounds, starts, ends]))
+        cuts = pd.unique(np.sort(np.concatenate([bounds, starts, ends])))
         pieces, chosen = to_binaries(data, cuts).view(pa.string()), np.searchsorted(cuts, starts)
         suspects = pieces.take(chosen).dictionary_encode()
         readings = pa.array(self.decode(suspects.dictionary.to_pylist()), pa.string())
@@ -121,21 +134,24 @@ class CharacterModel:
         codes = _codes("".join(f"{word}\n" for word in words))
         offsets = offsets_of(np.array([len(word) + 1 for word in words], np.int64))
         readings, channel = lattice(codes, offsets)
-        symbols, size = _symbols(self.letters, readings), len(self.letters) + 2
+        symbols = _symbols(readings)
         n_stretches = -(-np.diff(offsets) // STRETCH)
         places = np.repeat(offsets[:-1], n_stretches) + STRETCH * ranges(0, n_stretches)
         is_last = np.zeros(len(codes), bool)
         is_last[places - 1] = True
 
-        states, totals, trail = np.zeros_like(places), np.zeros(len(places), np.float32), []
+        states, totals, trail = np.full_like(places, _EDGE), np.zeros(len(places)), []
         while len(places):
             parents, choices = np.nonzero(np.isfinite(channel[places]))
             places, states = places[parents], states[parents]
             symbol, is_kept = symbols[places, choices], readings[places, choices] != _DROPPED
-            totals = totals[parents] + channel[places, choices] + is_kept * self.costs[states, symbol]
-            following = np.where(symbol == 0, 0, states % size * size + symbol)
-            states = np.where(is_kept, following, states) * ~is_last[places]
-            order = np.lexsort((totals, nodes := places * size * size + states))
+            totals = totals[parents] + channel[places, choices]
+            totals[is_kept] += self.costs(states[is_kept], symbol[is_kept])
+            longer = _last(states << _SYMBOL_BITS | symbol, ORDER - 1)
+            states = np.where(is_kept, np.where(symbol == _EDGE, _EDGE, longer), states)
+            # Of the paths that reach one place in one state, or the end, only the best goes on.
+            nodes = places * len(places) + pd.factorize(states * ~is_last[places])[0]
+            order = np.lexsort((totals, nodes))
             best = order[run_offsets(nodes[order])[:-1]]
             going_on = np.flatnonzero(~is_last[places[best]])
             trail.append((places[best], choices[best], parents[best], going_on))
@@ -150,15 +166,15 @@ class CharacterModel:
         return restored[restored != _DROPPED].tobytes().decode("utf-32-le").split("\n")[:-1]
 
 
-def trigram_keys(texts: pa.Array) -> np.ndarray:
-    """The character trigrams of the distinct words of a block, leaving out words with digits."""
+def ngram_keys(texts: pa.Array) -> np.ndarray:
+    """The longest n-gram up to each letter and end of a block's distinct words without digits."""
     words = pc.unique(Words.split(pc.utf8_lower(texts), LETTERS_AND_DIGITS).strings())
     plain = words.filter(pc.invert(pc.match_substring_regex(words, "[0-9]")))
-    codes = _codes("".join(f"  {word} " for word in plain.to_pylist())).astype(np.int64)
-    first, second, third = codes[:-2], codes[1:-1], codes[2:]
-    blank = ord(" ")
-    in_word = (second != blank) | (first == blank) & (third != blank)
-    return (first << 2 * _CODE_BITS | second << _CODE_BITS | third)[in_word]
+    symbols = _symbols(_codes("".join(f"{word} " for word in plain.to_pylist())))
+    keys = symbols
+    for _ in range(1, ORDER):
+        keys = np.roll(np.where(symbols == _EDGE, _EDGE, keys), 1) << _SYMBOL_BITS | symbols
+    return keys
 
 
 def lattice(codes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -187,7 +203,8 @@ def lattice(codes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     costs[:, 0] = KEEP_IMITATION_INSIDE_WORD * is_inside + KEEP_SEPARATOR_OF_SINGLE_LETTERS * spaces_out
     costs[separates, 1] = np.where(spaces_out[separates], 0, DROP_SEPARATOR)
     costs[repeats, 1] = np.where(run_lengths[repeats] > 2, DROP_FROM_LONGER_RUN, DROP_SECOND_OF_PAIR)
-    as_letter = np.where(is_inside, READ_AS_LETTER, READ_TRAILING_SYMBOL_AS_LETTER)
+    exclaims = ~is_inside & (codes == ord("!"))
+    as_letter = np.where(exclaims, READ_EXCLAMATION_AS_LETTER, READ_AS_LETTER)
     letters = _IMITATED[small]
     costs[:, 2:] = np.where(imitates[:, None] & (letters > 0), as_letter[:, None], np.inf)
     return np.column_stack([codes, np.full_like(codes, _DROPPED), letters]), costs
@@ -205,13 +222,14 @@ def _suspicious_spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     is_suspect = np.zeros(len(starts), bool)
     is_suspect[np.searchsorted(starts, np.flatnonzero(is_odd), "right") - 1] = True
 
-    is_lone = (kinds[starts] & (_LETTER | _IMITATION) > 0) & (
-        words.lengths == 1 + (data[starts] >= 0xC0)
-    )
+    def stands_alone(place: np.ndarray, direction: int) -> np.ndarray:
+        beside = place + direction * (1 + (data[place] >= 0x80))
+        return (kinds[place] & (_LETTER | _IMITATION) > 0) & (kinds[beside] & (_LETTER | _DIGIT) == 0)
+
     # Whether each word is tied to the one before; the entry after the last word is False.
     tied = np.zeros(len(starts) + 1, bool)
     is_next_door = (starts[1:] == ends[:-1] + 1) & (data[ends[:-1]] == ord(" "))
-    tied[1:-1] = is_lone[:-1] & is_lone[1:] & is_next_door
+    tied[1:-1] = stands_alone(ends[:-1] - 1, -1) & stands_alone(starts[1:], 1) & is_next_door
     tied &= np.roll(tied, 1) | np.roll(tied, -1)
     is_suspect |= tied[:-1] | tied[1:]
     first, last = np.flatnonzero(is_suspect & ~tied[:-1]), np.flatnonzero(is_suspect & ~tied[1:])
@@ -223,9 +241,12 @@ def _codes(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<i4")
 
 
-def _symbols(letters: pd.Index, codes: np.ndarray) -> np.ndarray:
-    """The model's symbol for each code point."""
-    table = np.ones(max(codes.max(initial=0), *letters, 255) + 1, np.uint8)
-    table[:256] = _KINDS & _LETTER
-    table[letters] = np.arange(2, len(letters) + 2)
-    return table[codes]
+def _symbols(codes: np.ndarray) -> np.ndarray:
+    """The model's symbol for each code point. Letters beyond the first few thousand share them."""
+    kinds = _KINDS[np.clip(codes, 0, 255)]
+    letters = _FIRST_LETTER + codes.astype(np.int64) % (2**_SYMBOL_BITS - _FIRST_LETTER)
+    return np.where(kinds & _LETTER, letters, np.where(kinds & _DIGIT, _ANY_DIGIT, _EDGE))
+
+
+def _last(keys: np.ndarray, length: int) -> np.ndarray:
+    return keys & 2 ** (_SYMBOL_BITS * length) - 1

@@ -17,16 +17,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.llm import counts
-from tickerloom.llm.arrays import from_lists, owners_of, run_offsets, to_lists
-from tickerloom.llm.deobfuscation import CharacterModel, trigram_keys
+from tickerloom.llm.arrays import from_lists, owners_of, to_lists
+from tickerloom.llm.deobfuscation import CharacterModel, ngram_keys
 from tickerloom.llm.documents import labelled_texts, text_column
 from tickerloom.llm.words import LETTERS_AND_DIGITS, Words
 from tickerloom.sources.workspace import stored
 
 # Besides the whole word, its cues are so many bytes from its beginning and from its end.
 BEGINNINGS, ENDINGS = (4, 5, 6, 7), (5,)
-# The most frequent character trigrams that the model is estimated from.
-MAX_TRIGRAMS = 2**19
+# The most frequent character n-grams that the model is estimated from.
+MAX_NGRAMS = 2**18
 
 _BLOCK_BYTES = 2**20
 _FIT_ITERATIONS = 200
@@ -71,13 +71,12 @@ class ToxicityModel:
             docs, verdicts.groupBy("doc_id").agg(is_toxic), settings.max_training_docs
         )
         sample = stored(sample.groupBy("text").agg(is_toxic), "labelled")
-        trigrams = stored(counts.count_keys(sample, trigram_keys), "trigrams")
-        trigrams = counts.most_frequent(trigrams, MAX_TRIGRAMS)
-        characters = CharacterModel.from_counts(*[column.to_numpy() for column in trigrams.columns])
+        ngrams = stored(counts.count_keys(sample, ngram_keys), "character-ngrams")
+        ngrams = counts.most_frequent(ngrams, MAX_NGRAMS)
+        characters = CharacterModel.from_counts(*[column.to_numpy() for column in ngrams.columns])
 
         restored = stored(sample.withColumn("text", restored_text(characters)), "restored")
-        n_docs, n_toxic = restored.agg(F.count("*"), F.count_if("toxic")).first()
-        cues = _select_cues(restored, n_docs, n_toxic, settings)
+        cues = _select_cues(restored, settings)
 
         def cue_lists(texts: pa.Array) -> Iterator[pa.Array]:
             owners, found = _find_cues(texts, cues)
@@ -124,29 +123,26 @@ def fit_noisy_or(
     return rates, float(base_rate)
 
 
-def _select_cues(
-    restored: DataFrame, n_docs: int, n_toxic: int, settings: ToxicitySettings
-) -> pd.Index:
-    """The cues whose texts are toxic more often than chance explains, the clearest first."""
-    if not 0 < n_toxic < n_docs:
-        return pd.Index([], dtype=np.int64)
+def _select_cues(restored: DataFrame, settings: ToxicitySettings) -> pd.Index:
+    """The cues that show in toxic texts more often than chance explains, the clearest first."""
 
-    def once_per_text(texts: pa.Array) -> np.ndarray:
+    def sightings(texts: pa.Array) -> np.ndarray:
         owners, words, cues = _cues(texts)
-        codes, distinct = pd.factorize(cues.ravel())
-        pairs = np.sort((owners[:, None] << 32 | codes.reshape(cues.shape)[words]).ravel())
-        return distinct[pairs[run_offsets(pairs)[:-1]] & 2**32 - 1]
+        return cues[pd.unique(owners << 32 | words) & 2**32 - 1].ravel()
 
-    def texts_with_cue(rows: DataFrame, name: str) -> DataFrame:
-        return counts.count_keys(rows, once_per_text).withColumnRenamed("frequency", name)
+    def counted(rows: DataFrame, name: str) -> tuple[DataFrame, int | None]:
+        table = stored(counts.count_keys(rows, sightings).toDF("key", name), "cues")
+        return table, table.agg(F.sum(name)).first()[0]
 
     def surprise(seen: Column, share: float) -> Column:
         return F.when(seen > 0, seen * F.log(seen / (share * (toxic + harmless)))).otherwise(0)
 
-    toxic, harmless, share = F.col("toxic"), F.coalesce("harmless", F.lit(0)), n_toxic / n_docs
-    both = texts_with_cue(restored.where("toxic"), "toxic").join(
-        texts_with_cue(restored.where("NOT toxic"), "harmless"), "key", "left"
-    )
+    in_toxic, n_toxic = counted(restored.where("toxic"), "toxic")
+    in_harmless, n_harmless = counted(restored.where("NOT toxic"), "harmless")
+    if not (n_toxic and n_harmless):
+        return pd.Index([], dtype=np.int64)
+    both, share = in_toxic.join(in_harmless, "key", "left"), n_toxic / (n_toxic + n_harmless)
+    toxic, harmless = F.col("toxic"), F.coalesce("harmless", F.lit(0))
     evidence = surprise(toxic, share) + surprise(harmless, 1 - share)
     leaning = both.where((toxic > share * (toxic + harmless)) & (evidence >= settings.min_evidence))
     best = leaning.orderBy(evidence.desc(), "key").limit(settings.max_cues).select("key")
