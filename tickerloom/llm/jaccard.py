@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.llm import counts
@@ -157,41 +157,57 @@ def _shared_prefix_shingles(
 def _sets(
     texts: DataFrame, order: PrefixOrder, shared: KeyFilter, similarity: Similarity
 ) -> DataFrame:
-    """Every document's `digest` and size; its `shingles` and `probes` only if it may have links."""
+    """Every document's `digest` and size; its `shingles` and `probes` only if it may have links.
+
+    The probes are the shared shingles of its prefix. Any link has `n_required` of them in common.
+    """
 
     def describe(block: pa.RecordBatch) -> dict:
         sets = shingle_sets(block["text"], similarity.shingle_words)
         prefixes = order.prefixes(sets, similarity.percent)
         cuts = np.cumsum([len(prefix) for prefix in prefixes])
         hits = np.split(shared.may_hold(np.concatenate(prefixes)), cuts)
+        required = [shared_in_prefixes(each.least_overlap(similarity.percent)) for each in sets]
         shingles, probes = [], []
-        for each, prefix, is_shared in zip(sets, prefixes, hits):
-            overlap = each.least_overlap(similarity.percent)
-            may_link = 0 < shared_in_prefixes(overlap) <= is_shared.sum()
-            needed = len(each) - overlap + 1
+        for each, prefix, is_shared, n_required in zip(sets, prefixes, hits, required):
+            may_link = 0 < n_required <= is_shared.sum()
             shingles.append(each.hashes if may_link else None)
-            probes.append(prefix[:needed][is_shared[:needed]] if may_link else None)
+            probes.append(prefix[is_shared] if may_link else None)
         return {
             KEY: block[KEY],
             "digest": [each.digest for each in sets],
             "n_shingles": [len(each) for each in sets],
+            "n_required": required,
             "shingles": shingles,
             "probes": probes,
         }
 
-    fields = f"{KEY_FIELD}, digest binary, n_shingles long, shingles array<long>, probes array<long>"
+    fields = (
+        f"{KEY_FIELD}, digest binary, n_shingles long, n_required int, "
+        "shingles array<long>, probes array<long>"
+    )
     return map_blocks(texts, describe, fields)
 
 
+def _seats(sets: DataFrame, shared: DataFrame) -> DataFrame:
+    """Each `digest` with every `cell` that it must go to, and those of them that come `earlier`.
+
+    A set stays away from its least used cells as long as these hold under half of the probes that
+    a link requires. Whatever the other set stays away from, the two then still meet somewhere.
+    """
+    candidates = sets.where(F.col("probes").isNotNull()).select("digest", "n_required", "probes")
+    probes = candidates.dropDuplicates(["digest"]).withColumn("shingle", F.explode("probes"))
+    uses = probes.join(shared, "shingle").groupBy("digest", "n_required", "cell").count()
+    own = Window.partitionBy("digest")
+    given_up = F.sum("count").over(own.orderBy("count", "cell"))
+    kept = uses.withColumn("given_up", given_up).where("2 * given_up >= n_required")
+    before = own.orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
+    return kept.select("digest", "cell", F.collect_list("cell").over(before).alias("earlier"))
+
+
 def _link(sets: DataFrame, nodes: DataFrame, shared: DataFrame, similarity: Similarity) -> DataFrame:
     """Per pair of tiles and linked `node`: an `other` in its tree, and its `n_links` found there."""
-    probes = sets.select("digest", F.explode("probes").alias("shingle")).join(shared, "shingle")
-    cells = probes.groupBy("digest").agg(F.sort_array(F.collect_set("cell")).alias("cells"))
-    seats = cells.join(nodes.drop("first"), "digest").select("*", F.posexplode("cells"))
-    earlier = F.slice("cells", 1, F.col("pos")).alias("earlier")
-    seats = seats.select("digest", "node", "n_shingles", "copies", F.col("col").alias("cell"), earlier)
-    seats = stored(seats, "cells")
-
+    seats = stored(_seats(sets, shared).join(nodes.drop("first"), "digest"), "cells")
     load = F.greatest(
         F.count("*") / similarity.tile_sets, F.sum("n_shingles") / similarity.tile_shingles
     )
