@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from pytest import approx
@@ -9,18 +11,24 @@ from pytest import approx
 from tests.helpers import assert_same_rows, column, day, run_sql
 from tickerloom.errors import MissingClassError, MissingColumnError
 from tickerloom.jobs import training
-from tickerloom.models.bundle import has_bundle, load_predictor, save_bundle
+from tickerloom.jobs.training import Study
+from tickerloom.models.bundle import has_bundle, load_predictor, load_study, save_bundle
 from tickerloom.models.classifiers import Boost, Forest, Tree
 from tickerloom.models.concurrency import map_concurrently
 from tickerloom.models.scaler import Scaler
 from tickerloom.models.search import STANDARD_SEARCHES, Search
 from tickerloom.models.validation import walk_forward
-from tickerloom.operators.indicators import FORWARD_RETURN, LABEL
+from tickerloom.operators.features import feature_table
+from tickerloom.operators.indicators import FORWARD_RETURN, LABEL, forward_label
+from tickerloom.operators.prices import normalize
 from tickerloom.operators.ranking import ranking_metrics
-from tickerloom.operators.training_data import date_splits, design_matrix
-from tickerloom.plans import features_sql, training_sql
+from tickerloom.operators.training_data import MODEL_INPUTS, date_splits, design_matrix
+from tickerloom.plans import backtests_sql, features_sql, training_sql
 from tickerloom.plans import training as queries
 
+PLANTED = Study(inputs=("signal", "noise"))
+KEY = ["ticker", "bar_date"]
+
 
 @pytest.fixture(scope="module")
 def planted(spark):
@@ -37,7 +45,11 @@ def planted(spark):
 
 @pytest.fixture(scope="module")
 def fitted_tree(planted):
-    return training.fit_model(planted, Tree(max_depth=3))
+    return training.fit_model(planted, Tree(max_depth=3), PLANTED)
+
+
+def next_returns(data_dir: str) -> pd.DataFrame:
+    return run_sql(backtests_sql.POSITIONS_AND_PNL, data_dir).to_pandas()[[*KEY, "next_return"]]
 
 
 def test_split_points_are_rounded_down_in_double_precision(spark):
@@ -51,7 +63,7 @@ def test_design_matrix_fills_within_a_ticker_and_drops_unlabelled_rows(spark):
     features = spark.createDataFrame(
         [*rows, ("B", day(3), 0, None)], f"ticker string, bar_date date, {LABEL} int, x double"
     )
-    assert column(design_matrix(features), "x") == [5, 5, 0]
+    assert column(design_matrix(features, ["x"]), "x") == [5, 5, 0]
 
 
 def test_scaler_uses_the_population_deviation(spark, tmp_path):
@@ -65,19 +77,20 @@ def test_scaler_uses_the_population_deviation(spark, tmp_path):
 
 @pytest.mark.parametrize("setting", [Tree(), Forest(5, None), Boost(n_trees=4, subsample=0.8)])
 def test_each_kind_learns_a_planted_signal_and_survives_storage(spark, planted, tmp_path, setting):
-    scored = training.train_model(planted, str(tmp_path), setting)
+    scored = training.train_model(planted, str(tmp_path), setting, PLANTED)
     metrics = ranking_metrics(scored).first()
     assert metrics.n_cases == 450 and metrics.roc_auc > 0.95
     loaded = load_predictor(spark, str(tmp_path))
     assert loaded.setting == setting and loaded.scaler.features == ["signal", "noise"]
-    validation = design_matrix(planted).where(F.col("bar_date").between(day(700), day(849)))
+    design = design_matrix(planted, PLANTED.inputs)
+    validation = design.where(F.col("bar_date").between(day(700), day(849)))
     assert_same_rows(loaded.score(validation).drop("signal", "noise"), scored.drop("setting"))
 
 
 def test_later_dates_do_not_influence_the_model(planted, fitted_tree):
     later = F.col("bar_date") >= day(700)
     distorted = F.when(later, 50 - F.col("signal")).otherwise(F.col("signal"))
-    refitted = training.fit_model(planted.withColumn("signal", distorted), fitted_tree.setting)
+    refitted = training.fit_model(planted.withColumn("signal", distorted), Tree(max_depth=3), PLANTED)
     assert refitted.scaler.means == approx(fitted_tree.scaler.means)
     on_train = planted.where(~later)
     assert_same_rows(refitted.score(on_train), fitted_tree.score(on_train))
@@ -85,7 +98,7 @@ def test_later_dates_do_not_influence_the_model(planted, fitted_tree):
 
 def test_training_and_scoring_refuse_unusable_input(planted, fitted_tree):
     with pytest.raises(MissingClassError):
-        training.fit_model(planted.withColumn(LABEL, F.lit(0)))
+        training.fit_model(planted.withColumn(LABEL, F.lit(0)), study=PLANTED)
     with pytest.raises(MissingColumnError, match="noise"):
         fitted_tree.score(planted.drop("noise"))
 
@@ -114,19 +127,20 @@ def test_standard_searches_draw_distinct_and_repeatable_settings():
 def test_one_failed_fit_stops_the_others(spark, planted):
     finished = []
 
-    def fit(setting):
-        finished.append(training.fit_model(planted, setting))
+    def fit(study):
+        finished.append(training.fit_model(planted, Boost(n_trees=200_000), study))
 
-    endless, impossible = Boost(n_trees=2000), Tree(max_depth=-1)
-    with pytest.raises(Exception, match="maxDepth"):
-        map_concurrently(spark, fit, [endless, impossible, endless, endless], threads=2)
+    impossible = Study(inputs=["absent"])
+    with pytest.raises(MissingColumnError, match="absent"):
+        map_concurrently(spark, fit, [PLANTED, impossible, PLANTED, PLANTED], threads=2)
     assert not finished
 
 
 def test_search_finds_the_depth_that_the_signal_needs(spark, planted, tmp_path):
     banded = planted.withColumn(LABEL, F.col("signal").between(0.3, 0.6).cast("int"))
     search = Search("tree", {"max_depth": (1, 3)}, tries=5)
-    tries = training.tune_model(banded, str(tmp_path), search).toPandas().groupby("max_depth")
+    tries = training.tune_model(banded, str(tmp_path), search, PLANTED)
+    tries = tries.toPandas().groupby("max_depth")
     assert tries.is_best.sum().to_dict() == {1: 0, 3: 3}
     assert tries.held_out_rows.sum().tolist() == [2100, 2100]
     assert tries.fold_ap.mean().tolist() == approx(tries.mean_ap.max().tolist())
@@ -139,7 +153,7 @@ def test_selection_saves_all_models_and_marks_the_best(spark, planted, tmp_path)
         Search("forest", {"n_trees": (3,)}, 1),
         Search("boost", {"n_trees": (2,)}, 1),
     ]
-    standings = training.train_and_select(planted, str(tmp_path), searches).collect()
+    standings = training.train_and_select(planted, str(tmp_path), searches, PLANTED).collect()
     assert [(row.train_rows, row.validation_rows) for row in standings] == [(2100, 450)] * 3
     winner = max(standings, key=lambda row: row.average_precision)
     assert [row for row in standings if row.is_best] == [winner] and winner.model_name != "tree"
@@ -150,7 +164,8 @@ def test_selection_saves_all_models_and_marks_the_best(spark, planted, tmp_path)
 def test_walk_forward_learns_only_from_settled_labels(planted):
     reversed_in_2021 = F.when(F.year("bar_date") > 2020, 1 - F.col(LABEL)).otherwise(F.col(LABEL))
     features = planted.withColumns({LABEL: reversed_in_2021, "close": F.lit(1.0)})
-    scored = walk_forward(features.withColumn("label_date", F.date_add("bar_date", 5)), Tree(3))
+    settled = features.withColumn("label_date", F.date_add("bar_date", 5))
+    scored = walk_forward(settled, Tree(3), PLANTED.inputs)
     cases = scored.join(features, ["ticker", "bar_date"]).withColumn("year", F.year("bar_date"))
     years = sorted(ranking_metrics(cases, ["year", "train_rows"]).collect())
     assert [(row.year, row.train_rows) for row in years] == [(2021, 3 * 361), (2022, 3 * 726)]
@@ -172,6 +187,7 @@ def test_model_backtests_follow_from_their_probabilities(spark, awkward_dir, que
     bars = query(spark, awkward_dir).toPandas()
     assert len(bars) and not bars.duplicated(["ticker", "bar_date"]).any()
     assert bars.prob.between(0, 1).all() and (bars.position == (bars.prob >= 0.2)).all()
+    bars = bars.drop(columns="next_return").merge(next_returns(awkward_dir))
     daily = (bars.position * bars.next_return).groupby(bars.bar_date).mean().fillna(0)
     assert bars.daily_return.tolist() == approx(bars.bar_date.map(daily).tolist())
     values = 1e5 * (1 + daily).cumprod()
@@ -187,6 +203,26 @@ def test_holdout_evaluation_covers_each_split(spark, awkward_dir):
     assert_same_rows(splits.select(splits.columns[:5]), run_sql(sizes, awkward_dir))
     assert splits.where("split = 'train'").first().roc_auc > 0.6
 
+    bars = queries.score_with_saved_model(spark, awkward_dir).toPandas()
+    for statement in (training_sql.TIME_SPLIT, features_sql.FORWARD_RETURN_LABEL):
+        bars = bars.merge(run_sql(statement, awkward_dir).to_pandas())
+    bars = bars.merge(next_returns(awkward_dir))
+    for row in splits.collect():
+        own = bars[bars.split == row.split]
+        hits, misses = (own.prob[own[LABEL] == label].to_numpy() for label in (1, 0))
+        daily = ((own.prob >= 0.2) * own.next_return).groupby(own.bar_date).mean().fillna(0)
+        growth, volatility = (1 + daily).cumprod(), daily.std() * 252**0.5
+        expected = {
+            "n_positive": len(hits),
+            "roc_auc": (np.sign(hits[:, None] - misses).mean() + 1) / 2,
+            "average_precision": np.mean([own[LABEL][own.prob >= prob].mean() for prob in hits]),
+            "cagr": growth.iloc[-1] ** (252 / len(daily)) - 1,
+            "ann_vol": volatility,
+            "sharpe": daily.mean() * 252 / (volatility + 1e-9),
+            "max_dd": (growth / growth.cummax()).min() - 1,
+        }
+        assert {name: row[name] for name in splits.columns[5:]} == approx(expected)
+
 
 @pytest.mark.parametrize(
     ("query", "setting"),
@@ -220,3 +256,72 @@ def test_walk_forward_counts_the_rows_settled_before_each_year(spark, tiny_dir):
     WHERE train_rows > 0"""
     counted = queries.walk_forward_backtest(spark, tiny_dir, Tree())
     assert_same_rows(counted.select(counted.columns[:3]), run_sql(expected, tiny_dir))
+
+
+def test_columns_that_look_ahead_or_merely_count_never_become_inputs(spark, awkward_dir):
+    bars = normalize(spark.read.parquet(f"{awkward_dir}/daily_bars.parquet"))
+    features = feature_table(bars, forward_label(10))
+    assert {"future_10d_ret", "bar_no"} <= set(features.columns)
+    assert design_matrix(features).columns[3:] == list(MODEL_INPUTS) and len(MODEL_INPUTS) == 36
+    for name in ("future_10d_ret", FORWARD_RETURN, LABEL, "next_return"):
+        with pytest.raises(ValueError, match="looks ahead"):
+            Study(inputs=["close", name])
+
+
+def test_the_full_search_picks_and_reports_one_setting_of_each_grid(spark, tiny_dir):
+    standings = queries.train_and_select_model(spark, tiny_dir).collect()
+    sizes = run_sql(training_sql.TIME_SPLIT, tiny_dir).to_pandas().split.value_counts()
+    for row, search in zip(standings, STANDARD_SEARCHES, strict=True):
+        assert row.model_name == search.kind and 0 <= row.roc_auc <= 1
+        assert row.setting in [setting.describe() for setting in search.draw()]
+        assert (row.train_rows, row.validation_rows) == (sizes.train, sizes.validation)
+    best = max(standings, key=lambda row: row.average_precision)
+    assert [row for row in standings if row.is_best] == [best]
+
+
+def test_a_study_sets_the_label_and_splits_and_is_saved(spark, planted, tmp_path):
+    features, path = planted.withColumn(FORWARD_RETURN, -F.col("signal")), str(tmp_path)
+    study = Study(["signal"], gain=-0.5, train_share=0.5, validation_share=0.1)
+    scored = training.train_model(features, path, Tree(), study).join(features.drop(LABEL), KEY)
+    cases = scored.toPandas()
+    assert (cases.bar_date.min(), cases.bar_date.max()) == (day(500), day(599))
+    assert (cases[LABEL] == (cases.signal < 0.5)).all() and cases.prob.corr(cases[LABEL]) > 0.9
+    assert Study(**load_study(spark, path)) == study
+    with pytest.raises(MissingClassError, match="forward return"):
+        study.with_gain_at(features.withColumn(FORWARD_RETURN, F.lit(None).cast("double")), 0.5)
+
+
+def test_relabelling_takes_its_gain_from_the_train_dates(spark, tiny_dir):
+    rows = queries.relabel_and_retrain(spark, tiny_dir).toPandas()
+    assert len(rows) == run_sql(training_sql.TIME_SPLIT, tiny_dir).num_rows
+    train = rows[rows.split == "train"]
+    assert train.bar_date.nunique() == int(0.6 * rows.bar_date.nunique())
+    gain = np.quantile(train[FORWARD_RETURN].dropna(), 0.75, method="inverted_cdf")
+    assert set(rows.gain) == {gain} and (rows.target == (rows[FORWARD_RETURN] > gain)).all()
+    assert set(rows.inputs) == {"ret_5d,ret_10d,rolling_std_20,rsi_14,bb_width,dist_52w_high"}
+    assert rows.prob.between(0, 1).all()
+
+
+def test_importance_goes_to_the_input_that_decides(spark, planted, tiny_dir, tmp_path):
+    study = Study(inputs=["noise", "constant", "signal"])
+    training.ensure_bundle(planted.withColumn("constant", F.lit(1.0)), str(tmp_path), Tree(1), study)
+    ranked = queries.feature_importance(spark, tiny_dir, str(tmp_path)).drop("setting")
+    assert [tuple(row) for row in ranked.collect()] == [
+        ("noise", 1, "tree", 0, 0.0, 2),
+        ("constant", 2, "tree", 0, 0.0, 3),
+        ("signal", 3, "tree", 1, 1.0, 1),
+    ]
+
+
+def test_drift_is_within_its_tolerance_of_the_exact_distance(spark, tiny_dir):
+    design = queries.design_matrix(spark, tiny_dir).toPandas()
+    design = design.merge(run_sql(training_sql.TIME_SPLIT, tiny_dir).to_pandas())
+    train, later = design[design.split == "train"], design[design.split != "train"]
+    months = dict(list(later.groupby(later.bar_date.map(lambda date: date.replace(day=1)))))
+    drift = queries.feature_drift(spark, tiny_dir).collect()
+    assert len(drift) == 36 * len(months)
+    for row in drift:
+        sides = np.sort(train[row.feature]), np.sort(months[row.month_start][row.feature])
+        shares = [np.searchsorted(side, np.concatenate(sides), "right") / len(side) for side in sides]
+        assert (row.train_rows, row.n_rows) == tuple(map(len, sides))
+        assert row.distance == approx(np.abs(shares[0] - shares[1]).max(), abs=0.004)

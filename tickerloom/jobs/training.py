@@ -3,25 +3,32 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.models.bundle import has_bundle, save_bundle
-from tickerloom.models.classifiers import Forest, Predictor, Setting
-from tickerloom.models.concurrency import map_concurrently
+from tickerloom.errors import MissingClassError, require_columns
+from tickerloom.models.bundle import has_bundle, load_predictor, save_bundle
+from tickerloom.models.classifiers import Forest, Setting
+from tickerloom.models.fitting import fit_all
+from tickerloom.models.predictor import Predictor
 from tickerloom.models.search import STANDARD_SEARCHES, Search, tune
 from tickerloom.models.training_set import TrainingSet
-from tickerloom.operators.indicators import LABEL
+from tickerloom.operators.distributions import exact_quantile
+from tickerloom.operators.indicators import FORWARD_RETURN, LABEL
 from tickerloom.operators.ranking import leaderboard, ranking_metrics
 from tickerloom.operators.training_data import (
+    MODEL_INPUTS,
     TEST,
     TRAIN,
+    TRAIN_SHARE,
     VALIDATION,
+    VALIDATION_SHARE,
     date_splits,
     design_matrix,
-    feature_names,
+    only_split,
+    require_inputs,
     with_split,
 )
 from tickerloom.sources.schemas import BAR_KEY
@@ -31,20 +38,57 @@ from tickerloom.sources.workspace import checkpoint
 BASELINE_SETTING = Forest()
 
 
+@dataclass(frozen=True)
+class Study:
+    """What a model learns: from which `inputs`, on which shares of the dates, and which label.
+
+    With a `gain`, the label is whether the forward return exceeds it; without, the table's own.
+    """
+
+    inputs: Sequence[str] = MODEL_INPUTS
+    gain: float | None = None
+    train_share: float = TRAIN_SHARE
+    validation_share: float = VALIDATION_SHARE
+
+    def __post_init__(self) -> None:
+        require_inputs(self.inputs)
+        if not 0 < self.train_share <= self.train_share + self.validation_share <= 1:
+            raise ValueError("the train share is above 0, and both shares add up to 1 at most")
+
+    def splits(self, features: DataFrame) -> DataFrame:
+        """The split of each date of `features`."""
+        return date_splits(features, self.train_share, self.validation_share)
+
+    def labelled(self, features: DataFrame) -> DataFrame:
+        """The rows that have a label, with that of this study. An unknown return gives 0."""
+        require_columns(features.columns, [LABEL], "the feature table")
+        rows = features.where(F.col(LABEL).isNotNull())
+        if self.gain is None:
+            return rows
+        return rows.withColumn(LABEL, F.when(F.col(FORWARD_RETURN) > self.gain, 1).otherwise(0))
+
+    def with_gain_at(self, features: DataFrame, quantile: float) -> Study:
+        """This study with the gain that `quantile` of the train dates' forward returns stay within."""
+        train = only_split(features.select("bar_date", FORWARD_RETURN), self.splits(features), TRAIN)
+        gain = exact_quantile(train, FORWARD_RETURN, quantile)
+        if gain is None:
+            raise MissingClassError("no train row has a forward return to choose a gain from")
+        return replace(self, gain=gain)
+
+
 @dataclass(frozen=True)
 class _Samples:
     """The design matrix on the train and validation dates, computed once."""
 
-    names: list[str]
+    names: Sequence[str]
     rows: DataFrame
 
     @classmethod
-    def of(cls, features: DataFrame) -> _Samples:
-        names = feature_names(features)
-        labelled = features.where(F.col(LABEL).isNotNull())
-        splits = date_splits(labelled).where(F.col("split") != TEST)
-        design = design_matrix(with_split(labelled, splits), names, keep=["split"])
-        return cls(names, checkpoint(design))
+    def of(cls, features: DataFrame, study: Study) -> _Samples:
+        labelled = study.labelled(features)
+        splits = study.splits(labelled).where(F.col("split") != TEST)
+        design = design_matrix(with_split(labelled, splits), study.inputs, keep=["split"])
+        return cls(study.inputs, checkpoint(design))
 
     def on(self, split: str) -> DataFrame:
         return self.rows.where(F.col("split") == split).drop("split")
@@ -53,33 +97,43 @@ class _Samples:
         return TrainingSet.prepare(self.on(TRAIN), self.names, folds)
 
 
-def fit_model(features: DataFrame, setting: Setting = BASELINE_SETTING) -> Predictor:
+def fit_model(
+    features: DataFrame, setting: Setting = BASELINE_SETTING, study: Study = Study()
+) -> Predictor:
     """Fit one setting without saving it."""
-    return setting.fit(_Samples.of(features).training_set())
+    return fit_all(_Samples.of(features, study).training_set(), [setting])[0]
 
 
 def ensure_bundle(
-    features: DataFrame, bundle_path: str, setting: Setting = BASELINE_SETTING
+    features: DataFrame,
+    bundle_path: str,
+    setting: Setting = BASELINE_SETTING,
+    study: Study = Study(),
 ) -> None:
     """Fit and save `setting`, unless `bundle_path` already holds a complete bundle."""
-    if not has_bundle(features.sparkSession, bundle_path):
-        save_bundle(features.sparkSession, bundle_path, fit_model(features, setting))
+    spark = features.sparkSession
+    if not has_bundle(spark, bundle_path):
+        save_bundle(spark, bundle_path, fit_model(features, setting, study), study=asdict(study))
 
 
-def train_model(features: DataFrame, bundle_path: str, setting: Setting) -> DataFrame:
+def train_model(
+    features: DataFrame, bundle_path: str, setting: Setting, study: Study = Study()
+) -> DataFrame:
     """Fit and save one setting, and return its probabilities on the validation dates."""
-    samples = _Samples.of(features)
-    predictor = setting.fit(samples.training_set())
-    save_bundle(features.sparkSession, bundle_path, predictor)
+    samples = _Samples.of(features, study)
+    [predictor] = fit_all(samples.training_set(), [setting])
+    save_bundle(features.sparkSession, bundle_path, predictor, study=asdict(study))
     scored = predictor.score(samples.on(VALIDATION))
     return scored.select(*BAR_KEY, LABEL, "prob", F.lit(setting.describe()).alias("setting"))
 
 
-def tune_model(features: DataFrame, bundle_path: str, search: Search) -> DataFrame:
+def tune_model(
+    features: DataFrame, bundle_path: str, search: Search, study: Study = Study()
+) -> DataFrame:
     """Tune one kind of model, save its best setting, and return one row per setting and fold."""
     spark = features.sparkSession
-    best, trials = tune(_Samples.of(features).training_set(folds=True), search)
-    save_bundle(spark, bundle_path, best)
+    [best], trials = tune(_Samples.of(features, study).training_set(folds=True), [search])
+    save_bundle(spark, bundle_path, best, study=asdict(study))
     rows = []
     for trial in trials:
         verdict = (trial.mean_score, trial.setting == best.setting)
@@ -94,18 +148,19 @@ def tune_model(features: DataFrame, bundle_path: str, search: Search) -> DataFra
 
 
 def train_and_select(
-    features: DataFrame, bundle_path: str, searches: Sequence[Search] = STANDARD_SEARCHES
+    features: DataFrame,
+    bundle_path: str,
+    searches: Sequence[Search] = STANDARD_SEARCHES,
+    study: Study = Study(),
 ) -> DataFrame:
     """Tune one model per search, save them all, and return how they did on the validation dates.
 
     The bundle's winner is the one with the highest average precision there.
     """
     spark = features.sparkSession
-    if len({search.kind for search in searches}) < len(searches):
-        raise ValueError("a bundle holds one model of each kind, so searches must differ in kind")
-    samples = _Samples.of(features)
+    samples = _Samples.of(features, study)
     data = samples.training_set(folds=True)
-    tuned = map_concurrently(spark, lambda search: tune(data, search)[0], searches, len(searches))
+    tuned, _ = tune(data, searches)
     predictors = {predictor.setting.name: predictor for predictor in tuned}
 
     scored = samples.on(VALIDATION)
@@ -115,7 +170,7 @@ def train_and_select(
     standings = leaderboard(ranking_metrics(cases, ["model_name"]), list(predictors)).collect()
 
     winner = next(row.model_name for row in standings if row.is_best)
-    save_bundle(spark, bundle_path, predictors[winner], tuned)
+    save_bundle(spark, bundle_path, predictors[winner], tuned, asdict(study))
     rows = [
         (
             row.model_name,
@@ -133,3 +188,20 @@ def train_and_select(
         "model_name string, setting string, train_rows bigint, validation_rows bigint, "
         "roc_auc double, average_precision double, is_best boolean",
     )
+
+
+def feature_importance(spark: SparkSession, bundle_path: str) -> DataFrame:
+    """Per input of the bundle's winner, its splits and their share of what all splits gain."""
+    winner = load_predictor(spark, bundle_path)
+    n_splits, shares = (values.tolist() for values in winner.split_statistics())
+    ranking = sorted(range(len(shares)), key=lambda place: -shares[place])
+    model = winner.setting.name, winner.setting.describe()
+    rows = [
+        (name, place + 1, *model, n_splits[place], shares[place], ranking.index(place) + 1)
+        for place, name in enumerate(winner.scaler.features)
+    ]
+    return spark.createDataFrame(
+        rows,
+        "feature string, feature_no int, model_name string, setting string, n_splits bigint, "
+        "importance double, importance_rank int",
+    )

@@ -1 +1,6 @@
-"""MLlib classifiers that predict a five-bar gain: fitting, tuning, storing and validating them."""
+"""Tree classifiers that predict a five-bar gain: fitting, tuning, storing and validating them.
+
+Trees are grown from histograms that are summed over shards of the rows. All fits of a search
+advance together and share what they can, where MLlib would run a job for every level of every tree
+of every fit. `fitting` holds the Spark jobs, `histograms` a shard's part and `trees` the growing.
+"""

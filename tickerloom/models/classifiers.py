@@ -1,49 +1,93 @@
-"""The three kinds of classifier: a decision tree, a random forest and gradient-boosted trees."""
+"""The three kinds of classifier: a decision tree, a random forest and gradient-boosted trees.
+
+They differ in the `pull` and the `weight` that a row has on the next tree. A leaf's value is the
+ratio of their sums, and a split gains by the rise in `pull**2 / weight`. With class weights that is
+the fall in Gini impurity, and with the derivatives of the logistic loss it is a Newton step.
+"""
 
 from __future__ import annotations
 
 import math
-from dataclasses import asdict, dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
 from typing import ClassVar
 
-from pyspark.ml import Estimator, Model, classification
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import numpy as np
 
-from tickerloom.models.scaler import VECTOR, Scaler
-from tickerloom.models.training_set import TrainingSet
-from tickerloom.operators.indicators import LABEL
+from tickerloom.functions.hashing import uniform
 
 SEED = 42
-# The deepest tree that MLlib grows, which stands in for an unlimited depth.
-MAX_DEPTH = 30
-# A leaf holds at least 1/MAX_LEAVES of the weight, so models do not grow with the training set.
-MAX_LEAVES = 2**15
+
+# The chance that a bootstrap sample holds a row at most 0, 1, 2, ... times.
+_BOOTSTRAP = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)])
 
 
 @dataclass(frozen=True)
 class Setting:
-    """A kind of classifier with its hyperparameters."""
+    """A kind of classifier with its hyperparameters.
+
+    Every kind has `n_trees`, a `max_depth`, None for unlimited, and `min_split`, the fewest rows
+    that a node needs to be split.
+    """
 
     name: ClassVar[str]
-    model_class: ClassVar[type]
+    # Whether a tree fits what the earlier ones got wrong, rather than the labels.
+    fits_residuals: ClassVar[bool] = False
+    # What is added to a leaf's weight to damp its value, and the least weight of a leaf.
+    damping: ClassVar[float] = 0.0
+    min_leaf_weight: ClassVar[float] = 1e-9
 
-    def estimator(self) -> Estimator:
-        """The MLlib estimator for the rows of a `TrainingSet`."""
-        raise NotImplementedError
-
-    @property
-    def passes(self) -> int:
-        """About how many passes over the rows a fit takes: one per level of a tree."""
-        return self.estimator().getMaxDepth()
+    def __post_init__(self) -> None:
+        if self.n_trees < 1 or (self.max_depth or 0) < 0 or self.min_split < 2:
+            raise ValueError(f"{self} needs n_trees >= 1, max_depth >= 0 and min_split >= 2")
 
     def describe(self) -> str:
-        """The hyperparameters as text, such as `max_depth=5, min_split=20`."""
-        return ", ".join(f"{name}={value}" for name, value in asdict(self).items())
+        """The hyperparameters as text, such as `max_depth=unlimited, min_split=20`."""
+        values = asdict(self).items()
+        return ", ".join(f"{name}={'unlimited' if at is None else at}" for name, at in values)
 
-    def fit(self, data: TrainingSet) -> Predictor:
-        """Fit this setting to all rows of `data`."""
-        return Predictor(self, self.estimator().fit(data.rows), data.scaler)
+    @property
+    def family(self) -> tuple:
+        """Settings of one family give the same trees, only fewer of them or cut shorter."""
+        return (self.name,)
+
+    @classmethod
+    def covering(cls, family: Sequence[Setting]) -> Setting:
+        """The setting from whose trees those of all the given ones can be cut."""
+        depths = [setting.max_depth for setting in family]
+        largest = {
+            "n_trees": max(setting.n_trees for setting in family),
+            "max_depth": None if None in depths else max(depths),
+            "min_split": min(setting.min_split for setting in family),
+        }
+        own = asdict(family[0])
+        return replace(family[0], **{name: at for name, at in largest.items() if name in own})
+
+    def independent_parts(self) -> list[range]:
+        """The trees' numbers, in runs that can be grown side by side."""
+        return [range(self.n_trees)]
+
+    def features_per_split(self, n_features: int) -> int:
+        """Among how many features, drawn anew for each node, a split is chosen."""
+        return n_features
+
+    def row_terms(
+        self, labels: np.ndarray, keys: np.ndarray, totals: np.ndarray, number: int, share: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's pull and weight on tree `number`.
+
+        `totals` sums the earlier trees' values, and `share` of all training rows have label 1.
+        """
+        weights = np.where(labels, 0.5 / share, 0.5 / (1 - share))
+        return weights * labels, weights
+
+    def leaf_values(self, pulls: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """What leaves with these sums add to a row's total."""
+        return pulls / np.maximum(weights, self.min_leaf_weight)
+
+    def probabilities(self, totals: np.ndarray) -> np.ndarray:
+        """The probability of label 1, from the sum over all trees."""
+        return totals / self.n_trees
 
 
 @dataclass(frozen=True)
@@ -54,37 +98,36 @@ class Tree(Setting):
     min_split: int = 20
 
     name = "tree"
-    model_class = classification.DecisionTreeClassificationModel
-
-    def estimator(self) -> Estimator:
-        return classification.DecisionTreeClassifier(
-            weightCol="balanced_weight", **_tree_parameters(self.max_depth, self.min_split)
-        )
+    n_trees = 1
 
 
 @dataclass(frozen=True)
 class Forest(Setting):
-    """A random forest with balanced class weights. A `max_depth` of None means unlimited."""
+    """A random forest with balanced class weights, each tree on its own bootstrap sample."""
 
     n_trees: int = 50
     max_depth: int | None = 5
     min_split: int = 10
 
     name = "forest"
-    model_class = classification.RandomForestClassificationModel
+    trees_per_part = 10
 
-    def estimator(self) -> Estimator:
-        return classification.RandomForestClassifier(
-            weightCol="balanced_weight",
-            numTrees=self.n_trees,
-            featureSubsetStrategy="sqrt",
-            **_tree_parameters(self.max_depth, self.min_split),
-        )
+    def independent_parts(self) -> list[range]:
+        numbers, size = range(self.n_trees), self.trees_per_part
+        return [numbers[first : first + size] for first in numbers[::size]]
+
+    def features_per_split(self, n_features: int) -> int:
+        return math.ceil(math.sqrt(n_features))
+
+    def row_terms(self, labels, keys, totals, number, share):
+        times_drawn = np.searchsorted(_BOOTSTRAP, uniform(keys, SEED + number))
+        pulls, weights = super().row_terms(labels, keys, totals, number, share)
+        return pulls * times_drawn, weights * times_drawn
 
 
 @dataclass(frozen=True)
 class Boost(Setting):
-    """Gradient-boosted trees with logistic loss and a heavier positive class."""
+    """Second-order gradient-boosted trees with logistic loss and a heavier positive class."""
 
     n_trees: int = 100
     max_depth: int = 3
@@ -92,54 +135,26 @@ class Boost(Setting):
     subsample: float = 1.0
 
     name = "boost"
-    model_class = classification.GBTClassificationModel
-
-    def estimator(self) -> Estimator:
-        return classification.GBTClassifier(
-            weightCol="boost_weight",
-            maxIter=self.n_trees,
-            stepSize=self.learning_rate,
-            subsamplingRate=self.subsample,
-            **_tree_parameters(self.max_depth),
-        )
+    min_split = 2
+    fits_residuals = True
+    damping = 1.0
+    min_leaf_weight = 1.0
 
     @property
-    def passes(self) -> int:
-        return self.n_trees * self.max_depth
+    def family(self) -> tuple:
+        return self.name, self.max_depth, self.learning_rate, self.subsample
 
+    def row_terms(self, labels, keys, totals, number, share):
+        is_drawn = uniform(keys, SEED + number) < self.subsample
+        weights = np.where(labels, (1 - share) / share, 1.0) * is_drawn
+        predicted = self.probabilities(totals)
+        return weights * (labels - predicted), weights * predicted * (1 - predicted)
 
-KINDS = {kind.name: kind for kind in (Tree, Forest, Boost)}
+    def leaf_values(self, pulls: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        return self.learning_rate * pulls / (weights + self.damping)
 
+    def probabilities(self, totals: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-totals))
 
-@dataclass(frozen=True)
-class Predictor:
-    """A fitted model together with the scaler and feature order that it was fitted under."""
-
-    setting: Setting
-    model: Model
-    scaler: Scaler
-
-    def score(self, features: DataFrame, output: str = "prob") -> DataFrame:
-        """Add each row's probability of label 1. Missing features count as 0; nothing shuffles."""
-        return with_probability(self.model, self.scaler.with_vector(features), output).drop(VECTOR)
-
-
-def with_probability(model: Model, vectors: DataFrame, output: str = "prob") -> DataFrame:
-    """Add the probability of label 1 to rows that already have their scaled vector."""
-    scored = model.transform(vectors)
-    return scored.select(*vectors.columns, vector_to_array(scored["probability"])[1].alias(output))
-
-
-def _tree_parameters(max_depth: int | None, min_split: int = 2) -> dict[str, object]:
-    depth = MAX_DEPTH if max_depth is None else max_depth
-    return {
-        "featuresCol": VECTOR,
-        "labelCol": LABEL,
-        "seed": SEED,
-        "maxDepth": depth,
-        # MLlib bounds the children of a split rather than its parent; two halves make `min_split`.
-        "minInstancesPerNode": math.ceil(min_split / 2),
-        "minWeightFractionPerNode": 1 / MAX_LEAVES,
-        # Deep trees are too large to send with every task, so each row remembers its node.
-        "cacheNodeIds": depth > 8,
-    }
+
+KINDS = {kind.name: kind for kind in (Tree, Forest, Boost)}

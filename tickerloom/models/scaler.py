@@ -6,7 +6,6 @@ import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,14 +13,12 @@ from tickerloom.errors import require_columns
 from tickerloom.functions.numbers import quoted
 from tickerloom.sources import files
 
-VECTOR = "_vector"
-
 
 @dataclass(frozen=True)
 class Scaler:
     """The model inputs in order, each with the mean and the divisor that standardize it.
 
-    The divisor is the population standard deviation, where MLlib's scaler takes the sample's.
+    The divisor is the population standard deviation.
     """
 
     features: list[str]
@@ -53,10 +50,16 @@ class Scaler:
         """Standardize the feature columns in place. A missing value counts as 0 before scaling."""
         return rows.withColumns(dict(zip(self.features, map(F.expr, self._scaled(rows)))))
 
-    def with_vector(self, rows: DataFrame) -> DataFrame:
-        """Add `VECTOR`: the standardized features, taken by name in the fitted order."""
-        values = F.expr(f"array({', '.join(self._scaled(rows))})")
-        return rows.withColumn(VECTOR, array_to_vector(values))
+    def vector(self, rows: DataFrame) -> Column:
+        """The standardized features of `rows` as an array, taken by name in the fitted order."""
+        return F.expr(f"array({', '.join(self._scaled(rows))})")
+
+    def scale(self, values: Sequence[Sequence[float]]) -> list[list[float]]:
+        """Standardize a few values of each feature, with the very arithmetic of `vector`."""
+        return [
+            [(value - mean) * (1 / divisor) for value in own]
+            for own, mean, divisor in zip(values, self.means, self.divisors)
+        ]
 
     def missing_count(self) -> Column:
         """How many of a row's features are missing and therefore count as 0."""

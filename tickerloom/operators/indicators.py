@@ -212,6 +212,11 @@ def label_date(horizon: int = LABEL_HORIZON) -> Indicator:
     return Indicator([{"label_date": lead("bar_date", horizon)}])
 
 
+def looks_ahead(name: str) -> bool:
+    """Whether a column is known only after its bar. The names of all such columns say so."""
+    return name.lower().startswith(("future_", "target", "label_", "next_", "pnl"))
+
+
 def _return_over(rows: int) -> str:
     return f"try_divide(_filled, {lag('_filled', rows)}) - 1"
 

@@ -11,28 +11,39 @@ from tickerloom.errors import require_columns
 from tickerloom.functions.numbers import quoted
 from tickerloom.functions.series import DAILY, Series
 from tickerloom.operators.blocks import with_running_totals
-from tickerloom.operators.indicators import FORWARD_RETURN, LABEL
-from tickerloom.sources.schemas import BAR_KEY
+from tickerloom.operators.indicators import LABEL, looks_ahead
+from tickerloom.sources.schemas import BAR_FIELDS, BAR_KEY
 
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
 N_FOLDS = 3
+TRAIN_SHARE, VALIDATION_SHARE = 0.7, 0.15
 
+# The columns of the feature table that models learn from, unless told otherwise.
+MODEL_INPUTS = (
+    *BAR_FIELDS,
+    *"""close ret_1d ret_5d ret_10d ma_5 ma_10 ma_20 ema_20 rolling_std_10 rolling_std_20 rsi_14
+    macd macd_hist macd_signal bb_lower bb_mid bb_upper bb_width bb_pct stoch_k stoch_d atr_14 obv
+    high_52w low_52w dist_52w_high dist_52w_low skew_20 kurt_20 zscore_ret_20""".split(),
+)
 
-def feature_names(features: DataFrame) -> list[str]:
-    """The model inputs in table order: all double and bigint columns that do not look ahead."""
-    numeric = [name for name, kind in features.dtypes if kind in ("double", "bigint")]
-    return [name for name in numeric if name not in (FORWARD_RETURN, LABEL)]
+
+def require_inputs(names: Sequence[str]) -> None:
+    """Raise `ValueError` unless `names` are distinct, at least one, and blind to the future."""
+    if not names or len(set(names)) < len(names):
+        raise ValueError("a model needs one or more inputs, each named once")
+    if leaking := list(filter(looks_ahead, names)):
+        raise ValueError(f"{', '.join(leaking)} cannot be a model input: it looks ahead")
 
 
 def design_matrix(
-    features: DataFrame, names: Sequence[str] | None = None, keep: Sequence[str] = ()
+    features: DataFrame, names: Sequence[str] = MODEL_INPUTS, keep: Sequence[str] = ()
 ) -> DataFrame:
     """The key, label, columns `keep` and gap-free inputs of every labelled row.
 
     A gap takes the same ticker's latest earlier value, or 0. Filling never crosses tickers, since
     that would hand one ticker's future to the start of the next.
     """
-    names = feature_names(features) if names is None else names
+    require_inputs(names)
     require_columns(features.columns, [*BAR_KEY, LABEL, *names], "the feature table")
     so_far = f"({DAILY.clause} ROWS UNBOUNDED PRECEDING)"
     filled = [
@@ -42,7 +53,9 @@ def design_matrix(
     return features.where(F.col(LABEL).isNotNull()).selectExpr(*BAR_KEY, *keep, LABEL, *filled)
 
 
-def date_splits(rows: DataFrame, train: float = 0.7, validation: float = 0.15) -> DataFrame:
+def date_splits(
+    rows: DataFrame, train: float = TRAIN_SHARE, validation: float = VALIDATION_SHARE
+) -> DataFrame:
     """Number the distinct dates and cut them, in order, into train, validation and test shares."""
     calendar = Series()
     dates = rows.select("bar_date").distinct().withColumn("date_no", calendar.row_number())

@@ -15,9 +15,10 @@ from tickerloom.models.classifiers import Boost, Forest, Setting, Tree
 from tickerloom.models.scaler import Scaler
 from tickerloom.models.search import STANDARD_SEARCHES, TREE_SEARCH, Search
 from tickerloom.operators import training_data
+from tickerloom.operators.distributions import monthly_drift
 from tickerloom.operators.features import feature_table, with_label
-from tickerloom.operators.indicators import LABEL, label_date
-from tickerloom.operators.training_data import TRAIN, date_splits, feature_names, with_split
+from tickerloom.operators.indicators import FORWARD_RETURN, LABEL, label_date
+from tickerloom.operators.training_data import MODEL_INPUTS, TRAIN, date_splits, with_split
 from tickerloom.plans import inputs
 from tickerloom.plans.features import build_feature_table
 from tickerloom.sources import files
@@ -26,13 +27,19 @@ from tickerloom.sources.schemas import BAR_KEY
 from tickerloom.sources.tables import write_parquet
 from tickerloom.sources.workspace import checkpoint, new_folder
 
+# A small model of momentum and volatility, with more dates held out than usual.
+SHORT_STUDY = training.Study(
+    inputs=("ret_5d", "ret_10d", "rolling_std_20", "rsi_14", "bb_width", "dist_52w_high"),
+    train_share=0.6,
+    validation_share=0.2,
+)
+
 
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label and the gap-free model inputs of every bar. Their order is recorded in a file."""
-    features = feature_table(inputs.bars(spark, data_dir))
-    names = feature_names(features)
-    files.write_text(spark, f"{new_folder(spark, 'design')}/feature_names.txt", "\n".join(names))
-    return training_data.design_matrix(features, names)
+    names = "\n".join(MODEL_INPUTS)
+    files.write_text(spark, f"{new_folder(spark, 'design')}/feature_names.txt", names)
+    return training_data.design_matrix(feature_table(inputs.bars(spark, data_dir)))
 
 
 def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,11 +54,8 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """The design matrix standardized with the train dates' statistics, which are saved."""
-    features = feature_table(inputs.bars(spark, data_dir))
-    names = feature_names(features)
-    design = with_split(training_data.design_matrix(features, names), _splits(spark, data_dir))
-    rows = checkpoint(design.select(*BAR_KEY, "split", LABEL, *names))
-    scaler = Scaler.fit(rows.where(F.col("split") == TRAIN), names)
+    rows = _split_design(spark, data_dir)
+    scaler = Scaler.fit(rows.where(F.col("split") == TRAIN), MODEL_INPUTS)
     scaler.save(spark, f"{new_folder(spark, 'scaler')}/scaler.json")
     return scaler.transform(rows)
 
@@ -92,6 +96,48 @@ def train_and_select_model(
     return training.train_and_select(features, new_folder(spark, "models"), searches)
 
 
+def relabel_and_retrain(
+    spark: SparkSession,
+    data_dir: str,
+    study: training.Study = SHORT_STUDY,
+    gain_quantile: float = 0.75,
+) -> DataFrame:
+    """Fit and save a model with its own inputs, splits and label, and score every bar with it.
+
+    Unless `study` names a gain, it is the `gain_quantile` of the train dates' forward returns.
+    """
+    features, bundle_path = build_feature_table(spark, data_dir), new_folder(spark, "models")
+    if study.gain is None:
+        study = study.with_gain_at(features, gain_quantile)
+    training.ensure_bundle(features, bundle_path, study=study)
+    saved = load_predictor(spark, bundle_path)
+    design = training_data.design_matrix(study.labelled(features), study.inputs, [FORWARD_RETURN])
+    return with_split(saved.score(design), study.splits(features)).select(
+        *BAR_KEY,
+        "split",
+        FORWARD_RETURN,
+        F.lit(study.gain).cast("double").alias("gain"),
+        F.col(LABEL).alias("target"),
+        F.lit(",".join(saved.scaler.features)).alias("inputs"),
+        "prob",
+    )
+
+
+def feature_importance(
+    spark: SparkSession, data_dir: str, bundle_path: str | None = None
+) -> DataFrame:
+    """The inputs ranked by their worth to the saved winner, which is fitted if there is none."""
+    bundle_path = bundle_path or new_folder(spark, "models")
+    training.ensure_bundle(feature_table(inputs.bars(spark, data_dir)), bundle_path)
+    return training.feature_importance(spark, bundle_path)
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per input and month after the train dates, how far its distribution has moved from theirs."""
+    rows, is_train = _split_design(spark, data_dir), F.col("split") == TRAIN
+    return monthly_drift(rows.where(is_train), rows.where(~is_train), MODEL_INPUTS)
+
+
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bar's probability before and after a trip of the model through storage.
 
@@ -145,6 +191,12 @@ def _splits(spark: SparkSession, data_dir: str) -> DataFrame:
     return date_splits(DAILY_BARS.read(spark, data_dir))
 
 
+def _split_design(spark: SparkSession, data_dir: str) -> DataFrame:
+    design = training_data.design_matrix(feature_table(inputs.bars(spark, data_dir)))
+    rows = with_split(design, _splits(spark, data_dir))
+    return checkpoint(rows.select(*BAR_KEY, "split", LABEL, *MODEL_INPUTS))
+
+
 def _train_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = with_label(inputs.closes(spark, data_dir)).select(*BAR_KEY, LABEL)
     return training_data.only_split(labels, _splits(spark, data_dir), TRAIN)
