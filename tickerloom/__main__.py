@@ -5,10 +5,19 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Sequence
+from dataclasses import fields
 from datetime import date
 
 from tickerloom.jobs.backtest import FULL_RUN_TRADING, Trading
-from tickerloom.jobs.end_to_end import STAGES, UNIVERSE_SOURCES, RunSettings, run, run_with_signals
+from tickerloom.jobs.end_to_end import (
+    PRICE_SOURCES,
+    STAGES,
+    UNIVERSE_SOURCES,
+    RunSettings,
+    run,
+    run_with_signals,
+)
+from tickerloom.jobs.training import Study
 from tickerloom.operators.benchmark import DEFAULT_BENCHMARK
 from tickerloom.operators.positions import STRATEGIES
 from tickerloom.operators.prices import DEFAULT_START
@@ -29,7 +38,12 @@ def _parser() -> argparse.ArgumentParser:
     add("--end", type=date.fromisoformat, help="date to stop before (default: none)")
     add("--universe-source", choices=UNIVERSE_SOURCES, default="index")
     add("--custom-file", help="CSV with a ticker column, for the source custom")
-    add("--max-tickers", type=int, help="use only the first entries of the member list")
+    add("--max-tickers", type=int, help="use only the first entries of the list")
+    add("--price-source", choices=PRICE_SOURCES, default="history")
+    add("--inputs", nargs="+", default=Study.inputs, help="the features that models learn from")
+    add("--gain", type=float, help="the five-bar gain to predict (default: 0.02)")
+    add("--train-share", type=float, default=Study.train_share, help="of the dates")
+    add("--validation-share", type=float, default=Study.validation_share, help="of the dates")
     add("--train", dest="force_training", action="store_true", help="train even if models exist")
     add("--strategy", choices=STRATEGIES, default=FULL_RUN_TRADING.strategy)
     add("--threshold", type=float, default=FULL_RUN_TRADING.threshold)
@@ -38,6 +52,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--benchmark-symbol", default=DEFAULT_BENCHMARK)
     add("--signals", choices=MODEL_NAMES, help="trade on this supplied model instead of training")
     add("--resume", action="store_true", help="skip the stages that the previous run finished")
+    add("--start-at", choices=list(STAGES))
     add("--stop-after", choices=list(STAGES))
     return parser
 
@@ -47,11 +62,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = vars(parser.parse_args(arguments))
     trading = Trading(*map(options.pop, ("strategy", "threshold", "capital")))
-    signals, resume, stop_after = map(options.pop, ("signals", "resume", "stop_after"))
-    if signals and (resume or stop_after or options["force_training"]):
-        parser.error("--signals does not go with --train, --resume or --stop-after")
+    signals = options.pop("signals")
+    staging = {name: options.pop(name) for name in ("resume", "start_at", "stop_after")}
+    if signals and (any(staging.values()) or options["force_training"]):
+        parser.error("--signals does not go with --train, --resume, --start-at or --stop-after")
     try:
-        settings = RunSettings(**options, trading=trading)
+        study = Study(*[options.pop(field.name) for field in fields(Study)])
+        settings = RunSettings(**options, study=study, trading=trading)
     except ValueError as error:
         parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -59,7 +76,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if signals:
         run_with_signals(build_session(), settings, signals)
     else:
-        run(build_session(), settings, resume, stop_after)
+        run(build_session(), settings, **staging)
 
 
 if __name__ == "__main__":

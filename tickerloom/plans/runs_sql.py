@@ -1,8 +1,10 @@
 """The DuckDB statement that checks the run on supplied probabilities."""
 
 from tickerloom.plans.backtests_sql import BOOKED
+from tickerloom.plans.features_sql import FEATURES
 from tickerloom.plans.inputs_sql import UNIVERSE, curve_of, finite
 from tickerloom.plans.portfolios_sql import ALIGNED
+from tickerloom.plans.prices_sql import INGEST_INDEX_UNIVERSE
 
 SIGNALS_TO_DASHBOARD = f"""
 WITH {UNIVERSE},
@@ -17,3 +19,6 @@ curves AS (SELECT 0 AS portfolio_id, * FROM ({curve_of("daily")})),
 {ALIGNED}
 SELECT curves.* EXCLUDE (portfolio_id), benchmark_cumulative
 FROM curves LEFT JOIN broad USING (portfolio_id, bar_date)"""
+
+DOWNLOADS_TO_FEATURES = f"""
+WITH RECURSIVE bars AS ({INGEST_INDEX_UNIVERSE}), {FEATURES} SELECT * FROM features"""

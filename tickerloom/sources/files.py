@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def matches_anything(spark: SparkSession, pattern: str) -> bool:
+    """Whether a file or folder lies at a path that may hold wildcards."""
+    file_system, location = _locate(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether `path` is a single file."""
     file_system, location = _locate(spark, path)

@@ -34,6 +34,16 @@ def current_version(spark: SparkSession, path: str) -> str:
     raise FileNotFoundError(f"{path} is missing or was not written completely")
 
 
+def resolve(spark: SparkSession, path: str) -> str:
+    """Where the table at `path` lies: in its current version if it has versions, else right there.
+
+    Raises `FileNotFoundError` if there is nothing, or no finished version.
+    """
+    versions = f"{path}/v{'[0-9]' * 8}"
+    is_plain = files.matches_anything(spark, path) and not files.matches_anything(spark, versions)
+    return path if is_plain else current_version(spark, path)
+
+
 def superseded_versions(spark: SparkSession, path: str) -> list[str]:
     """The whole versions before the current one, for a retention policy to remove.
 
