@@ -98,7 +98,7 @@ def test_a_hot_key_is_split_when_its_summary_is_too_large_to_broadcast(spark, ma
     assert len(tasks) == 90_000 and tasks.value_counts().max() < 15_000
 
 
-def test_a_popular_ticker_is_spread_over_many_tasks(spark, many_partitions):
+def test_a_popular_ticker_is_spread_over_many_tasks_in_the_default_session(spark):
     members = spark.range(400).selectExpr("id AS list_id", "if(id < 390, 'HOT', 'RARE') AS ticker")
     bars = spark.range(10).selectExpr("if(id < 5, 'HOT', 'RARE') AS ticker", "id AS bar")
     joined = rows_per_list(bars, members, lists_per_salt=10)

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.session import shuffle_partitions
+
 LISTS_PER_SALT = 1000
 MAX_BROADCAST_ROWS = 100_000
 
@@ -48,7 +50,8 @@ def rows_per_list(
 
     A popular ticker is small on both sides of this join yet huge in its output, which adaptive
     skew handling cannot see. So its lists are dealt into groups of about `lists_per_salt`, and
-    each group meets its own copy of the rows. Other tickers are not copied.
+    each group meets its own copy of the rows. Other tickers are not copied. `members` is read
+    several times, so pass stored ones.
     """
     salts = members.groupBy("ticker").agg(F.ceil(F.count("*") / lists_per_salt).alias("_salts"))
     dealt = look_up(members, salts, "ticker").select(
@@ -57,6 +60,8 @@ def rows_per_list(
     copies = rows.join(salts, "ticker").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
     )
-    # A broadcast would leave all copies of a ticker in the task that made them.
-    joined = copies.join(dealt.hint("shuffle_hash"), ["ticker", "_salt"])
-    return joined.select("list_id", *rows.columns)
+    # A broadcast would leave all copies of a ticker in the task that made them, and without a
+    # stated number of partitions Spark would merge the small inputs back into one.
+    key, n_tasks = ["ticker", "_salt"], shuffle_partitions(rows.sparkSession)
+    copies, dealt = copies.repartition(n_tasks, *key), dealt.repartition(n_tasks, *key)
+    return copies.join(dealt.hint("shuffle_hash"), key).select("list_id", *rows.columns)

@@ -89,10 +89,10 @@ def with_history(members: DataFrame, bars: DataFrame) -> DataFrame:
     return look_up(members, history, "ticker", "left").fillna(0, ["n_bars", "n_closes"])
 
 
-def list_sizes(members: DataFrame, bars: DataFrame) -> DataFrame:
-    """Per list, `n_tickers`: how many of its distinct members have bars."""
-    priced = look_up(members, bars.select("ticker").distinct(), "ticker", "left_semi")
-    return priced.groupBy("list_id").agg(F.count("*").alias("n_tickers"))
+def priced_members(watchlists: DataFrame, bars: DataFrame) -> DataFrame:
+    """Each list's distinct tickers that have bars."""
+    priced = look_up(watchlists, bars.select("ticker").distinct(), "ticker", "left_semi")
+    return priced.select("list_id", "ticker").distinct()
 
 
 def _listings(constituents: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.jobs import reports
 from tickerloom.jobs.backtest import Trading
-from tickerloom.operators import costs, indicators, portfolio, positions, universe
+from tickerloom.operators import costs, indicators, ledger, portfolio, positions, universe
 from tickerloom.operators.joins import rows_per_list
 from tickerloom.operators.performance import METRICS, performance
 from tickerloom.operators.portfolio import DEFAULT_CAPITAL, daily_returns, equity_curve
@@ -17,7 +17,7 @@ from tickerloom.operators.windowing import with_indicators
 from tickerloom.plans import inputs
 from tickerloom.sources.catalog import CONSTITUENTS, DAILY_BARS, STRATEGY_SETTINGS, WATCHLISTS
 from tickerloom.sources.schemas import BAR_KEY
-from tickerloom.sources.workspace import new_folder
+from tickerloom.sources.workspace import checkpoint, new_folder
 
 
 def positions_and_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +42,12 @@ def backtest_threshold(
     return reports.CURVE.read(spark, folder)
 
 
+def trade_ledger(spark: SparkSession, data_dir: str, trading: Trading = Trading()) -> DataFrame:
+    """Every trade of the threshold strategy: entry, exit, return and its profit to the portfolio."""
+    booked = trading.book(inputs.scored_closes(spark, data_dir)).drop("close", "prob")
+    return ledger.trades(checkpoint(booked), trading.capital)
+
+
 def backtest_prob_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curve of holding every ticker in proportion to its probability."""
     booked = with_pnl(inputs.scored_closes(spark, data_dir), PROB_WEIGHTED)
@@ -88,17 +94,17 @@ def backtest_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backtest_by_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The threshold strategy's metrics with one portfolio per user's list."""
-    members = _list_tickers(spark, data_dir)
+    members = _priced_members(spark, data_dir)
     listed = universe.only_members(inputs.scored_closes(spark, data_dir), members)
     booked = with_pnl(listed).select(*BAR_KEY, "pnl")
     daily = daily_returns(rows_per_list(booked, members), ["list_id"])
-    sizes = universe.list_sizes(members, DAILY_BARS.read(spark, data_dir))
+    sizes = members.groupBy("list_id").agg(F.count("*").alias("n_tickers"))
     return performance(daily, ["list_id"]).join(sizes, "list_id").select(*sizes.columns, *METRICS)
 
 
 def break_even_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each user's list, the transaction cost at which the threshold strategy stops paying."""
-    members = _list_tickers(spark, data_dir)
+    members = _priced_members(spark, data_dir)
     listed = universe.only_members(inputs.scored_closes(spark, data_dir), members)
     traded = rows_per_list(_traded(listed), members)
     return costs.break_even_cost(costs.daily_turnover(traded, ["list_id"]), ["list_id"])
@@ -111,8 +117,9 @@ def momentum_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance(daily_returns(with_pnl(scored, threshold=1.0)))
 
 
-def _list_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return WATCHLISTS.read(spark, data_dir).select("list_id", "ticker").distinct()
+def _priced_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    watchlists, bars = WATCHLISTS.read(spark, data_dir), DAILY_BARS.read(spark, data_dir)
+    return checkpoint(universe.priced_members(watchlists, bars))
 
 
 def _traded(scored: DataFrame) -> DataFrame:
