@@ -12,7 +12,9 @@ from tests.helpers import assert_same_rows, column, day, run_sql
 from tickerloom.__main__ import main
 from tickerloom.jobs import reports
 from tickerloom.jobs.backtest import Trading
-from tickerloom.jobs.end_to_end import STAGES, RunSettings, run
+from tickerloom.jobs.end_to_end import STAGES, RunSettings, run, universe_bars
+from tickerloom.jobs.training import Study
+from tickerloom.models.bundle import load_predictor, load_study
 from tickerloom.models.search import Search
 from tickerloom.operators.performance import performance
 from tickerloom.operators.portfolio import equity_curve
@@ -26,6 +28,10 @@ def curve(spark):
     return equity_curve(daily)
 
 
+def contents(folder: str) -> dict[Path, bytes]:
+    return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def test_a_loss_on_the_first_day_is_no_drawdown(curve):
     assert column(curve, "portfolio") == approx([50_000, 55_000])
     assert column(curve, "drawdown") == [0, 0]
@@ -76,23 +82,29 @@ def test_a_run_trains_only_when_it_must_and_resumes_after_an_error(
         raise RuntimeError("stopped on purpose")
 
     search = Search("tree", {"max_depth": (3,)}, tries=1)
-    settings = RunSettings(awkward_dir, str(tmp_path), searches=(search,))
+    study = Study(["rsi_14", "ret_5d"], gain=0.01, train_share=0.5, validation_share=0.3)
+    settings = RunSettings(awkward_dir, str(tmp_path), searches=(search,), study=study)
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
         patch.setitem(STAGES, "benchmark", broken_stage)
         run(spark, settings)
     assert not Path(reports.DASHBOARD_DATA.path(str(tmp_path))).exists()
+    saved = contents(settings.bundle_path)
     assert run(spark, settings, resume=True) == ["benchmark", "dashboard"]
+    assert Study(**load_study(spark, settings.bundle_path)) == study
+    assert load_predictor(spark, settings.bundle_path).scaler.features == study.inputs
 
     model_free = ["bar_date", "benchmark_cumulative"]
     assert_same_rows(
         reports.DASHBOARD_DATA.read(spark, str(tmp_path)).select(model_free),
         run_sql(runs_sql.SIGNALS_TO_DASHBOARD, awkward_dir).select(model_free),
     )
-    assert reports.COMPARISON.read(spark, str(tmp_path)).count() == 4
+    comparison = reports.COMPARISON.read(spark, str(tmp_path))
+    assert column(comparison, "symbol", "metric") == ["IXBROAD"] * 4
     assert reports.DASHBOARD_METRICS.read(spark, str(tmp_path)).count() == 1
 
     changed = replace(settings, max_tickers=3)
     assert run(spark, changed, resume=True, stop_after="training") == ["prices", "features"]
+    assert saved and contents(settings.bundle_path) == saved
     assert "training" in run(spark, replace(changed, force_training=True), stop_after="training")
 
 
@@ -119,3 +131,32 @@ def test_the_command_line_runs_a_custom_universe(spark, awkward_dir, tmp_path):
     dates = column(predictions, "bar_date")
     written = reports.DASHBOARD_DATA.read(spark, str(tmp_path))
     assert column(written, "bar_date") == dates[int(len(dates) * 0.85) :]
+
+
+def test_a_first_run_tunes_its_models_and_reports_every_date(spark, tiny_dir):
+    curve, model_free = runs.end_to_end_run(spark, tiny_dir), ["bar_date", "benchmark_cumulative"]
+    expected = run_sql(runs_sql.SIGNALS_TO_DASHBOARD, tiny_dir)
+    assert curve.columns == expected.column_names
+    assert_same_rows(curve.select(model_free), expected.select(model_free))
+    days = curve.orderBy("bar_date").toPandas()
+    assert days.daily_return.any()
+    assert days.portfolio.tolist() == approx((1e5 * (1 + days.daily_return).cumprod()).tolist())
+
+
+def test_stages_run_alone_and_hand_over_through_stored_tables(spark, awkward_dir, tmp_path):
+    settings = RunSettings(awkward_dir, str(tmp_path), price_source="downloads")
+    with pytest.raises(FileNotFoundError, match="combined_prices"):
+        run(spark, settings, start_at="features")
+    for stage in ("prices", "features"):
+        assert run(spark, settings, start_at=stage, stop_after=stage) == [stage]
+    expected = run_sql(runs_sql.DOWNLOADS_TO_FEATURES, awkward_dir)
+    assert_same_rows(read_output(spark, settings.features_path), expected)
+
+
+def test_the_limit_keeps_the_first_lines_of_a_custom_list(spark, tiny_dir, tmp_path):
+    recent = "SELECT DISTINCT ticker FROM daily_bars WHERE year(bar_date) > 2010 ORDER BY 1 DESC"
+    tickers, path = run_sql(recent, tiny_dir)["ticker"].to_pylist(), tmp_path / "mine.csv"
+    path.write_text("\n".join(["ticker", *tickers]))
+    custom = {"universe_source": "custom", "custom_file": str(path), "max_tickers": 2}
+    bars = universe_bars(spark, RunSettings(tiny_dir, str(tmp_path), **custom))
+    assert len(tickers) > 2 and set(column(bars, "ticker")) == set(tickers[:2])

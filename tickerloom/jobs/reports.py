@@ -9,6 +9,7 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickerloom.operators.benchmark import (
@@ -69,8 +70,11 @@ _DERIVED = ("daily_return", "strategy_cumulative", "drawdown", "cagr_to_date")
 
 CURVE = Report("portfolio_curve", schemas.CURVE_REPORT, ("bar_date",), optional=_DERIVED)
 METRICS = Report("portfolio_metrics", schemas.METRICS_REPORT)
-BENCHMARK_CURVE = Report("benchmark_curve", schemas.BENCHMARK_CURVE_REPORT, ("bar_date",))
+BENCHMARK_CURVE = Report(
+    "benchmark_curve", schemas.BENCHMARK_CURVE_REPORT, ("bar_date",), optional=("symbol",)
+)
 COMPARISON = Report("benchmark_comparison", schemas.COMPARISON_REPORT)
+RELATIVE_RISK = Report("benchmark_relative_risk", schemas.RELATIVE_RISK_REPORT)
 DASHBOARD_DATA = Report("dashboard_data", schemas.DASHBOARD_DATA, ("bar_date",), optional=_DERIVED)
 DASHBOARD_METRICS = Report("dashboard_metrics", schemas.DASHBOARD_METRICS)
 
@@ -84,8 +88,9 @@ def write_benchmark_reports(
     aligned = checkpoint(align_with_benchmark(curves, index_bars, symbol, by))
     if aligned.isEmpty():
         logger.warning("The benchmark %s has no bars on the portfolios' dates", symbol)
-    BENCHMARK_CURVE.write(aligned, output_dir)
-    COMPARISON.write(compare_with_benchmark(curves, aligned, by), output_dir)
+    comparison = compare_with_benchmark(curves, aligned, by)
+    for report, rows in ((BENCHMARK_CURVE, aligned), (COMPARISON, comparison)):
+        report.write(rows.withColumn("symbol", F.lit(symbol)), output_dir)
 
 
 def write_dashboard_data(spark: SparkSession, output_dir: str) -> None:

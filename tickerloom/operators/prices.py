@@ -56,6 +56,18 @@ def normalize(bars: DataFrame) -> DataFrame:
     return clean_bars(dated).withColumn("bar_no", DAILY.row_number().cast("bigint"))
 
 
+def adjust(bars: DataFrame) -> DataFrame:
+    """Put the open, high and low of clean bars on the basis of the adjusted close, in place.
+
+    Adds the `factor` used, which is NULL, and so are the three, unless both closes are above 0.
+    """
+    require_columns(bars.columns, PRICE_FIELDS, "the price table")
+    adjusted, quoted = F.col("adj_close"), F.col("close_raw")
+    factored = bars.withColumn("factor", F.when((adjusted > 0) & (quoted > 0), adjusted / quoted))
+    prices = {name: F.col(name) * F.col("factor") for name in ("open_raw", "high_raw", "low_raw")}
+    return only_finite(factored.withColumns(prices), ["factor", *prices])
+
+
 def between_dates(bars: DataFrame, start: DateLike | None, end: DateLike | None) -> DataFrame:
     """The rows from `start` up to but excluding `end`. None leaves that side open."""
     if start is not None:

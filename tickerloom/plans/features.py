@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.jobs import refresh
 from tickerloom.jobs.features import build_features
-from tickerloom.operators import features, indicators, trade_series
+from tickerloom.operators import features, indicators, prices, trade_series
 from tickerloom.operators.resample import trade_bars
 from tickerloom.operators.windowing import Indicator, with_indicators
 from tickerloom.plans import inputs
@@ -85,6 +85,19 @@ def atr(spark: SparkSession, data_dir: str) -> DataFrame:
     return _from_ranges(spark, data_dir, indicators.true_range(), indicators.atr())
 
 
+def prices_adjust(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opens, highs and lows adjusted like the close, and the range indicators on that one basis."""
+    names = {"open_raw": "adj_open", "high_raw": "adj_high", "low_raw": "adj_low"}
+    adjusted = prices.adjust(inputs.bars(spark, data_dir))
+    ranges = with_indicators(
+        adjusted.select(*BAR_KEY, "factor", *names, "close", "volume"),
+        indicators.true_range(),
+        indicators.atr(),
+        indicators.stochastic(),
+    )
+    return ranges.withColumnsRenamed({**names, "close": "adj_close"})
+
+
 def obv(spark: SparkSession, data_dir: str) -> DataFrame:
     """On-balance volume."""
     volumes = inputs.closes(spark, data_dir, "volume")

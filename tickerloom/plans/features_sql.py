@@ -8,6 +8,7 @@ from tickerloom.plans.inputs_sql import (
     MERGED_BARS,
     TRADE_BARS,
     TRADES,
+    finite_prices,
 )
 
 
@@ -184,3 +185,15 @@ SELECT trade_id, ticker, traded_at, price, price / previous - 1 AS ret_1,
        CAST(sum(quantity * coalesce(sign(price - previous), 1))
                 OVER (PARTITION BY ticker ORDER BY n) AS BIGINT) AS obv
 FROM numbered JOIN walk USING (ticker, n)"""
+
+PRICES_ADJUST = f"""
+WITH RECURSIVE
+factored AS (
+    SELECT *, CASE WHEN adj_close > 0 AND close_raw > 0 THEN adj_close / close_raw END AS factor
+    FROM (SELECT DISTINCT ticker, bar_date, {finite_prices()}, volume FROM daily_bars)),
+bars AS (
+    SELECT * REPLACE (high_raw * factor AS high_raw, low_raw * factor AS low_raw) FROM factored),
+{_STEPS}, {_ROLLING}, {_RECURSIVE}
+SELECT ticker, bar_date, factor, open_raw * factor AS adj_open, high_raw AS adj_high,
+       low_raw AS adj_low, adj_close, volume, true_range, atr_14, stoch_k, stoch_d
+FROM rolling JOIN smoothed USING (ticker, n)"""

@@ -72,7 +72,18 @@ def benchmark_report(
     """Each portfolio against the benchmark on four metrics, as written to CSV."""
     folder = _stored_curves(spark, data_dir)
     reports.write_benchmark_reports(INDEX_BARS.read(spark, data_dir), folder, symbol)
-    return reports.COMPARISON.read(spark, folder)
+    return reports.COMPARISON.read(spark, folder).drop("symbol")
+
+
+def benchmark_relative_risk(
+    spark: SparkSession, data_dir: str, symbol: str = DEFAULT_BENCHMARK, booked_early: bool = False
+) -> DataFrame:
+    """Each portfolio's beta, excess return and tracking error, as written to CSV."""
+    curves, index_bars = PORTFOLIO_VALUES.read(spark, data_dir), INDEX_BARS.read(spark, data_dir)
+    risk = benchmark.relative_risk(curves, index_bars, symbol, _BY, booked_early)
+    folder = new_folder(spark, "reports")
+    reports.RELATIVE_RISK.write(risk, folder)
+    return reports.RELATIVE_RISK.read(spark, folder)
 
 
 def dashboard_curves(

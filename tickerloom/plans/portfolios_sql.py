@@ -109,3 +109,17 @@ rates AS (
     FROM broad GROUP BY 1)
 SELECT portfolio_id, cagr, ann_vol, sharpe, max_dd, {finite("rate")} AS benchmark_cagr
 FROM ({metrics_of("on_capital", "portfolio_id")}) JOIN rates USING (portfolio_id)"""
+
+BENCHMARK_RELATIVE_RISK = f"""
+WITH {_STORED}, {_INDEX},
+periods AS (
+    SELECT portfolio_id, portfolio / nullif(lag(portfolio) OVER w, 0) - 1 AS r,
+           close_raw / nullif(lag(close_raw) OVER w, 0) - 1 AS b
+    FROM curves JOIN quotes USING (bar_date) WHERE symbol = 'IXBROAD' AND close_raw IS NOT NULL
+    WINDOW w AS (PARTITION BY portfolio_id ORDER BY bar_date)
+    QUALIFY r IS NOT NULL AND b IS NOT NULL)
+SELECT portfolio_id, 'IXBROAD' AS symbol, count(r) AS n_periods,
+       covar_samp(r, b) / nullif(var_samp(b), 0) AS beta, 252 * avg(r - b) AS excess_return,
+       stddev_samp(r - b) * sqrt(252) AS tracking_error
+FROM (SELECT DISTINCT portfolio_id FROM portfolio_values) LEFT JOIN periods USING (portfolio_id)
+GROUP BY 1"""

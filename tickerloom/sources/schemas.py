@@ -64,8 +64,18 @@ STRATEGY_SETTINGS = _schema(
 # A report about a single portfolio leaves out `portfolio_id`.
 CURVE_REPORT = _schema(portfolio_id=LONG, bar_date=DATE, **_doubles(*CURVE_FIELDS))
 METRICS_REPORT = _schema(portfolio_id=LONG, **_doubles(*HEADLINE_METRICS))
-BENCHMARK_CURVE_REPORT = _schema(portfolio_id=LONG, bar_date=DATE, benchmark_cumulative=DOUBLE)
-COMPARISON_REPORT = _schema(portfolio_id=LONG, metric=STRING, **_doubles("strategy", "benchmark"))
+BENCHMARK_CURVE_REPORT = _schema(
+    portfolio_id=LONG, symbol=STRING, bar_date=DATE, benchmark_cumulative=DOUBLE
+)
+COMPARISON_REPORT = _schema(
+    portfolio_id=LONG, symbol=STRING, metric=STRING, **_doubles("strategy", "benchmark")
+)
+RELATIVE_RISK_REPORT = _schema(
+    portfolio_id=LONG,
+    symbol=STRING,
+    n_periods=LONG,
+    **_doubles("beta", "excess_return", "tracking_error"),
+)
 DASHBOARD_DATA = _schema(
     portfolio_id=LONG, bar_date=DATE, **_doubles(*CURVE_FIELDS, "benchmark_cumulative")
 )
