@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,7 +14,8 @@ from tickerloom.jobs.training import ensure_bundle
 from tickerloom.models.classifiers import Tree
 from tickerloom.operators.features import feature_table
 from tickerloom.operators.prices import clean_bars, with_close
-from tickerloom.plans import streams_sql
+from tickerloom.operators.signals import signals_of
+from tickerloom.plans import streams, streams_sql
 from tickerloom.sources.catalog import BAR_UPDATES, DAILY_BARS, MODEL_SIGNALS, TRADE_TICKS
 from tickerloom.sources.tables import read_parquet_stream
 from tickerloom.streaming.portfolio import LivePortfolio
@@ -89,3 +92,43 @@ def test_live_scoring_equals_scoring_in_one_batch(run_with_a_stop, history, tmp_
     predictions = job.predictions.read()
     assert predictions.count() > 30
     assert_same_rows(predictions, expected.select(predictions.columns))
+
+
+def test_the_live_scoring_query_scores_each_new_bar_once(spark, awkward_dir):
+    new_bars = """
+    SELECT DISTINCT ticker, bar_date FROM bar_updates AS new WHERE NOT EXISTS (
+        FROM daily_bars WHERE ticker = new.ticker AND bar_date >= new.bar_date)"""
+    scored = streams.stream_live_scoring(spark, awkward_dir)
+    assert_same_rows(scored.select("ticker", "bar_date"), run_sql(new_bars, awkward_dir))
+    assert all(0 <= at.prob <= 1 and at.position == (at.prob >= 0.2) for at in scored.collect())
+
+
+def test_a_late_trade_rebuilds_only_its_own_bar_from_a_compacted_log(spark, tmp_path):
+    def ticks(first: int, end: int):
+        return spark.range(first, end, numPartitions=1).selectExpr(
+            "id AS trade_id",
+            "if(id % 2 = 0, 'A', 'B') AS ticker",
+            "timestampadd(MINUTE, int(id % 120 / 2) * 2, TIMESTAMP_NTZ '2020-01-01') AS traded_at",
+            "double(id + 1) AS price",
+            "1L AS quantity",
+        )
+
+    job = LiveMinuteBars(spark, str(tmp_path))
+    job.trades = replace(job.trades, max_files=2)
+    for delivery in range(5):
+        job.apply(ticks(120 * delivery, 120 * (delivery + 1)))
+    late = ticks(600, 601)
+    affected = job.affected(late, job.trades.append(late))
+    assert sorted(row.trade_id for row in affected.collect()) == [0, 120, 240, 360, 480, 600]
+    assert len(affected.inputFiles()) <= 3
+    job.apply(late)
+    assert dict(job.bars.read().groupBy("n_trades").count().collect()) == {5: 119, 6: 1}
+
+
+def test_a_late_signal_reads_only_its_own_date(spark, history, awkward_dir, tmp_path):
+    job, signals = LivePortfolio(history, str(tmp_path)), MODEL_SIGNALS.read(spark, awkward_dir)
+    job.apply(signals)
+    late = signals_of(signals).orderBy("bar_date", "ticker").limit(1)
+    logged = job.signals.read(late, job.signals.append(late))
+    assert {row.bar_date for row in logged.collect()} == {late.first().bar_date}
+    assert len(logged.inputFiles()) == 2

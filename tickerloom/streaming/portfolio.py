@@ -13,14 +13,14 @@ from tickerloom.operators.prices import clean_bars
 from tickerloom.operators.signals import DEFAULT_MODEL, signals_of, with_signals
 from tickerloom.sources.keyed_table import KeyedTable
 from tickerloom.sources.schemas import BAR_KEY
-from tickerloom.streaming.deliveries import DeliveryLog, for_each_delivery
+from tickerloom.streaming.deliveries import DeliveryLog, for_each_delivery, is_among
 
 
 class LivePortfolio:
     """Keeps `curve` in `folder`: one row per date of `bars`, given the signals delivered so far.
 
-    The bars' next returns are stored once, by month, beside a log of the signals. A delivery
-    recomputes the months that it touches and then compounds the daily returns anew, so a late
+    The bars' next returns are stored once, by date, beside a log of the signals. A delivery
+    recomputes the dates that it touches and then compounds the daily returns anew, so a late
     signal corrects its own date and every later portfolio value.
     """
 
@@ -28,9 +28,9 @@ class LivePortfolio:
         self, bars: DataFrame, folder: str, trading: Trading = Trading(), model: str = DEFAULT_MODEL
     ):
         self.folder, self.trading, self.model = folder, trading, model
-        month = F.year("bar_date") * 100 + F.month("bar_date")
-        self.signals = DeliveryLog(f"{folder}/signals", month)
-        self.outcomes = DeliveryLog(f"{folder}/next_returns", month)
+        month, day = F.year("bar_date") * 100 + F.month("bar_date"), F.unix_date("bar_date")
+        self.signals = DeliveryLog(f"{folder}/signals", month, day)
+        self.outcomes = DeliveryLog(f"{folder}/next_returns", month, day)
         self.curve = KeyedTable(bars.sparkSession, f"{folder}/curve", ["bar_date"])
         self._outcomes = with_next_return(clean_bars(bars)).select(*BAR_KEY, "next_return")
         if not self.curve.exists():
@@ -46,11 +46,10 @@ class LivePortfolio:
     def apply(self, signals: DataFrame) -> None:
         """Take in one delivery."""
         delivered = signals_of(signals, self.model)
-        self.signals.append(delivered)
-        months = self.signals.periods_of(delivered)
-        outcomes = self.outcomes.read(self._outcomes, months)
-        recomputed = self._daily(with_signals(outcomes, self.signals.read(delivered, months)))
-        untouched = self.curve.read().where(~self.signals.period.isin(months)).drop("portfolio")
+        dates = self.signals.append(delivered)
+        outcomes = self.outcomes.read(self._outcomes, dates)
+        recomputed = self._daily(with_signals(outcomes, self.signals.read(delivered, dates)))
+        untouched = self.curve.read().where(~is_among(self.signals.slot, dates)).drop("portfolio")
         self._publish(untouched.unionByName(recomputed))
 
     def _daily(self, scored: DataFrame) -> DataFrame:

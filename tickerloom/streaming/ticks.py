@@ -11,7 +11,7 @@ from tickerloom.operators.resample import priced_trades, trade_bars
 from tickerloom.sources import schemas
 from tickerloom.sources.keyed_table import KeyedTable
 from tickerloom.sources.tables import empty_table
-from tickerloom.streaming.deliveries import DeliveryLog, for_each_delivery
+from tickerloom.streaming.deliveries import DeliveryLog, Slots, for_each_delivery
 
 _BAR = ["ticker", "bar_start"]
 
@@ -19,14 +19,14 @@ _BAR = ["ticker", "bar_start"]
 class LiveMinuteBars:
     """Keeps `bars` in `folder` equal to the minute bars of all trades delivered so far.
 
-    Trades are logged by hour, and a delivery rebuilds just the bars that it touches from the log.
+    Trades are logged by minute, and a delivery rebuilds just the bars that it touches from the log.
     A repeat falls into the same bar as its original, so it is found however late it comes.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
         hour = F.unix_date(F.col("traded_at").cast("date")) * 24 + F.hour("traded_at")
-        self.trades = DeliveryLog(f"{folder}/trades", hour)
+        self.trades = DeliveryLog(f"{folder}/trades", hour, hour * 60 + F.minute("traded_at"))
         self.bars = KeyedTable(spark, f"{folder}/minute_bars", _BAR)
         if not self.bars.exists():
             self.bars.replace_all(trade_bars(empty_table(spark, schemas.TRADE_TICKS), "1m"))
@@ -38,8 +38,12 @@ class LiveMinuteBars:
     def apply(self, ticks: DataFrame) -> None:
         """Take in one delivery."""
         delivered = priced_trades(ticks)
-        self.trades.append(delivered)
-        minute = floor_to_minutes("traded_at", 1)
-        touched = delivered.select("ticker", minute.alias("bar_start")).distinct()
-        logged = self.trades.read(delivered, self.trades.periods_of(delivered))
-        self.bars.upsert(trade_bars(logged.distinct(), "1m").join(touched, _BAR, "left_semi"))
+        if minutes := self.trades.append(delivered):
+            self.bars.upsert(trade_bars(self.affected(delivered, minutes).distinct(), "1m"))
+
+    def affected(self, delivered: DataFrame, minutes: Slots) -> DataFrame:
+        """The logged trades of the bars that `delivered` falls into."""
+        bar_start = floor_to_minutes("traded_at", 1).alias("bar_start")
+        touched = delivered.select("ticker", bar_start).distinct()
+        logged = self.trades.read(delivered, minutes).select("*", bar_start)
+        return logged.join(touched, _BAR, "left_semi").select(delivered.columns)
