@@ -11,6 +11,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even when that costs the next aggregation its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let Spark remove a checkpoint once nothing refers to it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM only interprets longer methods, so have Spark split such stages instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of each expression slows the building of wide plans.
