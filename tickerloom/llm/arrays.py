@@ -7,21 +7,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-# The increment and the two multipliers of the SplitMix64 generator.
-GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-_MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
-
-
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble 64-bit integers, one to one, into evenly spread unsigned ones."""
-    values = values.view(np.uint64)
-    mixed = values ^ (values >> 30)
-    mixed *= _MULTIPLIERS[0]
-    mixed ^= mixed >> 27
-    mixed *= _MULTIPLIERS[1]
-    mixed ^= mixed >> 31
-    return mixed
-
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive runs of the given lengths start, and where the last one ends."""
@@ -67,10 +52,14 @@ def to_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray
 
 
 def from_lists(lists: pa.ListArray | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The values and offsets of an Arrow column of lists of numbers; NULL is an empty list."""
+    """The values and offsets of an Arrow column of lists of numbers.
+
+    A NULL list is empty, and a NULL number -1.
+    """
     if isinstance(lists, pa.ChunkedArray):
         lists = lists.combine_chunks()
-    return lists.flatten().to_numpy(), offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+    values, lengths = lists.flatten(), lists.value_lengths().fill_null(0).to_numpy()
+    return (values.fill_null(-1) if values.null_count else values).to_numpy(), offsets_of(lengths)
 
 
 def to_binaries(data: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:

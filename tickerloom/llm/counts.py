@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.llm.arrays import from_lists, mix, run_offsets, run_sums, to_lists
+from tickerloom.functions.hashing import mix
+from tickerloom.llm.arrays import from_lists, run_offsets, run_sums, to_lists
 from tickerloom.llm.documents import KEY, KEY_FIELD, map_batches, text_blocks
 from tickerloom.llm.key_filter import KeyFilter
 from tickerloom.session import shuffle_partitions

@@ -48,6 +48,7 @@ LEETSPEAK = {
 READ_AS_LETTER = 1.5
 READ_EXCLAMATION_AS_LETTER = 5.0
 KEEP_IMITATION_INSIDE_WORD = 12.0
+KEEP_IMITATION_AFTER_WORD = 1.5
 DROP_SECOND_OF_PAIR = 5.0
 DROP_FROM_LONGER_RUN = 0.5
 DROP_SEPARATOR = 4.0
@@ -115,6 +116,12 @@ class CharacterModel:
             probabilities = np.where(has_length, kept + backoff * probabilities, probabilities)
         return -np.log(probabilities)[codes] * ((histories != _EDGE) | (symbols != _EDGE))
 
+    def word_costs(self, words: list[str]) -> np.ndarray:
+        """The negative log probability of each word, its end included."""
+        symbols = _symbols(_codes("".join(f"{word} " for word in words)))
+        costs = self.costs(_longest_ngrams(symbols) >> _SYMBOL_BITS, symbols)
+        return np.bincount(owners_of(offsets_of([len(word) + 1 for word in words])), costs)
+
     def restore(self, texts: pa.Array) -> pa.StringArray:
         """The texts in lower case, each suspicious word replaced by its most likely reading."""
         texts = pc.utf8_lower(texts)
@@ -170,7 +177,11 @@ def ngram_keys(texts: pa.Array) -> np.ndarray:
     """The longest n-gram up to each letter and end of a block's distinct words without digits."""
     words = pc.unique(Words.split(pc.utf8_lower(texts), LETTERS_AND_DIGITS).strings())
     plain = words.filter(pc.invert(pc.match_substring_regex(words, "[0-9]")))
-    symbols = _symbols(_codes("".join(f"{word} " for word in plain.to_pylist())))
+    return _longest_ngrams(_symbols(_codes("".join(f"{word} " for word in plain.to_pylist()))))
+
+
+def _longest_ngrams(symbols: np.ndarray) -> np.ndarray:
+    """The key up to each symbol of words that each end with an edge."""
     keys = symbols
     for _ in range(1, ORDER):
         keys = np.roll(np.where(symbols == _EDGE, _EDGE, keys), 1) << _SYMBOL_BITS | symbols
@@ -192,6 +203,7 @@ def lattice(codes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     spells = kinds & (_LETTER | _IMITATION) > 0
     imitates = in_word & (kinds & _IMITATION > 0)
     is_inside = imitates & (is_followed | (kinds & _DIGIT > 0))
+    exclaims = ~is_inside & (codes == ord("!"))
     separates = in_word & ~spells & is_followed & (is_preceded | np.roll(spells, 1))
     is_single = spells & ~np.roll(spells, 1) & ~np.roll(spells, -1)
     spaces_out = separates & ((codes == ord(" ")) | np.roll(is_single, 1) & np.roll(is_single, -1))
@@ -200,10 +212,12 @@ def lattice(codes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     repeats = in_word & spells & (codes == np.roll(codes, 1))
 
     costs = np.full((len(codes), 4), np.inf, np.float32)
-    costs[:, 0] = KEEP_IMITATION_INSIDE_WORD * is_inside + KEEP_SEPARATOR_OF_SINGLE_LETTERS * spaces_out
+    costs[:, 0] = np.select(
+        [is_inside, imitates & ~exclaims, spaces_out],
+        [KEEP_IMITATION_INSIDE_WORD, KEEP_IMITATION_AFTER_WORD, KEEP_SEPARATOR_OF_SINGLE_LETTERS],
+    )
     costs[separates, 1] = np.where(spaces_out[separates], 0, DROP_SEPARATOR)
     costs[repeats, 1] = np.where(run_lengths[repeats] > 2, DROP_FROM_LONGER_RUN, DROP_SECOND_OF_PAIR)
-    exclaims = ~is_inside & (codes == ord("!"))
     as_letter = np.where(exclaims, READ_EXCLAMATION_AS_LETTER, READ_AS_LETTER)
     letters = _IMITATED[small]
     costs[:, 2:] = np.where(imitates[:, None] & (letters > 0), as_letter[:, None], np.inf)

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.llm.arrays import mix
+from tickerloom.functions.hashing import mix
 from tickerloom.llm.documents import map_batches
 
 # At most 8 MiB. With more keys than that suits, more strangers pass; no member is ever refused.

@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tickerloom.llm.arrays import GOLDEN, from_binaries, mix, offsets_of, ranges, to_binaries
+from tickerloom.functions.hashing import GOLDEN, mix
+from tickerloom.llm.arrays import from_binaries, offsets_of, ranges, to_binaries
 
 # For each byte, whether it is part of a word: all but ASCII white space, or letters and digits.
 NOT_WHITE_SPACE = bytes(not bytes([byte]).isspace() for byte in range(256))
