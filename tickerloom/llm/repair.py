@@ -16,7 +16,7 @@ from tickerloom.llm.arrays import offsets_of, run_offsets
 
 # A rule takes the room of four symbols, so rarer pairs are left alone.
 MIN_PAIR_COUNT = 5
-# A pass takes the pairs that are at least 1/BAND as frequent as the most frequent.
+# Each pass takes pairs down to 1/BAND of the least count that the pass before it took.
 BAND = 16
 # Compression ends when a pass over all worthwhile pairs saves less than this share.
 MIN_SAVING = 0.01
@@ -42,15 +42,16 @@ class Grammar:
         symbol = symbol_type(len(terminals))
         sequence = (np.cumsum(is_used) - 1).astype(symbol)[ids]
         rules, lengths = [np.empty((0, 2), symbol)], np.ones(len(terminals), np.int64)
+        least = len(sequence)
         while len(sequence) > MIN_PAIR_COUNT:
             pairs = _pairs(sequence)
-            frequent, are_all = _frequent(pairs, np.iinfo(symbol).max + 1 - len(lengths))
+            frequent, least = _frequent(pairs, least, np.iinfo(symbol).max + 1 - len(lengths))
             if not len(frequent):
                 break
             sequence, replaced = _replace(sequence, pairs, frequent, len(lengths))
             rules.append(replaced.view(symbol).reshape(-1, 2))
             lengths = np.concatenate([lengths, lengths[rules[-1]].sum(axis=1)])
-            if are_all and len(sequence) > (1 - MIN_SAVING) * len(pairs):
+            if least == MIN_PAIR_COUNT and len(sequence) > (1 - MIN_SAVING) * len(pairs):
                 break
         return cls(terminals, np.concatenate(rules), lengths[len(terminals) :], sequence)
 
@@ -111,15 +112,15 @@ def _pairs(sequence: np.ndarray) -> np.ndarray:
     return np.ndarray(len(sequence) - 1, f"<u{2 * width}", sequence, strides=(width,)).copy()
 
 
-def _frequent(pairs: np.ndarray, room: int) -> tuple[np.ndarray, bool]:
-    """The top band of pairs, most frequent first, and whether it holds all worthwhile ones."""
+def _frequent(pairs: np.ndarray, least_before: int, room: int) -> tuple[np.ndarray, int]:
+    """The pairs of the next band and above, most frequent first, and that band's least count."""
     ordered = np.sort(pairs)
     offsets = run_offsets(ordered)
     counts = np.diff(offsets)
-    least = max(counts.max() // BAND, MIN_PAIR_COUNT)
+    least = max(min(counts.max(), least_before) // BAND, MIN_PAIR_COUNT)
     chosen = np.flatnonzero(counts >= least)
     chosen = chosen[np.argsort(-counts[chosen], kind="stable")][:room]
-    return ordered[offsets[chosen]], least == MIN_PAIR_COUNT
+    return ordered[offsets[chosen]], least
 
 
 def _replace(
