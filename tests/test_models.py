@@ -90,7 +90,8 @@ def test_each_kind_learns_a_planted_signal_and_survives_storage(spark, planted,
 def test_later_dates_do_not_influence_the_model(planted, fitted_tree):
     later = F.col("bar_date") >= day(700)
     distorted = F.when(later, 50 - F.col("signal")).otherwise(F.col("signal"))
-    refitted = training.fit_model(planted.withColumn("signal", distorted), Tree(max_depth=3), PLANTED)
+    changed = planted.withColumn("signal", distorted)
+    refitted = training.fit_model(changed, fitted_tree.setting, PLANTED)
     assert refitted.scaler.means == approx(fitted_tree.scaler.means)
     on_train = planted.where(~later)
     assert_same_rows(refitted.score(on_train), fitted_tree.score(on_train))
@@ -304,7 +305,8 @@ def test_relabelling_takes_its_gain_from_the_train_dates(spark, tiny_dir):
 
 def test_importance_goes_to_the_input_that_decides(spark, planted, tiny_dir, tmp_path):
     study = Study(inputs=["noise", "constant", "signal"])
-    training.ensure_bundle(planted.withColumn("constant", F.lit(1.0)), str(tmp_path), Tree(1), study)
+    features = planted.withColumn("constant", F.lit(1.0))
+    training.ensure_bundle(features, str(tmp_path), Tree(1), study)
     ranked = queries.feature_importance(spark, tiny_dir, str(tmp_path)).drop("setting")
     assert [tuple(row) for row in ranked.collect()] == [
         ("noise", 1, "tree", 0, 0.0, 2),
@@ -322,6 +324,7 @@ def test_drift_is_within_its_tolerance_of_the_exact_distance(spark, tiny_dir):
     assert len(drift) == 36 * len(months)
     for row in drift:
         sides = np.sort(train[row.feature]), np.sort(months[row.month_start][row.feature])
-        shares = [np.searchsorted(side, np.concatenate(sides), "right") / len(side) for side in sides]
+        points = np.concatenate(sides)
+        shares = [np.searchsorted(side, points, "right") / len(side) for side in sides]
         assert (row.train_rows, row.n_rows) == tuple(map(len, sides))
         assert row.distance == approx(np.abs(shares[0] - shares[1]).max(), abs=0.004)

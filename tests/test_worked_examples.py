@@ -49,8 +49,9 @@ def test_the_top_pick_of_a_tie_is_the_first_ticker(scored):
 
 def test_a_sweep_applies_each_threshold_and_capital(spark, scored):
     rules = [(1, "tree", "threshold", 0.7, 100.0), (2, "boost", "threshold", 0.85, 200.0)]
-    signalled = scored.withColumns({f"prob_{name}": scored.prob for name in ("tree", "forest", "boost")})
-    swept = sweep_settings(signalled.drop("prob"), spark.createDataFrame(rules, schemas.STRATEGY_SETTINGS))
+    models = {f"prob_{name}": scored.prob for name in ("tree", "forest", "boost")}
+    settings = spark.createDataFrame(rules, schemas.STRATEGY_SETTINGS)
+    swept = sweep_settings(scored.withColumns(models).drop("prob"), settings)
     assert column(swept, "final_portfolio", "setting_id") == approx([105 * 1.15 * 1.25, 210])
 
 
@@ -93,7 +94,8 @@ def test_drawdowns_run_from_peak_to_recovery(spark):
 def test_calibration_counts_hits_by_band(spark):
     rows = [(0.1, 0, -0.01), (0.3, 1, 0.05), (1.0, 1, 0.03), (None, 1, 0.5)]
     bands = calibration(spark.createDataFrame(rows, ["prob", LABEL, FORWARD_RETURN]), bands=2)
-    assert sorted(map(tuple, bands.collect())) == [approx((0, 2, 0.2, 0.5, 0.02)), (1, 1, 1, 1, 0.03)]
+    low, high = sorted(map(tuple, bands.collect()))
+    assert low == approx((0, 2, 0.2, 0.5, 0.02)) and high == (1, 1, 1, 1, 0.03)
 
 
 def test_prices_are_adjusted_only_where_both_closes_are_positive(spark):

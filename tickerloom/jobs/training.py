@@ -68,8 +68,8 @@ class Study:
         return rows.withColumn(LABEL, F.when(F.col(FORWARD_RETURN) > self.gain, 1).otherwise(0))
 
     def with_gain_at(self, features: DataFrame, quantile: float) -> Study:
-        """This study with the gain that `quantile` of the train dates' forward returns stay within."""
-        train = only_split(features.select("bar_date", FORWARD_RETURN), self.splits(features), TRAIN)
+        """This study with the `quantile` of the train dates' forward returns as its gain."""
+        train = only_split(features, self.splits(features), TRAIN)
         gain = exact_quantile(train, FORWARD_RETURN, quantile)
         if gain is None:
             raise MissingClassError("no train row has a forward return to choose a gain from")

@@ -58,10 +58,10 @@ def monthly_drift(
     in_baseline = F.sum(F.when(F.col("month_start").isNull(), F.col("count")).otherwise(0))
     sizes = {"train_rows": in_baseline.over(feature), "n_rows": F.sum("count").over(month)}
 
-    def gap(last_bucket: int):
+    def gap(last_bucket: int) -> Column:
         frame = Window.unboundedPreceding, last_bucket
-        expected = F.coalesce(in_baseline.over(feature.orderBy("bucket").rangeBetween(*frame)), F.lit(0))
-        seen = F.coalesce(F.sum("count").over(month.orderBy("bucket").rangeBetween(*frame)), F.lit(0))
+        expected = or_zero(in_baseline.over(feature.orderBy("bucket").rangeBetween(*frame)))
+        seen = or_zero(F.sum("count").over(month.orderBy("bucket").rangeBetween(*frame)))
         return F.abs(F.try_divide(expected, "train_rows") - seen / F.col("n_rows"))
 
     gaps = counts.withColumns(sizes).withColumn("gap", F.greatest(gap(-1), gap(0)))

@@ -23,7 +23,10 @@ def trades(booked: DataFrame, capital: float = DEFAULT_CAPITAL) -> DataFrame:
 
     is_held = F.col("position") > 0
     marked = booked.withColumns(
-        {"enters": is_held & (or_zero(DAILY.lag("position")) <= 0), "next_date": DAILY.lead("bar_date")}
+        {
+            "enters": is_held & (or_zero(DAILY.lag("position")) <= 0),
+            "next_date": DAILY.lead("bar_date"),
+        }
     )
     runs = marked.withColumn("entry_date", DAILY.filled(F.when(F.col("enters"), F.col("bar_date"))))
     held = runs.where(is_held).join(F.broadcast(stakes), "bar_date")

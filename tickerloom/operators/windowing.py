@@ -1,4 +1,4 @@
-"""Computing many indicators together, with one shuffle, one sort and few window passes.
+"""Computing many indicators together. Clean bars take one further shuffle and sort for them all.
 
 Indicators are written as SQL text. That keeps them independent of the series they are applied to,
 and builds a plan of a hundred expressions several times faster than `Column` objects do.

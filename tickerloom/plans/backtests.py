@@ -43,7 +43,7 @@ def backtest_threshold(
 
 
 def trade_ledger(spark: SparkSession, data_dir: str, trading: Trading = Trading()) -> DataFrame:
-    """Every trade of the threshold strategy: entry, exit, return and its profit to the portfolio."""
+    """Every trade of the threshold strategy: its entry, exit, return and profit."""
     booked = trading.book(inputs.scored_closes(spark, data_dir)).drop("close", "prob")
     return ledger.trades(checkpoint(booked), trading.capital)
 

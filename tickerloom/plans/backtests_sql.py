@@ -138,7 +138,8 @@ stakes AS (
     SELECT bar_date, lag(portfolio, 1, 1e5) OVER (ORDER BY bar_date) / nullif(n_shares, 0) AS stake
     FROM ({curve_of("daily")})),
 runs AS (
-    SELECT *, sum(1 - held) OVER ({BY_TICKER}) AS run, lead(bar_date) OVER ({BY_TICKER}) AS next_date
+    SELECT *, sum(1 - held) OVER ({BY_TICKER}) AS run,
+           lead(bar_date) OVER ({BY_TICKER}) AS next_date
     FROM booked JOIN stakes USING (bar_date))
 SELECT ticker, min(bar_date) AS entry_date, last(next_date ORDER BY bar_date) AS exit_date,
        count(*) AS n_bars, coalesce(product(1 + next_return) - 1, 0) AS trade_return,
