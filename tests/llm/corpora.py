@@ -67,7 +67,8 @@ def corpus(spark, rows, partitions: int = 3) -> DataFrame:
     table = pa.table({"doc_id": pa.array(ids, pa.int64()), "text": pa.array(texts, pa.string())})
     extra = {name: F.lit("mine") for name in CLASHING_COLUMNS}
     language = F.when(F.col("doc_id") % 10 > 0, "xx")
-    return spark.createDataFrame(table).coalesce(partitions).withColumns({"lang": language, **extra})
+    docs = spark.createDataFrame(table).coalesce(partitions)
+    return docs.withColumns({"lang": language, **extra})
 
 
 def by_id(rows: DataFrame, *names: str) -> dict:

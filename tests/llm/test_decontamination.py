@@ -27,7 +27,7 @@ def overlaps_somewhere(words: list[str], item: list[str]) -> bool:
 
 def test_any_three_substitutions_are_tolerated_and_no_four(spark):
     choices = [places for count in (3, 4) for places in itertools.combinations(range(15), count)]
-    docs = corpus(spark, [(n, f"so {changed(ITEM, places)} on") for n, places in enumerate(choices)])
+    docs = corpus(spark, [(n, f"so {changed(ITEM, at)} on") for n, at in enumerate(choices)])
     found = by_id(find_benchmark_overlaps(docs, benchmark(spark, [(1, ITEM)])), "contaminated")
     assert found == {n: len(places) == 3 for n, places in enumerate(choices)}
 

@@ -18,13 +18,15 @@ def compare_all_pairs(rows, similarity: Similarity) -> dict:
     sets, size = {}, similarity.shingle_words
     for row in rows:
         words = lower_words(row[1])
-        sets[row] = {tuple(words[n : n + size]) for n in range(max(len(words) - size + 1, bool(words)))}
+        starts = range(max(len(words) - size + 1, bool(words)))
+        sets[row] = {tuple(words[start : start + size]) for start in starts}
     links = {
         row: [
             other
             for other, theirs in sets.items()
             if own and other != row
-            if (100 + similarity.percent) * len(own & theirs) >= similarity.percent * (len(own) + len(theirs))
+            for common in [len(own & theirs)]
+            if 100 * common >= similarity.percent * (len(own) + len(theirs) - common)
         ]
         for row, own in sets.items()
     }
@@ -40,10 +42,12 @@ def compare_all_pairs(rows, similarity: Similarity) -> dict:
 
 
 def families() -> list[tuple[int, str]]:
-    """Near copies around the threshold, a chain, texts that share a passage, and very short ones."""
+    """Near copies around the threshold, a chain, texts that share a passage, and short ones."""
     chance = random.Random(13)
     texts = [
-        changed(prose(family, length), chance.sample(range(length), chance.randrange(1 + length // 25)))
+        changed(
+            prose(family, length), chance.sample(range(length), chance.randrange(1 + length // 25))
+        )
         for family, (length, size) in enumerate([(100, 90), (30, 20), (400, 25), (1500, 10)])
         for _ in range(size)
     ]
@@ -93,4 +97,5 @@ def test_components_of_a_shuffled_path_and_a_hub(spark):
     path = random.Random(15).sample(range(100), 100)
     edges = [*zip(path, path[1:]), *[(999, n) for n in range(200, 300)], (500, 500)]
     roots = connected_components(spark.createDataFrame(edges, "node long, other long")).collect()
-    assert sorted(roots) == [(n, 0 if n < 100 else 200) for n in [*range(100), *range(200, 300), 999]]
+    nodes = [*range(100), *range(200, 300), 999]
+    assert sorted(roots) == [(node, 0 if node < 100 else 200) for node in nodes]

@@ -29,7 +29,7 @@ def test_equals_a_sequential_pass(spark, many_partitions):
 
 
 def test_overlapping_windows_merge_and_the_first_occurrence_stays(spark):
-    rows = [(2, "x\na\nb\n\nc\nd\ny"), (1, "a\nb\nc\nd"), (None, "a\nb\nc"), (3, "a\nb"), (1, "a\nb\nc\nd")]
+    rows = [(2, "x\na\nb\n\nc\nd\ny"), (None, "a\nb\nc"), (3, "a\nb"), *[(1, "a\nb\nc\nd")] * 2]
     cleaned = remove_repeated_lines(corpus(spark, rows))
     assert cleaned.count() == 5
     assert by_id(cleaned, "text", "removed_lines") == {
@@ -45,7 +45,8 @@ def test_odd_rows_stay_and_a_very_long_text_loses_its_own_repeats(spark):
     cleaned = remove_repeated_lines(docs)
     assert_adds_columns(cleaned, docs, "removed_lines")
     expected = [*odd_rows(), (1, "a\nb\nc")]
-    assert sorted(map(tuple, cleaned.select("doc_id", "text").collect()), key=repr) == sorted(expected, key=repr)
+    actual = [(row.doc_id, row.text) for row in cleaned.collect()]
+    assert sorted(actual, key=repr) == sorted(expected, key=repr)
 
 
 def test_an_empty_corpus(spark):

@@ -84,7 +84,8 @@ def test_counts_are_exact_and_the_model_learns_word_order(spark):
         own = [counts[token] for token in [*lower_words(row.text), ""]]
         assert (row.n_tokens, row.n_known) == (len(own), sum(map(bool, own)))
         assert row.train_tokens == counts.total() and -math.inf < row.score < 0
-        assert row.base_score == approx(sum(math.log10((n + 0.1) / everything) for n in own), rel=1e-9)
+        base_score = sum(math.log10((count + 0.1) / everything) for count in own)
+        assert row.base_score == approx(base_score, rel=1e-9)
     gains = {row.doc_id: (row.score - row.base_score) / row.n_tokens for row in results}
     assert gains[1000] > 0.3 and gains[1010] < 0
 

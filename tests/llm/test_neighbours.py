@@ -25,7 +25,8 @@ def brute_force(vectors: np.ndarray, query: int, k: int = 5) -> list[tuple[int,
 
 @pytest.mark.parametrize("dimension", [4, 16, 64])
 def test_relaxing_trades_recall_for_comparisons(dimension):
-    vectors, queries = np.random.default_rng(11).normal(size=(4000, dimension)), np.arange(0, 4000, 40)
+    vectors = np.random.default_rng(11).normal(size=(4000, dimension))
+    queries = np.arange(0, 4000, 40)
     tree = VantageTree.build(np.arange(4000), vectors, leaf_size=32)
     truth = [[n for n, _ in brute_force(vectors, query)] for query in queries]
     factors = 1.0, DEFAULT_RELAXATION, 20.0
@@ -38,8 +39,9 @@ def test_relaxing_trades_recall_for_comparisons(dimension):
 def test_factor_one_is_exact_across_shards_blocks_and_ties(spark):
     vectors = np.random.default_rng(12).normal(size=(600, 7))
     vectors[::3] = vectors[0]
-    rows = frame(spark, list(enumerate(vectors.tolist()))).selectExpr("*", "1 AS shard", "2 AS score")
-    index, queries = VantageIndex.build(rows, shard_values=1000, leaf_size=8), rows.where("vec_id % 20 = 0")
+    rows = frame(spark, list(enumerate(vectors.tolist()))).selectExpr("*", "1 shard", "2 score")
+    index = VantageIndex.build(rows, shard_values=1000, leaf_size=8)
+    queries = rows.where("vec_id % 20 = 0")
     assert index.rows.count() == 600 and index.n_shards == 5
     assert max(row["count"] for row in index.rows.groupBy("shard").count().collect()) < 160
     found = sorted(index.search(queries, relaxation=1, block_values=80).collect())
@@ -52,7 +54,7 @@ def test_factor_one_is_exact_across_shards_blocks_and_ties(spark):
 
 
 def test_unusable_vectors_take_no_part(spark):
-    unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 0.0, 0.0]]
+    unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0] * 3]
     rows = [(1, [1.0, 0.0]), (2, [-3.0, 0.0]), (2, [-3.0, 0.0]), (None, [1.0, 1.0])]
     vectors = frame(spark, rows + list(enumerate(unusable, start=3)))
     found = VantageIndex.build(vectors).search(vectors)

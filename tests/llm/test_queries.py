@@ -45,7 +45,7 @@ def test_personal_data_is_listed_by_kind_then_start(spark, tiny_dir, texts):
     assert len(results) == len(texts) and any(row.spans for row in results)
     for row in results:
         spans = base_spans(texts[row.doc_id])
-        listed = [f"{kind}:{a}:{b}" for kind in PLAIN_PATTERNS for a, b, own in spans if own == kind]
+        listed = [f"{kind}:{a}:{b}" for kind in PLAIN_PATTERNS for a, b, of in spans if of == kind]
         assert row.base_sha256 == sha256(",".join(listed).encode())
         assert row.n_email + row.n_ip + row.n_card + row.n_phone == len(listed)
         assert set(listed) <= set(row.spans.split(","))
@@ -84,15 +84,17 @@ def test_the_language_model_beats_counts_on_held_out_documents(spark, sample_dir
 def test_neighbours_have_high_recall(spark, sample_dir):
     table = pd.read_parquet(f"{sample_dir}/embeddings.parquet").sort_values("vec_id")
     vectors = np.array(table.embedding.tolist(), float)
-    truth = {(query, n) for query in range(0, len(table), 50) for n, _ in brute_force(vectors, query)}
-    found = {(at.query_id, at.vec_id) for at in queries.nearest_neighbours(spark, sample_dir).collect()}
+    truth = {(at, n) for at in range(0, len(table), 50) for n, _ in brute_force(vectors, at)}
+    neighbours = queries.nearest_neighbours(spark, sample_dir).collect()
+    found = {(row.query_id, row.vec_id) for row in neighbours}
     assert len(found) == len(truth) and len(found & truth) >= 0.9 * len(truth)
 
 
 def write_tables(spark, folder: str, rows) -> None:
     docs = corpus(spark, rows).selectExpr("*", "bigint(length(text)) AS n_chars")
     docs.write.parquet(f"{folder}/documents.parquet")
-    docs.where("doc_id < 200").selectExpr("doc_id", "1 AS quality").write.parquet(f"{folder}/labels.parquet")
+    trusted = docs.where("doc_id < 200").selectExpr("doc_id", "1 AS quality")
+    trusted.write.parquet(f"{folder}/labels.parquet")
     items = spark.createDataFrame([(1, prose(777, 30))], "item_id long, text string")
     items.limit(len(rows)).write.parquet(f"{folder}/benchmark.parquet")
 
@@ -108,7 +110,8 @@ def test_each_stage_of_the_pipeline_removes_what_it_is_for(spark, tmp_path):
         306: f"{prose(306)} {changed(prose(777, 30), [9, 20])}",
     }
     folder = str(tmp_path)
-    write_tables(spark, folder, [*[(n, prose(n)) for n in range(300)], *planted.items(), *odd_rows()])
+    clean = [(n, prose(n)) for n in range(300)]
+    write_tables(spark, folder, [*clean, *planted.items(), *odd_rows()])
     docs = source = queries.read_table(spark, folder, "documents")
     left, lost = {*range(300), *planted}, []
     for name, stage in corpus_pipeline.STAGES[:-1]:
@@ -127,4 +130,5 @@ def test_each_stage_of_the_pipeline_removes_what_it_is_for(spark, tmp_path):
 def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):
     write_tables(spark, str(tmp_path), [])
     encoded = corpus_pipeline.run(spark, str(tmp_path))
-    assert encoded.columns == ["doc_id", "n_tokens", "token_bytes", "is_lossless"] and encoded.isEmpty()
+    assert encoded.columns == ["doc_id", "n_tokens", "token_bytes", "is_lossless"]
+    assert encoded.isEmpty()

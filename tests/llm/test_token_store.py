@@ -43,9 +43,12 @@ def test_a_store_holds_every_row_in_order(spark, many_partitions, tmp_path):
     for row in stored:
         assert row.start == len(stream) and 4 * row.n_tokens == len(row.token_bytes)
         stream += np.frombuffer(row.token_bytes, "<u4").tolist()
-    assert [row.doc_id for row in stored] == [*sorted(n for n, _ in rows if n is not None), None, None]
+    known_ids = sorted(n for n, _ in rows if n is not None)
+    assert [row.doc_id for row in stored] == [*known_ids, None, None]
     actual = [(row.doc_id, stream[row.start :][: row.n_tokens]) for row in stored]
-    expected = [(n, [*library.encode(text or "", add_special_tokens=False).ids, 0]) for n, text in rows]
+    expected = [
+        (n, [*library.encode(text or "", add_special_tokens=False).ids, 0]) for n, text in rows
+    ]
     assert sorted(actual, key=repr) == sorted(expected, key=repr)
 
     parts = read_range(spark, path, 1234, 4321).orderBy("start").collect()

@@ -137,7 +137,8 @@ def _matched_words(left: Column, right: Column, window: int, needed: Column) ->
         return reduce(lambda some, more: some.bitwiseOR(more), passing)
 
     same = F.zip_with(left, right, lambda ours, theirs: F.when(ours == theirs, 1).otherwise(0))
-    agreement = F.aggregate(F.reverse(same), F.lit(0).cast("long"), lambda bits, bit: 2 * bits + bit)
+    no_bits = F.lit(0).cast("long")
+    agreement = F.aggregate(F.reverse(same), no_bits, lambda bits, bit: 2 * bits + bit)
     return let(agreement, in_passing_windows)
 
 

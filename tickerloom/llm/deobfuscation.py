@@ -217,7 +217,8 @@ def lattice(codes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
         [KEEP_IMITATION_INSIDE_WORD, KEEP_IMITATION_AFTER_WORD, KEEP_SEPARATOR_OF_SINGLE_LETTERS],
     )
     costs[separates, 1] = np.where(spaces_out[separates], 0, DROP_SEPARATOR)
-    costs[repeats, 1] = np.where(run_lengths[repeats] > 2, DROP_FROM_LONGER_RUN, DROP_SECOND_OF_PAIR)
+    is_pair = run_lengths[repeats] == 2
+    costs[repeats, 1] = np.where(is_pair, DROP_SECOND_OF_PAIR, DROP_FROM_LONGER_RUN)
     as_letter = np.where(exclaims, READ_EXCLAMATION_AS_LETTER, READ_AS_LETTER)
     letters = _IMITATED[small]
     costs[:, 2:] = np.where(imitates[:, None] & (letters > 0), as_letter[:, None], np.inf)
@@ -238,7 +239,8 @@ def _suspicious_spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
     def stands_alone(place: np.ndarray, direction: int) -> np.ndarray:
         beside = place + direction * (1 + (data[place] >= 0x80))
-        return (kinds[place] & (_LETTER | _IMITATION) > 0) & (kinds[beside] & (_LETTER | _DIGIT) == 0)
+        spells = kinds[place] & (_LETTER | _IMITATION) > 0
+        return spells & (kinds[beside] & (_LETTER | _DIGIT) == 0)
 
     # Whether each word is tied to the one before; the entry after the last word is False.
     tied = np.zeros(len(starts) + 1, bool)

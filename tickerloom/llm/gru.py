@@ -96,7 +96,7 @@ class Network:
         n_lanes = -(-len(units) // (window * steps))
         targets = np.resize(units, n_lanes * -(-len(units) // n_lanes))
         inputs = np.insert(targets[:-1], 0, self.end)
-        inputs, targets = (np.ascontiguousarray(x.reshape(n_lanes, -1).T) for x in (inputs, targets))
+        inputs, targets = (stream.reshape(n_lanes, -1).T.copy() for stream in (inputs, targets))
         state = self.empty_state(n_lanes)
         mean, square = np.zeros_like(self.flat), np.zeros_like(self.flat)
         for step, start in enumerate(range(0, len(inputs), window), start=1):

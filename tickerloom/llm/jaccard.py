@@ -1,7 +1,7 @@
 """An exact Jaccard self-join on word shingles, by count-vector R-trees.
 
 1. Documents with equal sets become one node.
-2. Prefixes decide which nodes must meet. Each shingle that two prefixes hold names a cell, after the
+2. Prefixes decide which nodes must meet. A shingle that two prefixes hold names a cell, after the
    first node that has it, so the many shingles of a family of near copies lead to a few cells. Most
    documents share too little to go to any.
 3. A large cell is cut into tiles of bounded size, and every two of its tiles meet in one task.
@@ -205,8 +205,10 @@ def _seats(sets: DataFrame, shared: DataFrame) -> DataFrame:
     return kept.select("digest", "cell", F.collect_list("cell").over(before).alias("earlier"))
 
 
-def _link(sets: DataFrame, nodes: DataFrame, shared: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per pair of tiles and linked `node`: an `other` in its tree, and its `n_links` found there."""
+def _link(
+    sets: DataFrame, nodes: DataFrame, shared: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Per pair of tiles and linked `node`: an `other` that it reaches, and its `n_links` there."""
     seats = stored(_seats(sets, shared).join(nodes.drop("first"), "digest"), "cells")
     load = F.greatest(
         F.count("*") / similarity.tile_sets, F.sum("n_shingles") / similarity.tile_shingles
@@ -252,7 +254,7 @@ def _link_tiles(rows: pa.Table, percent: int) -> pa.Table:
             n_links[others] += copies[one]
             roots[np.isin(roots, roots[others], kind="table")] = roots[one]
     linked = n_links > 0
-    return pa.table({"node": nodes[linked], "other": nodes[roots[linked]], "n_links": n_links[linked]})
+    return pa.table({"node": nodes, "other": nodes[roots], "n_links": n_links}).filter(linked)
 
 
 class _Sets:

@@ -73,7 +73,8 @@ class Vocabulary:
         words = Words.split(texts)
         hashes = words.hashes()
         flags = np.frombuffer(words.data.tobytes().translate(_SHAPE_FLAGS), np.uint8)
-        shapes = np.bitwise_or.reduceat(flags, words.starts) + 128 * (words.lengths > _LONG_WORD_BYTES)
+        is_long = words.lengths > _LONG_WORD_BYTES
+        shapes = np.bitwise_or.reduceat(flags, words.starts) + 128 * is_long
         known = self.words.get_indexer(hashes)
         tokens = np.where(known >= 0, FIRST_WORD + known, FIRST_SHAPE + shapes)
         repeats = np.zeros(len(tokens) + 1, bool)
@@ -179,7 +180,9 @@ def _discounted(level: DataFrame) -> DataFrame:
     amounts = discounts(dict(level.where(count <= 4).groupBy(count).agg(F.count("*")).collect()))
     context = Window.partitionBy("context")
     classes = count == 1, count == 2, count >= 3
-    given_up = sum(amount * F.count_if(is_in).over(context) for amount, is_in in zip(amounts, classes))
+    given_up = sum(
+        amount * F.count_if(is_in).over(context) for amount, is_in in zip(amounts, classes)
+    )
     discount = F.element_at(F.lit(list(amounts)), F.least(count, F.lit(3)).cast("int"))
     total = F.sum(count).over(context)
     return level.withColumn("context", F.shiftright("key", TOKEN_BITS)).withColumns(

@@ -128,7 +128,8 @@ def score_documents(
     marked = docs.select(
         document_key().alias(KEY), learn_from.alias("learn"), whole_text().alias("text")
     )
-    encoded = stored(map_blocks(marked, encode, f"{KEY_FIELD}, learn boolean, units binary"), "units")
+    fields = f"{KEY_FIELD}, learn boolean, units binary"
+    encoded = stored(map_blocks(marked, encode, fields), "units")
     [end] = units.of(np.array([END_KEY]))
     network = Network.initial(training.shape, int(end), units.masses)
     network = train(network, encoded.where("learn"), n_train, training)
@@ -151,7 +152,7 @@ def score_documents(
 
 
 def token_keys(texts: pa.Array, n_endings: int) -> tuple[np.ndarray, np.ndarray]:
-    """A key for each token, and the texts' offsets. A word's key modulo `n_endings` is its ending."""
+    """A key for each token, and the texts' offsets. A key modulo `n_endings` tells its ending."""
     words = Words.split(pc.ascii_lower(texts))
     endings = words.endings(_ENDING_BYTES).hashes() % n_endings
     keys = words.hashes() // n_endings * n_endings + endings
@@ -165,11 +166,13 @@ def train(network: Network, encoded: DataFrame, n_tokens: int, training: Trainin
     first, size, steps, rate = 0, 1, training.first_steps, training.first_rate
     while first < n_shards:
         size = min(size, n_shards - first)
-        texts = encoded.select(shard, "units").where(F.col("shard").between(first, first + size - 1))
+        is_due = F.col("shard").between(first, first + size - 1)
+        texts = encoded.select(shard, "units").where(is_due)
         shards = texts.distinct().repartitionById(size, "shard")
         shuffled = shards.sortWithinPartitions(F.xxhash64("units")).select("units")
         network = _averaged(network, shuffled, training.window, steps, rate)
-        first, size, steps, rate = first + size, size * training.growth, training.steps, training.rate
+        first, size = first + size, size * training.growth
+        steps, rate = training.steps, training.rate
     return network
 
 

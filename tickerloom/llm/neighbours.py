@@ -1,6 +1,6 @@
 """Nearest neighbours by cosine, from a vantage-point tree per shard.
 
-Vectors are dealt to shards by their id, so equal vectors do not pile up. Queries are dealt to blocks
+Vectors are dealt to shards by id, so equal vectors do not pile up. Queries are dealt to blocks
 in the same way, every block searches every shard, and the shards' answers are merged. No task holds
 more than one shard and one block, and nothing is broadcast.
 
@@ -78,7 +78,7 @@ class VantageIndex:
 
         A query never finds its own id, and ties go to the smaller id. With `relaxation` 1 the
         search is exact. A greater one prunes more, and a neighbour is then at most that many times
-        as distant as the true one of its rank. Different query vectors under one id share a ranking.
+        as distant as the true one of its rank. Query vectors with one id share a ranking.
         """
         if k < 1 or relaxation < 1:
             raise ValueError("k and the relaxation are at least 1")
@@ -89,8 +89,8 @@ class VantageIndex:
             if not len(shard) or not len(block):
                 return layout.empty_table()
             shard, query_ids = shard.sort_by("slot"), block["vec_id"].to_numpy()
-            ids, vantages, radii = (shard[name].to_numpy() for name in ("vec_id", "vantage", "radius"))
-            tree = VantageTree(ids, _matrix(shard), vantages, radii, leaf_size)
+            nodes = shard["vantage"].to_numpy(), shard["radius"].to_numpy()
+            tree = VantageTree(shard["vec_id"].to_numpy(), _matrix(shard), *nodes, leaf_size)
             found, scores, _ = tree.search(query_ids, _matrix(block), k, relaxation)
             filled = np.nonzero(np.isfinite(scores))
             return pa.table([query_ids[filled[0]], found[filled], scores[filled]], schema=layout)
@@ -102,10 +102,13 @@ class VantageIndex:
         blocks = blocks.withColumn("shard", _each_of(self.n_shards)).repartition(n_tasks, *cell)
         cells = shards.groupBy(*cell).cogroup(blocks.groupBy(*cell))
         found = cells.applyInArrow(search_tree, "query_id long, vec_id long, score double")
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.row_number().over(nearest_first)
         return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {k}")
 
-    def recall(self, queries: DataFrame, k: int = 5, relaxation: float = DEFAULT_RELAXATION) -> float:
+    def recall(
+        self, queries: DataFrame, k: int = 5, relaxation: float = DEFAULT_RELAXATION
+    ) -> float:
         """The share of the exact neighbours that a relaxed search finds; 1 if there are none."""
         pair = ["query_id", "vec_id"]
         found = self.search(queries, k, relaxation).select(*pair, F.lit(1).alias("hit")).distinct()
@@ -114,7 +117,7 @@ class VantageIndex:
 
 
 def _dealt(vectors: DataFrame, name: str, values_per_group: int) -> tuple[DataFrame, int]:
-    """The distinct usable vectors, their `dimension` and their group `name`, and how many groups."""
+    """The distinct usable vectors with `dimension` and group `name`, and the number of groups."""
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     squares = F.aggregate("embedding", F.lit(0.0), lambda total, value: total + value * value)
     n_values = rows.agg(F.sum(F.array_size("embedding"))).first()[0]

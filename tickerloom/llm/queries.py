@@ -54,7 +54,10 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     base = F.filter("pii", lambda span: span["is_base"])
     return pii.find_personal_data(read_table(spark, data_dir, "documents")).select(
         "doc_id",
-        *[F.size(of_kind(base, kind)).cast("long").alias(f"n_{kind}") for kind in pii.BASE_PATTERNS],
+        *[
+            F.size(of_kind(base, kind)).cast("long").alias(f"n_{kind}")
+            for kind in pii.BASE_PATTERNS
+        ],
         F.sha2(listed(base), 256).alias("base_sha256"),
         listed(F.col("pii")).alias("spans"),
         (F.size("pii") - F.size(base)).cast("long").alias("n_discovered"),

@@ -7,7 +7,8 @@ WITH lines AS (
 windows AS (
     SELECT doc_id, number AS first_line, max(number) OVER w AS last_line,
            list(content) OVER w AS contents
-    FROM (SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS content FROM lines)
+    FROM (SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS content
+          FROM lines)
     WHERE content <> ''
     WINDOW w AS (PARTITION BY doc_id ORDER BY number ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
     QUALIFY len(contents) = 3),

@@ -80,7 +80,8 @@ class ToxicityModel:
 
         def cue_lists(texts: pa.Array) -> Iterator[pa.Array]:
             owners, found = _find_cues(texts, cues)
-            yield to_lists(found.astype(np.int32), np.searchsorted(owners, np.arange(len(texts) + 1)))
+            offsets = np.searchsorted(owners, np.arange(len(texts) + 1))
+            yield to_lists(found.astype(np.int32), offsets)
 
         sightings = restored.select("toxic", text_column(cue_lists, "array<int>").alias("cues"))
         sightings = sightings.toArrow()
@@ -150,7 +151,7 @@ def _select_cues(restored: DataFrame, settings: ToxicitySettings) -> pd.Index:
 
 
 def _cues(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each word its text and its row in the third result, the cue keys of the distinct words."""
+    """Each word's text, each word's row in the third result, and the distinct words' cue keys."""
     words = Words.split(texts, LETTERS_AND_DIGITS)
     codes, hashes = pd.factorize(words.hashes())
     examples = np.empty(len(hashes), np.intp)

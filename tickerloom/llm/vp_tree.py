@@ -68,7 +68,8 @@ class VantageTree:
                 yield slice(first, end), active
                 return
             middle = (first + end) // 2
-            beyond = _chords(query_units[active] @ units[self.vantages[middle]]) - self.radii[middle]
+            vantage = units[self.vantages[middle]]
+            beyond = _chords(query_units[active] @ vantage) - self.radii[middle]
             halves = (first, middle, beyond <= 0), (middle, end, beyond > 0)
             for start, stop, visits in halves:
                 if widen:

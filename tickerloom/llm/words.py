@@ -58,7 +58,8 @@ class Words:
     def positions(self, chosen: np.ndarray) -> np.ndarray:
         """Where the words with the given numbers start in the bytes of the texts themselves."""
         texts_before = np.searchsorted(self.offsets, chosen, "right") - 1
-        return self.starts[chosen] - _BLANKS_BEFORE - texts_before * (_BLANKS_BEFORE + _BLANKS_AFTER)
+        blanks_before = _BLANKS_BEFORE + texts_before * (_BLANKS_BEFORE + _BLANKS_AFTER)
+        return self.starts[chosen] - blanks_before
 
     def strings(self) -> pa.StringArray:
         """The words as text."""
