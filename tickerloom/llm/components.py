@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.operators.joins import look_up
 from tickerloom.sources.workspace import stored
 
 
@@ -37,7 +38,7 @@ def _are_stars(edges: DataFrame) -> bool:
 def _join_larger_neighbours(edges: DataFrame) -> DataFrame:
     """Tie each node's larger neighbours to the smallest of itself and its neighbours."""
     smallest = edges.groupBy("node").agg(F.min("other")).toDF("other", "smallest")
-    rewired = edges.join(smallest, "other", "left")
+    rewired = look_up(edges, smallest, "other", "left")
     return rewired.select("node", F.coalesce("smallest", "other").alias("other"))
 
 
@@ -45,4 +46,5 @@ def _join_smaller_neighbours(edges: DataFrame) -> DataFrame:
     """Tie each node and its smaller neighbours to the smallest of them."""
     smallest = edges.groupBy("node").agg(F.min("other").alias("smallest"))
     moved = F.when(F.col("other") == F.col("smallest"), F.col("node")).otherwise(F.col("other"))
-    return edges.join(smallest, "node").select(moved, "smallest").toDF("node", "other").distinct()
+    rewired = look_up(edges, smallest, "node").select(moved, "smallest")
+    return rewired.toDF("node", "other").distinct()

@@ -38,6 +38,7 @@ from tickerloom.llm.documents import (
 )
 from tickerloom.llm.key_filter import KeyFilter
 from tickerloom.llm.shingles import PrefixOrder, shared_in_prefixes, shingle_sets
+from tickerloom.operators.joins import look_up
 from tickerloom.session import shuffle_partitions
 from tickerloom.sources.workspace import stored
 
@@ -100,7 +101,7 @@ def _verdicts(texts: DataFrame, similarity: Similarity) -> DataFrame:
     leaders = linked.groupBy("root").agg(F.min("first").alias("leader"))
     outcomes = (
         nodes.drop("n_shingles")
-        .join(linked.join(leaders, "root").select("node", "leader"), "node", "left")
+        .join(look_up(linked, leaders, "root").select("node", "leader"), "node", "left")
         .join(forests.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
     )
     leader = F.coalesce(f"leader.{KEY}", f"first.{KEY}", KEY)
@@ -215,7 +216,7 @@ def _link(
     )
     sizes = seats.groupBy("cell").agg(F.count("*").alias("n_sets"), F.ceil(load).alias("n_tiles"))
     meetings = (
-        seats.join(sizes.where("n_sets > 1"), "cell")
+        look_up(seats, sizes.where("n_sets > 1"), "cell")
         .withColumn("tile", F.pmod(F.xxhash64("digest"), "n_tiles"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
         .withColumns({"left": F.least("tile", "partner"), "right": F.greatest("tile", "partner")})

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.llm.documents import KEY, attach, keyed_texts, let
+from tickerloom.operators.joins import look_up
 from tickerloom.sources.workspace import stored
 
 _BLANKS = " \t\r\x0b\x0c"
@@ -36,7 +37,7 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     )
     covered = F.flatten(F.collect_set(F.sequence("first_line", "last_line")))
     removals = (
-        windows.join(repeated, "fingerprint")
+        look_up(windows, repeated, "fingerprint")
         .where(place != F.col("original"))
         .groupBy(KEY)
         .agg(F.sort_array(F.array_distinct(covered)).alias("removed_lines"))

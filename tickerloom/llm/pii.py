@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.llm.documents import KEY, attach, keyed_texts, let
+from tickerloom.operators.joins import look_up
 from tickerloom.sources.workspace import stored
 
 # The seed kinds in reporting order. Lookbehinds and possessive repeats change no match; they keep
@@ -94,8 +95,9 @@ def bootstrap(edges: DataFrame, seeds: DataFrame, settings: Bootstrap = Bootstra
     n_found = 0
     for _ in range(settings.iterations):
         patterns = score_patterns(edges, known, settings)
+        confident = patterns.where(F.col("confidence") >= settings.min_confidence)
         found = (
-            edges.join(patterns.where(F.col("confidence") >= settings.min_confidence), "pattern")
+            look_up(edges, confident, "pattern")
             .groupBy("value")
             .agg(F.max(F.struct("confidence", "kind")).alias("best"))
             .join(seeds, "value", "left_anti")
