@@ -5,12 +5,10 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions.calendar import month_start
-from tickerloom.functions.numbers import or_zero
 from tickerloom.operators.blocks import with_running_totals
 
 
@@ -32,43 +30,37 @@ def monthly_drift(
 ) -> DataFrame:
     """Per feature and month of `later`, the Kolmogorov-Smirnov `distance` from `baseline`.
 
-    Both hold the features without gaps, and `baseline` is read twice. The distributions are
-    compared at and just below quantiles of the baseline that lie less than `tolerance` apart, so
-    the distance falls short of the true one by less than that. It is NULL without a baseline.
+    Both hold the features without gaps. One pass sums each distribution up in a mergeable sketch,
+    whose evenly spaced quantiles then stand in for its values, so the distance is right within
+    `tolerance`. It is NULL without a baseline.
     """
+    # On either side, the spacing and the sketch each add a quarter of the tolerance.
     steps = math.ceil(2 / tolerance)
-    shares = [step / steps for step in range(steps + 1)]
-    quantiles = baseline.approxQuantile(list(features), shares, tolerance / 4)
-    # A bucket starts at its bound, so a value and the next double enclose that value alone.
-    bounds = [
-        sorted({-math.inf, 0.0, math.inf, *own, *(math.nextafter(at, math.inf) for at in own)})
-        for own in quantiles
-    ]
-    buckets = [f"_bucket_{place}" for place in range(len(features))]
+    shares = F.expr("array(" + ", ".join(f"{(step + 0.5) / steps}D" for step in range(steps)) + ")")
     both = baseline.select(F.lit(None).cast("date").alias("month_start"), *features).unionByName(
         later.select(month_start().alias("month_start"), *features)
     )
-    # Adding zero turns -0.0, which would fall below 0.0, into 0.0.
-    both = both.withColumns({name: F.col(name) + 0.0 for name in features})
-    bucketizer = Bucketizer(splitsArray=bounds, inputCols=list(features), outputCols=buckets)
-    values = bucketizer.transform(both).select("month_start", F.posexplode(F.array(*buckets)))
-    counts = values.groupBy("pos", "month_start", F.col("col").alias("bucket")).count()
+    values = both.select("month_start", F.posexplode(F.array(*features)))
+    sketches = values.groupBy("pos", "month_start").agg(
+        F.count("*").alias("n_rows"), F.percentile_approx("col", shares, 2 * steps).alias("points")
+    )
 
     # The tolerance and the calendar bound a feature's rows from here on.
+    points = sketches.repartition("pos").withColumn("point", F.explode("points")).drop("points")
     feature, month = Window.partitionBy("pos"), Window.partitionBy("pos", "month_start")
-    in_baseline = F.sum(F.when(F.col("month_start").isNull(), F.col("count")).otherwise(0))
-    sizes = {"train_rows": in_baseline.over(feature), "n_rows": F.sum("count").over(month)}
+    is_baseline = F.col("month_start").isNull()
 
-    def gap(last_bucket: int) -> Column:
-        frame = Window.unboundedPreceding, last_bucket
-        expected = or_zero(in_baseline.over(feature.orderBy("bucket").rangeBetween(*frame)))
-        seen = or_zero(F.sum("count").over(month.orderBy("bucket").rangeBetween(*frame)))
-        return F.abs(F.try_divide(expected, "train_rows") - seen / F.col("n_rows"))
+    def gap(order: Column) -> Column:
+        expected = F.count_if(is_baseline).over(feature.orderBy(order))
+        return F.abs(expected - F.count("*").over(month.orderBy(order))) / steps
 
-    gaps = counts.withColumns(sizes).withColumn("gap", F.greatest(gap(-1), gap(0)))
+    # Counting from above compares the shares just below a point.
+    widest = F.when(F.col("train_rows") > 0, F.greatest(gap(F.asc("point")), gap(F.desc("point"))))
+    train_rows = F.max(F.when(is_baseline, F.col("n_rows")).otherwise(0)).over(feature)
+    gaps = points.withColumn("train_rows", train_rows).withColumn("gap", widest)
     name = F.lit(list(features))[F.col("pos")].alias("feature")
     return (
-        gaps.where(F.col("month_start").isNotNull())
-        .groupBy(name, "month_start", *sizes)
+        gaps.where(~is_baseline)
+        .groupBy(name, "month_start", "train_rows", "n_rows")
         .agg(F.max("gap").alias("distance"))
     )
