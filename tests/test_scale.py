@@ -12,8 +12,8 @@ from tickerloom.operators.blocks import BLOCK, cut_into_blocks, with_running_tot
 from tickerloom.operators.joins import look_up_few, rows_per_list
 from tickerloom.operators.universe import only_few_members
 from tickerloom.plans import all_queries
+from tickerloom.sources import schemas, tables
 from tickerloom.sources.catalog import DAILY_BARS
-from tickerloom.sources.tables import spread_if_small
 
 
 @pytest.fixture
@@ -70,10 +70,24 @@ def test_all_joins_have_equal_keys_and_no_python_runs(plan_of, name):
 def test_a_small_table_of_large_rows_is_shared_out(spark, tmp_path):
     path = str(tmp_path / "packed")
     spark.range(60_000, numPartitions=1).selectExpr("sha2(string(id), 256)").write.parquet(path)
-    rows = spread_if_small(spark.read.parquet(path), path)
+    rows = tables.spread_if_small(spark.read.parquet(path), path)
     assert rows.groupBy(F.spark_partition_id()).count().count() == 3
 
 
+@pytest.mark.parametrize(("ticker", "is_split"), [('say "A"', True), ("two\nlines", False)])
+def test_a_large_list_file_is_split_unless_a_cell_spans_lines(
+    spark, tmp_path, monkeypatch, ticker, is_split
+):
+    lines = spark.range(2000, numPartitions=1).selectExpr("id AS list_id", "id AS line_no")
+    lines = lines.withColumn("ticker", F.lit(ticker))
+    path = tables.write_csv(lines, str(tmp_path))
+    monkeypatch.setattr(tables, "ROW_GROUP_BYTES", 10_000)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        read = tables.read_csv(spark, path, schemas.WATCHLISTS)
+        assert_same_rows(read, lines)
+        assert (read.groupBy(F.spark_partition_id()).count().count() > 1) == is_split
+
+
 def test_one_instant_of_one_ticker_is_cut_into_even_blocks(spark, many_partitions):
     trades = spark.range(23_000).selectExpr("'HOT' AS ticker", "0 AS traded_at", "id AS trade_id")
     sizes = cut_into_blocks(trades, trades.columns).groupBy(BLOCK).count()

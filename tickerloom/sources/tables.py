@@ -96,17 +96,27 @@ def read_csv(
     require_columns(header, _required(schema, optional), path)
     declared = {field.name: field.dataType for field in schema}
     layout = StructType([StructField(name, declared.get(name, StringType())) for name in header])
+    has_text = any(field.dataType == StringType() for field in layout)
     reader = spark.read.schema(layout).options(
         **CSV_DIALECT,
         enforceSchema=False,
         mode="FAILFAST",
         nullValue=UNUSED_NULL_TOKEN,
-        # Only text can hold a line break, and files without one can be split among tasks.
-        multiLine=any(field.dataType == StringType() for field in layout),
+        multiLine=has_text and _may_span_lines(spark, path),
     )
     return reader.csv(path).select(*[name for name in schema.names if name in header])
 
 
+def _may_span_lines(spark: SparkSession, path: str) -> bool:
+    """Whether a cell may hold a line break, in which case each file must go to a single task.
+
+    That costs nothing for small files. Large ones are searched for a line with an unclosed quote.
+    """
+    if files.size_in_bytes(spark, path) <= ROW_GROUP_BYTES:
+        return True
+    return not spark.read.text(path).where("regexp_count(value, '\"') % 2 = 1").isEmpty()
+
+
 def write_csv(rows: DataFrame, path: str) -> str:
     """Replace the CSV at `path` by a new version, whose path is returned. Files have headers."""
     version = next_version(rows.sparkSession, path)
