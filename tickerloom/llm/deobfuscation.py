@@ -174,10 +174,13 @@ class CharacterModel:
 
 
 def ngram_keys(texts: pa.Array) -> np.ndarray:
-    """The longest n-gram up to each letter and end of a block's distinct words without digits."""
-    words = pc.unique(Words.split(pc.utf8_lower(texts), LETTERS_AND_DIGITS).strings())
-    plain = words.filter(pc.invert(pc.match_substring_regex(words, "[0-9]")))
-    return _longest_ngrams(_symbols(_codes("".join(f"{word} " for word in plain.to_pylist()))))
+    """The longest n-gram up to each letter and end of each text's distinct words without digits."""
+    words = Words.split(pc.utf8_lower(texts), LETTERS_AND_DIGITS)
+    is_repeat = pd.Index(words.hashes() + owners_of(words.offsets)).duplicated()
+    distinct = words.take(np.flatnonzero(~is_repeat)).strings()
+    plain = distinct.filter(pc.invert(pc.match_substring_regex(distinct, "[0-9]")))
+    spelled, _ = from_binaries(pc.binary_join_element_wise(plain, "", " "))
+    return _longest_ngrams(_symbols(_codes(spelled.tobytes().decode())))
 
 
 def _longest_ngrams(symbols: np.ndarray) -> np.ndarray:
