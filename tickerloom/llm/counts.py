@@ -21,19 +21,20 @@ from tickerloom.functions.hashing import mix
 from tickerloom.llm.arrays import from_lists, run_offsets, run_sums, to_lists
 from tickerloom.llm.documents import KEY, KEY_FIELD, map_batches, text_blocks
 from tickerloom.llm.key_filter import KeyFilter
-from tickerloom.session import shuffle_partitions
 
 # Weights are integers in this unit, so that sums do not depend on the order of addition.
 WEIGHT_UNIT = 2.0**-32
 # The keys that every task holds, and about the most that one shard holds.
 HEAD_KEYS = 2**18
 SHARD_KEYS = 2**21
+# A corpus gets a task of the join for so many documents, by replicas if the shards are too few.
+TASK_DOCUMENTS = 50_000
 
 # A block's keys, text by text, and the offsets that part the texts.
 KeysOf = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 _MERGED_KEYS = 2**22
-_MESSAGE_FIELDS = f"shard int, {KEY_FIELD}, keys array<long>, weights array<long>"
+_MESSAGE_FIELDS = f"task int, {KEY_FIELD}, keys array<long>, weights array<long>"
 
 
 def as_weight(value: Column) -> Column:
@@ -88,9 +89,8 @@ def sum_weights(
     """
     frequent = _Weights.of(most_frequent(table.select("key", "frequency", *names), head), names)
     members = KeyFilter.of(table, "key")
-    # Arrays of rare keys are a fraction of the text, so they need fewer partitions than it does.
-    by_text = shuffle_partitions(texts.sparkSession) / 4
-    n_shards = math.ceil(max(table.count() / SHARD_KEYS, by_text))
+    n_shards = math.ceil(table.count() / SHARD_KEYS) or 1
+    n_replicas = math.ceil(texts.count() / TASK_DOCUMENTS / n_shards) or 1
     totals = ["copies", "n_keys", *names]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -99,20 +99,23 @@ def sum_weights(
             keys = part.keys.to_numpy()
             order, shards = _by_shard(keys, n_shards)
             cuts = run_offsets(shards)
-            yield {
-                "shard": shards[cuts[:-1]],
-                KEY: [None] * (len(cuts) - 1),
-                "keys": to_lists(keys[order], cuts),
-                "weights": to_lists(part.weights[order].ravel(), cuts * len(names)),
-            }
+            for replica in range(n_replicas):
+                yield {
+                    "task": replica * n_shards + shards[cuts[:-1]],
+                    KEY: [None] * (len(cuts) - 1),
+                    "keys": to_lists(keys[order], cuts),
+                    "weights": to_lists(part.weights[order].ravel(), cuts * len(names)),
+                }
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for block in text_blocks(batches):
             keys, offsets = keys_of(block["text"])
             sums, unanswered = frequent.sums(keys, offsets)
             own = np.column_stack([np.ones(len(block), np.int64), np.diff(offsets), sums])
+            # Any replica gives the same answer, so documents are simply dealt out in turn.
+            homes = (len(keys) + np.arange(len(block))) % (n_replicas * n_shards)
             yield {
-                "shard": (np.arange(len(block)) + len(keys)) % n_shards,
+                "task": homes,
                 KEY: block[KEY],
                 "keys": [None] * len(block),
                 "weights": to_lists(own.ravel(), np.arange(len(block) + 1) * len(totals)),
@@ -122,7 +125,7 @@ def sum_weights(
             owners = (np.searchsorted(offsets, rare, "right") - 1)[order]
             cuts = run_offsets(shards * len(block) + owners)
             yield {
-                "shard": shards[cuts[:-1]],
+                "task": (homes - homes % n_shards)[owners[cuts[:-1]]] + shards[cuts[:-1]],
                 KEY: block[KEY].take(owners[cuts[:-1]]),
                 "keys": to_lists(keys[rare[order]], cuts),
                 "weights": [None] * (len(cuts) - 1),
@@ -147,7 +150,8 @@ def sum_weights(
     messages = map_batches(table.select("key", *names), deal, _MESSAGE_FIELDS).unionByName(
         map_batches(texts, ask, _MESSAGE_FIELDS)
     )
-    table_first = messages.repartitionById(n_shards, "shard").sortWithinPartitions(F.isnotnull(KEY))
+    dealt = messages.repartitionById(n_replicas * n_shards, "task")
+    table_first = dealt.sortWithinPartitions(F.isnotnull(KEY))
     fields = ", ".join([KEY_FIELD, *[f"{name} long" for name in totals]])
     # Repeated rows have each added their share.
     per_copy = [f"sum(cast({name} AS decimal(20))) DIV sum(copies) AS {name}" for name in totals[1:]]
