@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from tests.llm.corpora import assert_adds_columns, by_id, corpus, odd_rows
 from tickerloom.llm import bpe
 from tickerloom.llm.bpe_transducer import Decoder, Encoder, MergeList, sufficient_lookahead
-from tickerloom.llm.fragments import encode_by_fragments
+from tickerloom.llm.fragments import encode_by_fragments, rejoined
 
 PARTS = [*"abesdt01 \n\t\r'!.<|>é😀中  \x1c\x85\x00", "  ", "'ll", "the", "<|endoftext|>"]
 TEXTS = st.lists(st.tuples(st.sampled_from(PARTS), st.sampled_from([1, 1, 1, 2, 30]))).map(
@@ -49,10 +49,14 @@ def test_the_size_of_the_parts_does_not_matter(merges, library, text, size):
 @given(st.lists(TEXTS, max_size=4))
 def test_fragments_are_cut_only_where_no_token_crosses(library, texts):
     def encode(fragments):
-        return pa.array([ids_of(library, at) for at in fragments.to_pylist()], pa.list_(pa.int32()))
+        alone = [ids_of(library, fragment) for fragment in fragments.to_pylist()]
+        together = rejoined(fragments, ["<|endoftext|>"]).to_pylist()
+        assert sum((ids_of(library, run) for run in together), []) == sum(alone, [])
+        return pa.array(alone, pa.list_(pa.int32()))
 
     parts = encode_by_fragments(pa.array(texts, pa.string()), encode, ["<|endoftext|>"])
-    assert [ids for part in parts for ids in part.to_pylist()] == [ids_of(library, at) for at in texts]
+    expected = [ids_of(library, text) for text in texts]
+    assert [ids for part in parts for ids in part.to_pylist()] == expected
 
 
 @pytest.mark.parametrize("letters", ["a", "-=", "etaoinshr", "01", " ", "ÃÂ"])
@@ -75,7 +79,8 @@ def test_the_lookahead_suffices_for_random_merge_lists():
                 spellings.append(spellings[left] + spellings[right])
         lookahead = sufficient_lookahead(rules, list(map(len, spellings)))
         ranks = {rule[:2]: rank for rank, rule in enumerate(rules)}
-        merge = MergeList(ranks, [rule[2] for rule in rules], [0, 1], spellings, {}, lookahead).merge
+        merged_ids = [rule[2] for rule in rules]
+        merge = MergeList(ranks, merged_ids, [0, 1], spellings, {}, lookahead).merge
         for _ in range(200):
             data = bytes(chance.choices([0, 1], k=40))
             early = merge(data[:30])

@@ -20,6 +20,7 @@ DICTIONARY_BYTES = 2**25
 # The text whose ids are handed on together, and the text that is cut or tokenized at once.
 _OUTPUT_BYTES = 2**21
 _STEP_BYTES = 2**18
+_JOINED_FRAGMENTS = 128
 
 _OTHER, _ALPHANUMERIC, _PUNCTUATION, _BLANK, _MAYBE_SPACE = range(5)
 
@@ -59,6 +60,16 @@ def encode_by_fragments(
         yield to_lists(ids.values, ids.offsets.to_numpy()[own - own[0]])
 
 
+def rejoined(fragments: pa.StringArray, specials: Collection[str]) -> pa.StringArray:
+    """Fewer, longer strings that give the same tokens: neighbours join where they could be cut."""
+    data, offsets = from_binaries(fragments)
+    may_join = np.isin(offsets, _cuts(data, offsets[[0, -1]], specials), kind="table")
+    # Whether a cut is safe depends on the byte after it too, which must stay with it.
+    may_join[:-1] &= np.diff(offsets) > 1
+    may_join[::_JOINED_FRAGMENTS] = False
+    return to_binaries(data, offsets[~may_join]).view(pa.string())
+
+
 def _cuts(data: np.ndarray, bounds: np.ndarray, specials: Collection[str]) -> np.ndarray:
     """Where fragments start: with a text, at the blank before a word, or after letters or digits.
 

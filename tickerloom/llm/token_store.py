@@ -9,7 +9,7 @@ store without it is unfinished.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from tickerloom.llm.arrays import from_binaries, from_lists, offsets_of, to_list
 from tickerloom.llm.bpe import packed_ids
 from tickerloom.llm.bpe_transducer import require_byte_level, token_spellings
 from tickerloom.llm.documents import KEY, keyed_texts, map_batches, text_blocks
-from tickerloom.llm.fragments import DICTIONARY_BYTES, encode_by_fragments
+from tickerloom.llm.fragments import DICTIONARY_BYTES, encode_by_fragments, rejoined
 from tickerloom.llm.repair import Grammar
 
 _SHARD_FIELDS = (
@@ -45,7 +45,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     token_sizes = np.array([len(spelling) for spelling in token_spellings(definition)])
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        encode, offset = _fragment_encoder(tokenizer, token_sizes), 0
+        encode, offset = _fragment_encoder(tokenizer, token_sizes, specials), 0
         for block in text_blocks(batches, DICTIONARY_BYTES):
             doc_ids = block["doc_id"]
             for token_ids in encode_by_fragments(block["text"], encode, specials):
@@ -129,15 +129,18 @@ def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield from batch.slice(row, 1).to_pylist()
 
 
-def _fragment_encoder(definition: str, token_sizes: np.ndarray):
-    """A function that tokenizes fragments in one call, and parts the ids by the bytes they spell."""
+def _fragment_encoder(
+    definition: str, token_sizes: np.ndarray, specials: list[str]
+) -> Callable[[pa.StringArray], pa.ListArray]:
+    """A function that tokenizes fragments in one call and parts the ids by the bytes they spell."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
     def encode(fragments: pa.StringArray) -> pa.ListArray:
+        runs = rejoined(fragments, specials).to_pylist()
         [encoding] = tokenizer.encode_batch_fast(
-            [fragments.to_pylist()], is_pretokenized=True, add_special_tokens=False
+            [runs], is_pretokenized=True, add_special_tokens=False
         )
         ids = np.array(encoding.ids, np.int32)
         spelled = offsets_of(token_sizes[ids])
