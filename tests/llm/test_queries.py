@@ -101,6 +101,7 @@ def write_tables(spark, folder: str, rows) -> None:
 
 def test_each_stage_of_the_pipeline_removes_what_it_is_for(spark, tmp_path):
     passage = "\n".join(prose(n, 20) for n in (801, 802, 803))
+    # Junk, a repeated passage, a near copy and a benchmark leak, all made up for the test.
     planted = {
         301: "$$$ ".join(prose(301).split()),
         302: f"{prose(302)}\n{passage}",

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.llm.arrays import from_lists, to_binaries
+from tickerloom.llm.batches import text_column
 from tickerloom.llm.bpe_transducer import Decoder, Encoder, MergeList
-from tickerloom.llm.documents import text_column, with_fields
+from tickerloom.llm.documents import with_fields
 from tickerloom.llm.fragments import DICTIONARY_BYTES, encode_by_fragments
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"

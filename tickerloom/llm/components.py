@@ -1,4 +1,4 @@
-"""Connected components by joins, in a number of rounds that grows only with their logarithm.
+"""Connected components by joins, in a number of steps that grows only with the log of their size.
 
 Two rewirings alternate until every component is a star around its smallest node. See Kiveris and
 others, "Connected Components in MapReduce and Beyond" (2014). A node's neighbours are only ever

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.hashing import mix
 from tickerloom.llm.arrays import from_lists, run_offsets, run_sums, to_lists
-from tickerloom.llm.documents import KEY, KEY_FIELD, map_batches, text_blocks
+from tickerloom.llm.batches import map_batches, text_blocks
+from tickerloom.llm.documents import KEY, KEY_FIELD
 from tickerloom.llm.key_filter import KeyFilter
 
 # Weights are integers in this unit, so that sums do not depend on the order of addition.
@@ -87,75 +88,104 @@ def sum_weights(
 
     `table` is stored and has one row per `key`, with a `frequency` and the long columns `names`.
     """
-    frequent = _Weights.of(most_frequent(table.select("key", "frequency", *names), head), names)
-    members = KeyFilter.of(table, "key")
     n_shards = math.ceil(table.count() / SHARD_KEYS) or 1
-    n_replicas = math.ceil(texts.count() / TASK_DOCUMENTS / n_shards) or 1
-    totals = ["copies", "n_keys", *names]
+    join = _ShardedJoin(
+        names,
+        keys_of,
+        _Weights.of(most_frequent(table.select("key", "frequency", *names), head), names),
+        KeyFilter.of(table, "key"),
+        n_shards,
+        n_replicas=math.ceil(texts.count() / TASK_DOCUMENTS / n_shards) or 1,
+    )
+    messages = map_batches(table.select("key", *names), join.deal, _MESSAGE_FIELDS).unionByName(
+        map_batches(texts, join.ask, _MESSAGE_FIELDS)
+    )
+    dealt = messages.repartitionById(join.n_replicas * n_shards, "task")
+    fields = ", ".join([KEY_FIELD, *[f"{name} long" for name in join.totals]])
+    answers = map_batches(dealt.sortWithinPartitions(F.isnotnull(KEY)), join.answer, fields)
+
+    def per_copy(name: str) -> Column:
+        """Repeated rows have each added their share."""
+        return F.expr(f"sum(cast({name} AS decimal(20))) DIV sum(copies)").alias(name)
+
+    return answers.groupBy(KEY).agg(*map(per_copy, ["n_keys", *names]))
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+
+@dataclass(frozen=True)
+class _ShardedJoin:
+    """The steps of `sum_weights`.
+
+    A message's task depends on its content alone, so it goes to the same place when a lost
+    partition is computed again.
+    """
+
+    names: Sequence[str]
+    keys_of: KeysOf
+    frequent: _Weights
+    members: KeyFilter
+    n_shards: int
+    n_replicas: int
+
+    @property
+    def totals(self) -> list[str]:
+        return ["copies", "n_keys", *self.names]
+
+    def deal(self, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        """Send the table's rows to every replica of their shard, in messages without a document."""
         for batch in batches:
-            part = _Weights.of(batch, names)
+            part = _Weights.of(batch, self.names)
             keys = part.keys.to_numpy()
-            order, shards = _by_shard(keys, n_shards)
+            order, shards = _by_shard(keys, self.n_shards)
             cuts = run_offsets(shards)
-            for replica in range(n_replicas):
-                yield {
-                    "task": replica * n_shards + shards[cuts[:-1]],
-                    KEY: [None] * (len(cuts) - 1),
-                    "keys": to_lists(keys[order], cuts),
-                    "weights": to_lists(part.weights[order].ravel(), cuts * len(names)),
-                }
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+            content = {
+                KEY: [None] * (len(cuts) - 1),
+                "keys": to_lists(keys[order], cuts),
+                "weights": to_lists(part.weights[order].ravel(), cuts * len(self.names)),
+            }
+            for replica in range(self.n_replicas):
+                yield {"task": replica * self.n_shards + shards[cuts[:-1]], **content}
+
+    def ask(self, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        """Per document, send on the totals of its frequent keys and ask each shard for the rest."""
         for block in text_blocks(batches):
-            keys, offsets = keys_of(block["text"])
-            sums, unanswered = frequent.sums(keys, offsets)
+            keys, offsets = self.keys_of(block["text"])
+            sums, unanswered = self.frequent.sums(keys, offsets)
             own = np.column_stack([np.ones(len(block), np.int64), np.diff(offsets), sums])
-            # Any replica gives the same answer, so documents are simply dealt out in turn.
-            homes = (len(keys) + np.arange(len(block))) % (n_replicas * n_shards)
+            doc_ids, text_hashes = (part.fill_null(0).to_numpy() for part in block[KEY].flatten())
+            homes = mix(doc_ids ^ text_hashes).view(np.int64) % (self.n_replicas * self.n_shards)
             yield {
                 "task": homes,
                 KEY: block[KEY],
                 "keys": [None] * len(block),
-                "weights": to_lists(own.ravel(), np.arange(len(block) + 1) * len(totals)),
+                "weights": to_lists(own.ravel(), np.arange(len(block) + 1) * own.shape[1]),
             }
-            rare = unanswered[members.may_hold(keys[unanswered])]
-            order, shards = _by_shard(keys[rare], n_shards)
+            rare = unanswered[self.members.may_hold(keys[unanswered])]
+            order, shards = _by_shard(keys[rare], self.n_shards)
             owners = (np.searchsorted(offsets, rare, "right") - 1)[order]
             cuts = run_offsets(shards * len(block) + owners)
             yield {
-                "task": (homes - homes % n_shards)[owners[cuts[:-1]]] + shards[cuts[:-1]],
+                "task": (homes - homes % self.n_shards)[owners[cuts[:-1]]] + shards[cuts[:-1]],
                 KEY: block[KEY].take(owners[cuts[:-1]]),
                 "keys": to_lists(keys[rare[order]], cuts),
                 "weights": [None] * (len(cuts) - 1),
             }
 
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    def answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        """Load a shard from the messages that come first, then total each document's message."""
         keys, weights, shard = [], [], None
         for batch in batches:
             dealt, asked = batch[: batch[KEY].null_count], batch[batch[KEY].null_count :]
             if shard is None:
                 keys.append(from_lists(dealt["keys"])[0])
-                weights.append(from_lists(dealt["weights"])[0].reshape(-1, len(names)))
+                weights.append(from_lists(dealt["weights"])[0].reshape(-1, len(self.names)))
                 if not len(asked):
                     continue
                 shard = _Weights(pd.Index(np.concatenate(keys)), np.concatenate(weights))
                 keys = weights = None
             sums = np.pad(shard.sums(*from_lists(asked["keys"]))[0], [(0, 0), (2, 0)])
             has_own = asked["weights"].is_valid().to_numpy(zero_copy_only=False)
-            sums[has_own] += from_lists(asked["weights"])[0].reshape(-1, len(totals))
-            yield {KEY: asked[KEY], **dict(zip(totals, sums.T))}
-
-    messages = map_batches(table.select("key", *names), deal, _MESSAGE_FIELDS).unionByName(
-        map_batches(texts, ask, _MESSAGE_FIELDS)
-    )
-    dealt = messages.repartitionById(n_replicas * n_shards, "task")
-    table_first = dealt.sortWithinPartitions(F.isnotnull(KEY))
-    fields = ", ".join([KEY_FIELD, *[f"{name} long" for name in totals]])
-    # Repeated rows have each added their share.
-    per_copy = [f"sum(cast({name} AS decimal(20))) DIV sum(copies) AS {name}" for name in totals[1:]]
-    return map_batches(table_first, answer, fields).groupBy(KEY).agg(*map(F.expr, per_copy))
+            sums[has_own] += from_lists(asked["weights"])[0].reshape(-1, sums.shape[1])
+            yield {KEY: asked[KEY], **dict(zip(self.totals, sums.T))}
 
 
 @dataclass(frozen=True)

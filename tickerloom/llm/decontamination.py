@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.llm.arrays import owners_of, to_lists
-from tickerloom.llm.documents import KEY, KEY_FIELD, attach, keyed_texts, let, map_blocks
+from tickerloom.llm.batches import map_blocks
+from tickerloom.llm.documents import KEY, KEY_FIELD, attach, keyed_texts, let
 from tickerloom.llm.key_filter import KeyFilter
 from tickerloom.llm.words import LETTERS_AND_DIGITS, Words, window_hashes
 from tickerloom.sources.workspace import stored

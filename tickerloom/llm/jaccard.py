@@ -23,19 +23,10 @@ from pyspark.sql import functions as F
 
 from tickerloom.llm import counts
 from tickerloom.llm.arrays import from_lists, offsets_of, ranges, run_offsets, run_sums
+from tickerloom.llm.batches import map_batches, map_blocks, text_blocks
 from tickerloom.llm.components import connected_components
 from tickerloom.llm.count_tree import CountTree, count_vectors
-from tickerloom.llm.documents import (
-    KEY,
-    KEY_FIELD,
-    attach,
-    document_key,
-    keyed_texts,
-    map_batches,
-    map_blocks,
-    text_blocks,
-    unused_name,
-)
+from tickerloom.llm.documents import KEY, KEY_FIELD, attach, document_key, keyed_texts, unused_name
 from tickerloom.llm.key_filter import KeyFilter
 from tickerloom.llm.shingles import PrefixOrder, shared_in_prefixes, shingle_sets
 from tickerloom.operators.joins import look_up
@@ -72,18 +63,18 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Words are parted by ASCII white space, with A to Z in lower case. A text without words, NULL
     included, links with nothing. Repeated rows are one document.
     """
-    return attach(docs, _verdicts(keyed_texts(docs), similarity))
+    return attach(docs, _groups(keyed_texts(docs), similarity))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of the first document of each component, with the columns of `docs`."""
     key = unused_name(docs, KEY)
-    later = _verdicts(keyed_texts(docs), similarity).where("NOT is_first")
+    later = _groups(keyed_texts(docs), similarity).where("NOT is_first")
     distinct = docs.withColumn(key, document_key()).dropDuplicates([key])
     return distinct.join(later.select(F.col(KEY).alias(key)), key, "left_anti").drop(key)
 
 
-def _verdicts(texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
     order = _prefix_order(texts, similarity)
     shared = stored(_shared_prefix_shingles(texts, order, similarity), "shared-shingles")
     sets = stored(_sets(texts, order, KeyFilter.of(shared, "shingle"), similarity), "shingle-sets")

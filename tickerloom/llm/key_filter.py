@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.hashing import mix
-from tickerloom.llm.documents import map_batches
+from tickerloom.llm.batches import map_batches
 
 # At most 8 MiB. With more keys than that suits, more strangers pass; no member is ever refused.
 MIN_CELLS, MAX_CELLS = 2**16, 2**20

@@ -5,7 +5,7 @@ a frequent token is a unit of its own, and every other shares one with the words
 Within such a unit a word has its share of the corpus counts, so the vocabulary has no bound.
 
 Training is data parallel. The texts are dealt to shards of a fixed size, each task trains a copy
-of the network on one shard, and the copies are averaged. Rounds start with a single shard and grow,
+of the network on one shard, and the copies are averaged. Waves start with a single shard and grow,
 since copies can only be averaged once they agree on what their states mean. The shards depend on
 the texts alone, so the model does not depend on the cluster.
 """
@@ -25,16 +25,8 @@ from pyspark.sql import functions as F
 
 from tickerloom.llm import counts
 from tickerloom.llm.arrays import from_binaries, slices_of, to_binaries
-from tickerloom.llm.documents import (
-    KEY,
-    KEY_FIELD,
-    attach,
-    document_key,
-    keyed_texts,
-    map_batches,
-    map_blocks,
-    whole_text,
-)
+from tickerloom.llm.batches import map_batches, map_blocks
+from tickerloom.llm.documents import KEY, KEY_FIELD, attach, document_key, keyed_texts, whole_text
 from tickerloom.llm.gru import Network, Shape
 from tickerloom.llm.words import Words
 from tickerloom.sources.workspace import stored
@@ -50,7 +42,7 @@ class Training:
     """How the network is trained: one pass over every distinct training text.
 
     Gradients reach `window` tokens back. The first shard takes `first_steps` steps at `first_rate`
-    and each later one `steps` at `rate`. A round has `growth` times the shards of the one before.
+    and each later one `steps` at `rate`. A wave has `growth` times the shards of the one before.
     """
 
     shape: Shape = Shape()

@@ -120,9 +120,11 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "text", n_removed)
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_path: str | None = None
+) -> DataFrame:
     """Per document, its number of BPE tokens and digests of their ids and of the decoded text."""
-    merges = MergeList.from_json(bpe.read_tokenizer())
+    merges = MergeList.from_json(bpe.read_tokenizer(tokenizer_path))
     return bpe.round_trip(read_table(spark, data_dir, "documents"), merges).select(
         "doc_id",
         "n_tokens",
@@ -131,11 +133,13 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def compressed_token_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def compressed_token_stream(
+    spark: SparkSession, data_dir: str, tokenizer_path: str | None = None
+) -> DataFrame:
     """Write the corpus as a token store and report each document's place and checksum from it."""
     path = new_folder(spark, "tokens")
     docs = read_table(spark, data_dir, "documents")
-    token_store.write_token_store(docs, path, bpe.read_tokenizer())
+    token_store.write_token_store(docs, path, bpe.read_tokenizer(tokenizer_path))
     return token_store.read_documents(spark, path).select(
         "doc_id", "start", "n_tokens", F.crc32("token_bytes").alias("ids_crc32")
     )

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tickerloom.llm.arrays import from_binaries, from_lists, offsets_of, to_lists
+from tickerloom.llm.batches import map_batches, text_blocks
 from tickerloom.llm.bpe import packed_ids
 from tickerloom.llm.bpe_transducer import require_byte_level, token_spellings
-from tickerloom.llm.documents import KEY, keyed_texts, map_batches, text_blocks
+from tickerloom.llm.documents import KEY, keyed_texts
 from tickerloom.llm.fragments import DICTIONARY_BYTES, encode_by_fragments, rejoined
 from tickerloom.llm.repair import Grammar
 

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from tickerloom.llm import counts
 from tickerloom.llm.arrays import from_lists, owners_of, to_lists
+from tickerloom.llm.batches import text_column
 from tickerloom.llm.deobfuscation import CharacterModel, ngram_keys
-from tickerloom.llm.documents import labelled_texts, text_column
+from tickerloom.llm.documents import labelled_texts
 from tickerloom.llm.words import LETTERS_AND_DIGITS, Words
 from tickerloom.sources.workspace import stored
 
@@ -65,10 +66,10 @@ class ToxicityModel:
         A text counts once, as toxic if any of its labels says so. Without both kinds of text there
         are no cues, and every text gets the smoothed share of toxic ones; 0.1 without any.
         """
-        verdicts = labels.select("doc_id", (F.col("toxic") == 1).alias("toxic")).dropna()
+        marks = labels.select("doc_id", (F.col("toxic") == 1).alias("toxic")).dropna()
         is_toxic = F.max("toxic").alias("toxic")
         sample = labelled_texts(
-            docs, verdicts.groupBy("doc_id").agg(is_toxic), settings.max_training_docs
+            docs, marks.groupBy("doc_id").agg(is_toxic), settings.max_training_docs
         )
         sample = stored(sample.groupBy("text").agg(is_toxic), "labelled")
         ngrams = stored(counts.count_keys(sample, ngram_keys), "character-ngrams")
