@@ -16,7 +16,7 @@ from tickerloom.operators import indicators
 from tickerloom.operators.features import feature_table
 from tickerloom.operators.indicators import FORWARD_RETURN, LABEL
 from tickerloom.operators.prices import clean_bars
-from tickerloom.operators.training_data import feature_names
+from tickerloom.operators.training_data import MODEL_INPUTS
 from tickerloom.operators.windowing import with_indicators
 
 
@@ -96,7 +96,7 @@ def test_stored_table_keeps_each_ticker_together_in_date_order(spark, tiny_dir,
     for _, ticker in rows.toPandas().sort_values("bar_date").groupby("ticker"):
         assert ticker.file_name.nunique() == 1
         assert (ticker.row_index.diff().dropna() == 1).all()
-    assert len(feature_names(written)) == 36
+    assert written.columns[2:38] == list(MODEL_INPUTS)
 
 
 def test_raw_close_serves_only_without_an_adjusted_column(spark, tmp_path):
