@@ -135,16 +135,16 @@ class KneserNey:
             measures = F.sum("frequency").alias("frequency"), F.count("*").alias("count")
             levels.insert(0, stored(continuations.agg(*measures), "ngrams"))
 
-        unigrams = _discounted(levels[0])
-        uniform = (unigrams.agg(F.max("backoff")).first()[0] or 1.0) / vocabulary.size
-        estimates = [unigrams.withColumn("inherited", F.lit(uniform))]
-        for length, level in enumerate(levels[1:], start=1):
+        discounted, contexts = zip(*map(_discounted, levels))
+        uniform = (contexts[0].agg(F.max("backoff")).first()[0] or 1.0) / vocabulary.size
+        estimates = [discounted[0].withColumn("inherited", F.lit(uniform))]
+        for length, level in enumerate(discounted[1:], start=1):
             probability = (F.col("kept") + F.col("inherited")).alias("shorter")
             shorter = estimates[-1].select(F.col("key").alias("suffix"), probability)
-            joined = _discounted(level).withColumn("suffix", _last_tokens(length))
-            joined = joined.join(shorter, "suffix")
+            joined = level.withColumn("suffix", _last_tokens(length)).join(shorter, "suffix")
             estimates.append(joined.withColumn("inherited", F.col("backoff") * F.col("shorter")))
-        return cls(vocabulary, order, math.log10(uniform), stored(_terms(estimates), "weights"))
+        terms = reduce(DataFrame.unionByName, map(_terms, estimates, [*contexts[1:], None]))
+        return cls(vocabulary, order, math.log10(uniform), stored(terms, "weights"))
 
     def log_likelihoods(self, texts: DataFrame, head: int = counts.HEAD_KEYS) -> DataFrame:
         """Per `KEY` of `texts`, `n_tokens`, which counts its end too, and `log10_probability`."""
@@ -174,30 +174,33 @@ def _last_tokens(length: int) -> Column:
     return F.col("key").bitwiseAND(2 ** (TOKEN_BITS * length) - 1)
 
 
-def _discounted(level: DataFrame) -> DataFrame:
-    """Add the probability that each n-gram has `kept`, and the `backoff` share of its context."""
+def _discounted(level: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The n-grams with the probability `kept` and their context's `backoff`, and those contexts."""
     count = F.col("count")
     amounts = discounts(dict(level.where(count <= 4).groupBy(count).agg(F.count("*")).collect()))
-    context = Window.partitionBy("context")
-    classes = count == 1, count == 2, count >= 3
-    given_up = sum(
-        amount * F.count_if(is_in).over(context) for amount, is_in in zip(amounts, classes)
-    )
+    tallies = [F.sum(count), *map(F.count_if, (count == 1, count == 2, count >= 3))]
+
+    def backoff(total: Column, *by_discount: Column) -> Column:
+        return sum(amount * n_ngrams for amount, n_ngrams in zip(amounts, by_discount)) / total
+
+    rows = level.withColumn("context", F.shiftright("key", TOKEN_BITS))
+    in_context = [tally.over(Window.partitionBy("context")) for tally in tallies]
     discount = F.element_at(F.lit(list(amounts)), F.least(count, F.lit(3)).cast("int"))
-    total = F.sum(count).over(context)
-    return level.withColumn("context", F.shiftright("key", TOKEN_BITS)).withColumns(
-        {"kept": (count - discount) / total, "backoff": given_up / total}
+    shares = {"kept": (count - discount) / in_context[0], "backoff": backoff(*in_context)}
+    contexts = rows.groupBy(F.col("context").alias("key")).agg(
+        F.sum("frequency").alias("frequency"), backoff(*tallies).alias("backoff")
     )
+    return rows.withColumns(shares), contexts
+
+
+def _terms(level: DataFrame, contexts: DataFrame | None) -> DataFrame:
+    """Per n-gram of one order, its gain over backing off, plus the cost of backing off from it."""
 
+    def weighed(rows: DataFrame, factor: Column) -> DataFrame:
+        return rows.select("key", "frequency", counts.as_weight(F.log10(factor)).alias("weight"))
 
-def _terms(estimates: list[DataFrame]) -> DataFrame:
-    """Per n-gram, its gain over backing off plus what backing off from it as a context costs."""
-    gain = F.log10(1 + F.col("kept") / F.col("inherited")).alias("term")
-    as_context = F.sum("frequency").alias("frequency"), F.log10(F.max("backoff")).alias("term")
-    terms = [level.select("key", "frequency", gain) for level in estimates]
-    terms += [
-        level.groupBy(F.col("context").alias("key")).agg(*as_context) for level in estimates[1:]
-    ]
-    weight = F.sum(counts.as_weight(F.col("term"))).alias("weight")
-    merged = reduce(DataFrame.unionByName, terms).groupBy("key")
-    return merged.agg(F.max("frequency").alias("frequency"), weight)
+    gains = weighed(level, 1 + F.col("kept") / F.col("inherited"))
+    if contexts is None:
+        return gains
+    both = gains.unionByName(weighed(contexts, F.col("backoff"))).groupBy("key")
+    return both.agg(F.max("frequency").alias("frequency"), F.sum("weight").alias("weight"))
