@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import json
 import random
+import re
 
 import pyarrow as pa
 import pytest
@@ -68,6 +69,20 @@ def test_an_endless_word_is_emitted_as_it_comes_with_bounded_state(merges, libra
     assert ids + encoder.feed("", final=True) == ids_of(library, text)
 
 
+def test_every_character_is_classed_as_the_library_classes_it(merges, library):
+    pieces = re.compile(merges.piece_pattern)
+    for first in [*range(0, 0xD800, 0x800), *range(0xE000, 0x40000, 0x800)]:
+        letters = map(chr, range(first, first + 0x800))
+        text = "".join(f"a{letter}1{letter}!{letter}" for letter in letters)
+        spans = [span for _, span in library.pre_tokenizer.pre_tokenize_str(text)]
+        assert [match.span() for match in pieces.finditer(text)] == spans
+
+
+def test_a_letter_of_a_recent_unicode_version_is_encoded_alike(merges, library):
+    text = "".join(f"{letter}'s 1{letter}'ll " for letter in "\u088f\ua7ce\U00010940\U000323b0")
+    assert Encoder(merges).feed(text, final=True) == ids_of(library, text)
+
+
 def test_the_lookahead_suffices_for_random_merge_lists():
     chance = random.Random(5)
     for _ in range(60):
@@ -80,7 +95,7 @@ def test_the_lookahead_suffices_for_random_merge_lists():
         lookahead = sufficient_lookahead(rules, list(map(len, spellings)))
         ranks = {rule[:2]: rank for rank, rule in enumerate(rules)}
         merged_ids = [rule[2] for rule in rules]
-        merge = MergeList(ranks, merged_ids, [0, 1], spellings, {}, lookahead).merge
+        merge = MergeList(ranks, merged_ids, [0, 1], spellings, {}, lookahead, ".+").merge
         for _ in range(200):
             data = bytes(chance.choices([0, 1], k=40))
             early = merge(data[:30])

@@ -9,20 +9,21 @@ from __future__ import annotations
 
 import codecs
 import json
+import re
+import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import chain, repeat
 
 import pyarrow as pa
-import regex
+from tokenizers import Regex, normalizers
 
 from tickerloom.llm.arrays import from_binaries
 
-# How byte-level tokenizers cut a text into the pieces that no merge crosses. Letters and numbers
-# are those of the Unicode version that the installed `regex` knows.
-PIECE = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-)
+# How byte-level tokenizers cut a text into the pieces that no merge crosses, and the character
+# classes of that pattern: letters, numbers and white space.
+_PIECE = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
+_CHARACTER_CLASSES = {"L": r"\p{L}", "N": r"\p{N}", "S": r"\s"}
 # So many characters after a place settle whether a piece ends there.
 _PIECE_LOOKAHEAD = 3
 _NO_MERGE = 2**30 - 1
@@ -38,6 +39,7 @@ class MergeList:
     spellings: list[bytes]
     special_ids: dict[str, int]
     lookahead: int
+    piece_pattern: str
 
     @classmethod
     def from_json(cls, definition: str) -> MergeList:
@@ -58,6 +60,7 @@ class MergeList:
             spellings=spellings,
             special_ids={token["content"]: token["id"] for token in tokenizer["added_tokens"]},
             lookahead=sufficient_lookahead(merges, [len(spelling) for spelling in spellings]),
+            piece_pattern=piece_pattern(),
         )
 
     def merge(self, data: bytes) -> list[int]:
@@ -76,6 +79,21 @@ class MergeList:
         return ids
 
 
+def piece_pattern() -> str:
+    """The pattern of pieces, with its classes spelled out as the `tokenizers` library has them.
+
+    Pattern engines know different versions of Unicode, and so disagree about the newest letters.
+    """
+    characters = "".join(map(chr, chain(range(0xD800), range(0xE000, sys.maxunicode + 1))))
+
+    def ranges_of(members: str) -> str:
+        parted = normalizers.Replace(Regex(f"[^{members}]++"), ",").normalize_str(characters)
+        runs = filter(None, parted.split(","))
+        return "".join(f"{re.escape(run[0])}-{re.escape(run[-1])}" for run in runs)
+
+    return _PIECE.format(**{name: ranges_of(each) for name, each in _CHARACTER_CLASSES.items()})
+
+
 def sufficient_lookahead(merges: Sequence[tuple[int, int, int]], lengths: Sequence[int]) -> int:
     """How many bytes must follow a token before no further input can change it.
 
@@ -100,7 +118,8 @@ class Encoder:
         self.merges = merges
         self.window = 2 * merges.lookahead + max(map(len, merges.spellings))
         specials = sorted(merges.special_ids, key=len, reverse=True)
-        self._special = regex.compile(f"({'|'.join(map(regex.escape, specials)) or '(?!)'})")
+        self._special = re.compile(f"({'|'.join(map(re.escape, specials)) or '(?!)'})")
+        self._piece = re.compile(merges.piece_pattern)
         self._hold = max(map(len, specials), default=0) + _PIECE_LOOKAHEAD
         self.unsplit = ""
         self.unstable = b""
@@ -127,7 +146,7 @@ class Encoder:
             if number % 2:
                 yield part, self.merges.special_ids[part]
             else:
-                yield from zip(PIECE.findall(part), repeat(None))
+                yield from zip(self._piece.findall(part), repeat(None))
 
     def _advance(self, data: bytes, ends_piece: bool) -> list[int]:
         """Slide the window over a piece, emitting the tokens that end before its lookahead."""
