@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
+from contextlib import contextmanager
 from typing import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,10 +17,30 @@ from tickerloom.llm.documents import whole_text
 
 # The text that NumPy handles at once; its working arrays take some tens of times as much.
 BLOCK_BYTES = 2**19
+# Spark's buffers for a batch grow by doubling, so a batch ends a little short of a power of two.
+BATCH_BYTES = 7 * 2**19
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, object]
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand Python `BATCH_BYTES` at a time in the jobs run inside, unless the session sets a size.
+
+    An executor holds several copies of each running batch outside its heap, where nothing can
+    spill. Work that goes block by block gains nothing from Spark's much larger default.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(BATCH_SETTING)
+
+
 def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.llm import counts
 from tickerloom.llm.arrays import from_lists, offsets_of, ranges, run_offsets, run_sums
-from tickerloom.llm.batches import map_batches, map_blocks, text_blocks
+from tickerloom.llm.batches import map_batches, map_blocks, small_batches, text_blocks
 from tickerloom.llm.components import connected_components
 from tickerloom.llm.count_tree import CountTree, count_vectors
 from tickerloom.llm.documents import KEY, KEY_FIELD, attach, document_key, keyed_texts, unused_name
@@ -75,9 +75,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    order = _prefix_order(texts, similarity)
-    shared = stored(_shared_prefix_shingles(texts, order, similarity), "shared-shingles")
-    sets = stored(_sets(texts, order, KeyFilter.of(shared, "shingle"), similarity), "shingle-sets")
+    with small_batches(texts.sparkSession):
+        order = _prefix_order(texts, similarity)
+        shared = stored(_shared_prefix_shingles(texts, order, similarity), "shared-shingles")
+        is_shared = KeyFilter.of(shared, "shingle")
+        sets = stored(_sets(texts, order, is_shared, similarity), "shingle-sets")
     members = sets.select(KEY, "digest", "n_shingles").distinct()
     earliest = F.min(F.struct(F.col(f"{KEY}.doc_id").isNull().alias("no_id"), KEY))
     nodes = (
@@ -109,17 +111,23 @@ def _groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _prefix_order(texts: DataFrame, similarity: Similarity) -> PrefixOrder:
     """Rank a bounded number of shingles by how often they recur among neighbouring documents."""
 
+    def repeats_among(distinct: dict[bytes, np.ndarray]) -> dict:
+        hashes = np.concatenate(list(distinct.values()))
+        hashes.sort()
+        repeats = hashes[1:][hashes[1:] == hashes[:-1]]
+        cuts = run_offsets(repeats)
+        return {"key": repeats[cuts[:-1]], "frequency": np.diff(cuts)}
+
     def recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for stretch in text_blocks(batches, _SAMPLE_BYTES):
-            distinct = {
-                each.digest: each.hashes
-                for block in text_blocks([stretch])
-                for each in shingle_sets(block["text"], similarity.shingle_words)
-            }
-            hashes = np.sort(np.concatenate(list(distinct.values())))
-            repeats = hashes[1:][hashes[1:] == hashes[:-1]]
-            cuts = run_offsets(repeats)
-            yield {"key": repeats[cuts[:-1]], "frequency": np.diff(cuts)}
+        distinct, n_bytes = {}, 0
+        for block in text_blocks(batches):
+            sets = shingle_sets(block["text"], similarity.shingle_words)
+            distinct |= {each.digest: each.hashes for each in sets}
+            if (n_bytes := n_bytes + block.nbytes) >= _SAMPLE_BYTES:
+                yield repeats_among(distinct)
+                distinct, n_bytes = {}, 0
+        if distinct:
+            yield repeats_among(distinct)
 
     partial = map_batches(texts.select("text"), recurring, "key long, frequency long")
     totals = stored(partial.groupBy("key").agg(F.sum("frequency").alias("frequency")), "recurring")
