@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.llm import counts
 from tickerloom.llm.arrays import from_binaries, slices_of, to_binaries
-from tickerloom.llm.batches import map_batches, map_blocks
+from tickerloom.llm.batches import map_batches, map_blocks, small_batches
 from tickerloom.llm.documents import KEY, KEY_FIELD, attach, document_key, keyed_texts, whole_text
 from tickerloom.llm.gru import Network, Shape
 from tickerloom.llm.words import Words
@@ -106,29 +106,22 @@ def score_documents(
     def keys_of(block: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return token_keys(block, n_endings)
 
-    learned = keyed_texts(docs.where(learn_from))
-    vocabulary = stored(counts.count_keys(learned, lambda block: keys_of(block)[0]), "vocabulary")
+    # Only the passes over the texts take small batches. The network reads a batch's texts side by
+    # side and takes as many steps as the longest has tokens, so it is faster on large ones.
+    with small_batches(docs.sparkSession):
+        learned = keyed_texts(docs.where(learn_from))
+        vocabulary = counts.count_keys(learned, lambda block: keys_of(block)[0])
+        vocabulary = stored(vocabulary, "vocabulary")
+        units = Units.choose(vocabulary, training.shape.units)
+        encoded = stored(_encoded(docs, learn_from, keys_of, units), "units")
+        known = stored(_known_tokens(docs, keys_of, vocabulary), "known-tokens")
+
     n_train, n_distinct = vocabulary.agg(F.sum("frequency"), F.count("*")).first()
     n_train = n_train or 0
-    units = Units.choose(vocabulary, training.shape.units)
-
-    def encode(block: pa.RecordBatch) -> dict:
-        keys, offsets = keys_of(block["text"])
-        encoded = to_binaries(units.of(keys), 2 * offsets)
-        return {KEY: block[KEY], "learn": block["learn"], "units": encoded}
-
-    marked = docs.select(
-        document_key().alias(KEY), learn_from.alias("learn"), whole_text().alias("text")
-    )
-    fields = f"{KEY_FIELD}, learn boolean, units binary"
-    encoded = stored(map_blocks(marked, encode, fields), "units")
     [end] = units.of(np.array([END_KEY]))
     network = Network.initial(training.shape, int(end), units.masses)
     network = train(network, encoded.where("learn"), n_train, training)
 
-    gain = counts.as_weight(F.log10(1 + F.col("frequency") / SMOOTHING))
-    table = vocabulary.withColumns({"gain": gain, "n_known": F.lit(1).cast("long")})
-    known = counts.sum_weights(keyed_texts(docs), keys_of, table, ["gain", "n_known"])
     n_tokens = F.col("n_keys")
     log_counts = F.col("gain") * counts.WEIGHT_UNIT + n_tokens * math.log10(SMOOTHING)
     all_counts = n_train + SMOOTHING * (n_distinct + 1)
@@ -168,6 +161,29 @@ def train(network: Network, encoded: DataFrame, n_tokens: int, training: Trainin
     return network
 
 
+def _encoded(
+    docs: DataFrame, learn_from: Column, keys_of: counts.KeysOf, units: Units
+) -> DataFrame:
+    """Each row's `KEY`, whether to `learn` from it, and its `units` as 16-bit integers."""
+
+    def encode(block: pa.RecordBatch) -> dict:
+        keys, offsets = keys_of(block["text"])
+        encoded = to_binaries(units.of(keys), 2 * offsets)
+        return {KEY: block[KEY], "learn": block["learn"], "units": encoded}
+
+    marked = docs.select(
+        document_key().alias(KEY), learn_from.alias("learn"), whole_text().alias("text")
+    )
+    return map_blocks(marked, encode, f"{KEY_FIELD}, learn boolean, units binary")
+
+
+def _known_tokens(docs: DataFrame, keys_of: counts.KeysOf, vocabulary: DataFrame) -> DataFrame:
+    """Per `KEY`, its `n_keys` tokens, the `n_known` ones, and their log10 `gain` over new ones."""
+    gain = counts.as_weight(F.log10(1 + F.col("frequency") / SMOOTHING))
+    table = vocabulary.withColumns({"gain": gain, "n_known": F.lit(1).cast("long")})
+    return counts.sum_weights(keyed_texts(docs), keys_of, table, ["gain", "n_known"])
+
+
 def _averaged(start: Network, shards: DataFrame, window: int, steps: int, rate: float) -> Network:
     """The mean of the networks that each partition trains from `start`."""
 
