@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import session_settings
-from tickerloom.llm.batches import BATCH_BYTES, BATCH_SETTING, map_batches, small_batches
+from tickerloom.llm.batches import BATCH_BYTES, BATCH_SETTING, gathered, map_batches, small_batches
 
 
 def batch_sizes(spark) -> list[int]:
@@ -21,6 +22,14 @@ def test_batches_are_small_only_inside(spark):
     assert len(batch_sizes(spark)) == 1
 
 
+def test_gathering_joins_small_batches_and_cuts_large_ones():
+    texts = [["a" * 40], [], ["b" * 40], ["c" * 40], ["d" * 500, "e" * 60, "f" * 60], [""]]
+    batches = [pa.record_batch({"text": pa.array(each, pa.string())}) for each in texts]
+    blocks = [block["text"].to_pylist() for block in gathered(batches, 100)]
+    assert sum(blocks, []) == sum(texts, [])
+    assert list(map(len, blocks)) == [2, 1, 1, 1, 2]
+
+
 def test_a_failed_job_leaves_no_setting_behind(spark):
     with pytest.raises(RuntimeError), small_batches(spark):
         raise RuntimeError

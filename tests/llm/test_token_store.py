@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,6 +12,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpora import corpus, odd_rows, prose
 from tickerloom.llm.bpe import read_tokenizer
+from tickerloom.llm.fragments import Lexicon, encode_by_fragments
 from tickerloom.llm.repair import Grammar
 from tickerloom.llm.token_store import read_documents, read_range, write_token_store
 
@@ -34,11 +36,25 @@ def test_repeats_become_nested_rules(n_distinct):
     np.testing.assert_array_equal(grammar.expand(0, len(ids)), ids)
 
 
+@pytest.mark.parametrize("max_bytes, n_encoded", [(2**20, 4), (0, 8)])
+def test_a_lexicon_saves_work_and_changes_no_ids(max_bytes, n_encoded):
+    lexicon, encoded = Lexicon(max_bytes), []
+
+    def spell(fragments):
+        encoded.extend(fragments)
+        return pa.array([list(each.as_py().encode()) for each in fragments], pa.list_(pa.int32()))
+
+    for text in ["a red red rose", "", "a wild red rose", "a"]:
+        [ids] = encode_by_fragments(pa.array([text]), spell, [], lexicon)
+        assert ids.to_pylist() == [list(text.encode())]
+    assert len(encoded) == n_encoded
+
+
 def test_a_store_holds_every_row_in_order(spark, many_partitions, tmp_path):
     path, library = str(tmp_path), Tokenizer.from_str(read_tokenizer())
     rows = [(n * 37 % 101, prose(n)) for n in range(101)] + odd_rows()
     rows += [(-1, "a \n<|endoftext|>b! it's\n"), (-2, " "), (-3, "'s\n"), (-4, " <|endoftext|>")]
-    write_token_store(corpus(spark, rows), path, read_tokenizer())
+    write_token_store(corpus(spark, rows), path, read_tokenizer(), part_bytes=2**12)
     stored, stream = read_documents(spark, path).orderBy("start").collect(), []
     for row in stored:
         assert row.start == len(stream) and 4 * row.n_tokens == len(row.token_bytes)

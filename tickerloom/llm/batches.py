@@ -61,6 +61,24 @@ def text_blocks(
             yield batch[part]
 
 
+def gathered(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Like `text_blocks`, but small batches are joined in their order to fill the blocks."""
+
+    def joined(blocks: list[pa.RecordBatch]) -> pa.RecordBatch:
+        [batch] = pa.Table.from_batches(blocks).combine_chunks().to_batches()
+        return batch
+
+    pending, n_bytes = [], 0
+    for block in text_blocks(batches, size):
+        if pending and n_bytes + block.nbytes > size:
+            full, pending, n_bytes = joined(pending), [], 0
+            yield full
+        pending.append(block)
+        n_bytes += block.nbytes
+    if pending:
+        yield joined(pending)
+
+
 def map_blocks(
     rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str, size: int = BLOCK_BYTES
 ) -> DataFrame:

@@ -12,6 +12,7 @@ from collections.abc import Callable, Collection, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tickerloom.llm.arrays import from_binaries, slices_of, to_binaries, to_lists
 
@@ -22,6 +23,9 @@ _OUTPUT_BYTES = 2**21
 _STEP_BYTES = 2**18
 _JOINED_FRAGMENTS = 128
 
+# A function that gives each fragment its ids.
+Encode = Callable[[pa.StringArray], pa.ListArray]
+
 _OTHER, _ALPHANUMERIC, _PUNCTUATION, _BLANK, _MAYBE_SPACE = range(5)
 
 
@@ -38,10 +42,38 @@ def _byte_classes() -> bytes:
 _CLASSES = _byte_classes()
 
 
+class Lexicon:
+    """The ids of the fragments of earlier blocks. It starts anew when it outgrows `max_bytes`."""
+
+    def __init__(self, max_bytes: int = 2**25) -> None:
+        self.max_bytes = max_bytes
+        self._forget()
+
+    def ids_of(self, distinct: pa.StringArray, encode: Encode) -> pa.ListArray:
+        """The ids of distinct fragments, of which `encode` gets only the unknown ones."""
+        places = pc.index_in(distinct, self.fragments).fill_null(-1).to_numpy().copy()
+        is_new = places < 0
+        new = distinct.filter(is_new)
+        places[is_new] = len(self.fragments) + np.arange(len(new))
+        steps = slices_of(from_binaries(new)[1], _STEP_BYTES)
+        self.ids = pa.concat_arrays([self.ids, *(encode(new[step]) for step in steps)])
+        self.fragments = pa.concat_arrays([self.fragments, new])
+        ids = self.ids.take(places)
+        if self.fragments.nbytes + self.ids.nbytes > self.max_bytes:
+            self._forget()
+        return ids
+
+    def _forget(self) -> None:
+        self.fragments, self.ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+
+
 def encode_by_fragments(
-    texts: pa.Array, encode: Callable[[pa.StringArray], pa.ListArray], specials: Collection[str]
+    texts: pa.Array, encode: Encode, specials: Collection[str], lexicon: Lexicon | None = None
 ) -> Iterator[pa.ListArray]:
-    """The ids of a few texts at a time, from what `encode` gives for the distinct fragments."""
+    """The ids of a few texts at a time, from what `encode` gives for the distinct fragments.
+
+    Calls that share a `lexicon` do not encode one another's fragments again.
+    """
     data, bounds = from_binaries(texts)
     cuts = [
         _cuts(data, bounds[part.start : part.stop + 1], specials)
@@ -49,10 +81,7 @@ def encode_by_fragments(
     ]
     cuts = np.concatenate([*cuts, bounds[-1:]], dtype=np.int32)
     fragments = to_binaries(data, cuts).dictionary_encode()
-    distinct = fragments.dictionary.view(pa.string())
-    steps = slices_of(from_binaries(distinct)[1], _STEP_BYTES)
-    nothing = pa.array([], pa.list_(pa.int32()))
-    encoded = pa.concat_arrays([nothing, *(encode(distinct[step]) for step in steps)])
+    encoded = (lexicon or Lexicon()).ids_of(fragments.dictionary.view(pa.string()), encode)
     firsts = np.searchsorted(cuts, bounds)
     for part in slices_of(bounds, _OUTPUT_BYTES):
         own = firsts[part.start : part.stop + 1]

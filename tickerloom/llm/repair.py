@@ -12,6 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 
+from tickerloom.functions.hashing import GOLDEN
 from tickerloom.llm.arrays import offsets_of, run_offsets
 
 # A rule takes the room of four symbols, so rarer pairs are left alone.
@@ -21,6 +22,8 @@ BAND = 16
 # Compression ends when a pass over all worthwhile pairs saves less than this share.
 MIN_SAVING = 0.01
 
+_SLOT_BITS = 18
+
 
 @dataclass(frozen=True)
 class Grammar:
@@ -123,11 +126,23 @@ def _frequent(pairs: np.ndarray, least_before: int, room: int) -> tuple[np.ndarr
     return ordered[offsets[chosen]], least
 
 
+def _ranks(pairs: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """Each pair's place in `frequent`, or -1. A table of hashes spares most pairs the lookup."""
+    width = 8 * pairs.itemsize
+    factor = (GOLDEN >> 64 - width).astype(pairs.dtype)
+    is_taken = np.zeros(2**_SLOT_BITS, bool)
+    is_taken[frequent * factor >> width - _SLOT_BITS] = True
+    suspects = np.flatnonzero(is_taken[pairs * factor >> width - _SLOT_BITS])
+    ranks = np.full(len(pairs), -1, np.int32)
+    ranks[suspects] = pd.Index(frequent).get_indexer(pairs[suspects])
+    return ranks
+
+
 def _replace(
     sequence: np.ndarray, pairs: np.ndarray, frequent: np.ndarray, first_symbol: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The shortened sequence, and the pairs that got a symbol. Of overlapping pairs one wins."""
-    ranks = pd.Index(frequent).get_indexer(pairs)
+    ranks = _ranks(pairs, frequent)
     # The more frequent pair wins, and in a run of one symbol every second. A rank of -1 wraps.
     priority = ranks.astype(np.uint32) << 1
     priority[1::2] |= 1

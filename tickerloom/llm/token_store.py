@@ -9,6 +9,7 @@ store without it is unfinished.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -18,13 +19,17 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tickerloom.llm.arrays import from_binaries, from_lists, offsets_of, to_lists
-from tickerloom.llm.batches import map_batches, text_blocks
+from tickerloom.llm.batches import gathered, map_batches, small_batches
 from tickerloom.llm.bpe import packed_ids
 from tickerloom.llm.bpe_transducer import require_byte_level, token_spellings
 from tickerloom.llm.documents import KEY, keyed_texts
-from tickerloom.llm.fragments import DICTIONARY_BYTES, encode_by_fragments, rejoined
+from tickerloom.llm.fragments import Lexicon, encode_by_fragments, rejoined
 from tickerloom.llm.repair import Grammar
 
+# The text of an average part. Its task tokenizes each distinct word once, so small parts cost more.
+PART_BYTES = 2**26
+
+_BLOCK_BYTES = 2**24
 _SHARD_FIELDS = (
     "offset long, n_tokens long, doc_ids array<long>, doc_lengths array<long>, "
     "terminals binary, rules binary, rule_lengths binary, sequence binary"
@@ -33,12 +38,15 @@ _SHARD_FIELDS = (
 _WRITE_OPTIONS = {"parquet.block.size": 2**24, "parquet.page.size.row.check.min": 1}
 
 
-def write_token_store(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0) -> None:
+def write_token_store(
+    docs: DataFrame, path: str, tokenizer: str, end_id: int = 0, part_bytes: int = PART_BYTES
+) -> None:
     """Write the ids of every text, each followed by `end_id`, to the new folder `path`.
 
     `tokenizer` is a byte-level definition for the `tokenizers` library, as `bpe.read_tokenizer`
     returns it. Documents go by ascending `doc_id`, NULL last, and then by a hash of the text. Every
-    row is written, repeated ones too, and an empty or NULL text is `end_id` alone.
+    row is written, repeated ones too, and an empty or NULL text is `end_id` alone. There is a part
+    for every `part_bytes` of text, whatever the session's number of shuffle partitions.
     """
     definition = json.loads(tokenizer)
     require_byte_level(definition)
@@ -47,9 +55,10 @@ def write_token_store(docs: DataFrame, path: str, tokenizer: str, end_id: int =
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         encode, offset = _fragment_encoder(tokenizer, token_sizes, specials), 0
-        for block in text_blocks(batches, DICTIONARY_BYTES):
+        lexicon = Lexicon()
+        for block in gathered(batches, _BLOCK_BYTES):
             doc_ids = block["doc_id"]
-            for token_ids in encode_by_fragments(block["text"], encode, specials):
+            for token_ids in encode_by_fragments(block["text"], encode, specials, lexicon):
                 ids, offsets = from_lists(token_ids)
                 ids = np.insert(ids, offsets[1:], end_id)
                 shard = {
@@ -64,10 +73,13 @@ def write_token_store(docs: DataFrame, path: str, tokenizer: str, end_id: int =
 
     order = F.asc_nulls_last("doc_id"), "text_hash"
     texts = keyed_texts(docs).select(f"{KEY}.*", "text")
-    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    n_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0]
+    n_parts = math.ceil((n_bytes or 1) / part_bytes)
+    ordered = texts.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
     shards = map_batches(ordered, compress, _SHARD_FIELDS)
     writer = shards.withColumn("part", F.spark_partition_id()).write
-    writer.options(**_WRITE_OPTIONS).parquet(f"{path}/shards")
+    with small_batches(docs.sparkSession):
+        writer.options(**_WRITE_OPTIONS).parquet(f"{path}/shards")
 
     sizes = _shards(docs.sparkSession, path).groupBy("part").agg(F.sum("n_tokens").alias("size"))
     start = F.sum("size").over(Window.orderBy("part")) - F.col("size")
