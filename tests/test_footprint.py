@@ -77,3 +77,9 @@ def test_fresh_features_are_filled_without_a_shuffle(spark, awkward_dir, many_pa
 def test_filling_in_place_refuses_rows_out_of_order(noisy):
     with pytest.raises(Exception, match="in order"):
         design_matrix(noisy, INPUTS, in_order=True).collect()
+
+
+def test_scaling_shuffles_no_features(spark, noisy, awkward_dir, monkeypatch):
+    kept = calls_of(monkeypatch, type(noisy), "checkpoint")
+    all_queries()["standard_scale"](spark, awkward_dir)
+    assert "Exchange" not in plan_of(kept[0][0]).partition("ArrowEvalPython")[0]
