@@ -68,6 +68,15 @@ def trees_of(data: TrainingSet, *settings) -> list:
     return [list(map(vars, model.trees)) for model in fitting.fit_all(data, settings)]
 
 
+def test_fitting_keeps_only_the_binned_rows(noisy, monkeypatch):
+    kept = calls_of(monkeypatch, type(noisy), "checkpoint")
+    released = calls_of(monkeypatch, type(noisy), "unpersist")
+    dealt = calls_of(monkeypatch, type(noisy), "repartition")
+    training.fit_model(noisy, Tree(2), training.Study(INPUTS))
+    assert len(released) == 1 and not any("x0" in rows.columns for rows, *_ in kept)
+    assert [dict(rows.dtypes)["bins"] for rows, *_ in dealt] == ["binary"]
+
+
 def test_fresh_features_are_filled_without_a_shuffle(spark, awkward_dir, many_partitions):
     filled = all_queries()["design_matrix"](spark, awkward_dir)
     assert "Exchange" not in plan_of(filled).partition("ArrowEvalPython")[0]
