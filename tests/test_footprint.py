@@ -92,3 +92,19 @@ def test_scaling_shuffles_no_features(spark, noisy, awkward_dir, monkeypatch):
     kept = calls_of(monkeypatch, type(noisy), "checkpoint")
     all_queries()["standard_scale"](spark, awkward_dir)
     assert "Exchange" not in plan_of(kept[0][0]).partition("ArrowEvalPython")[0]
+
+
+def test_tables_are_written_tightly_compressed(noisy, tmp_path):
+    assert_same_rows(tables.write_parquet(noisy, str(tmp_path)), noisy)
+    assert {path.suffixes[-2] for path in tmp_path.rglob("*.parquet")} == {".zstd"}
+
+
+def test_a_write_leaves_no_shuffle_files(spark, noisy, tmp_path):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs()
+
+    def shuffle_files() -> set[Path]:
+        return {path for folder in folders for path in Path(folder).rglob("shuffle_*.data")}
+
+    before = shuffle_files()
+    tables.write_parquet(noisy.repartition("ticker"), str(tmp_path)).collect()
+    assert shuffle_files() <= before
