@@ -68,6 +68,12 @@ def trees_of(data: TrainingSet, *settings) -> list:
     return [list(map(vars, model.trees)) for model in fitting.fit_all(data, settings)]
 
 
+def test_a_forest_caches_its_shards_once(whole, sharded, monkeypatch):
+    persisted = calls_of(monkeypatch, RDD, "persist")
+    np.testing.assert_equal(trees_of(sharded, Forest(12, 3)), trees_of(whole, Forest(12, 3)))
+    assert len(persisted) == 1
+
+
 def test_fitting_keeps_only_the_binned_rows(noisy, monkeypatch):
     kept = calls_of(monkeypatch, type(noisy), "checkpoint")
     released = calls_of(monkeypatch, type(noisy), "unpersist")
