@@ -74,6 +74,13 @@ def test_a_forest_caches_its_shards_once(whole, sharded, monkeypatch):
     assert len(persisted) == 1
 
 
+def test_deep_trees_take_fewer_jobs_than_they_have_levels(whole, sharded, monkeypatch):
+    settings = Tree(12, 2), Forest(2, None, 5)
+    expected, jobs = trees_of(whole, *settings), calls_of(monkeypatch, RDD, "collect")
+    np.testing.assert_equal(trees_of(sharded, *settings), expected)
+    assert len(jobs) < 12
+
+
 def test_fitting_keeps_only_the_binned_rows(noisy, monkeypatch):
     kept = calls_of(monkeypatch, type(noisy), "checkpoint")
     released = calls_of(monkeypatch, type(noisy), "unpersist")
