@@ -81,6 +81,12 @@ def test_deep_trees_take_fewer_jobs_than_they_have_levels(whole, sharded, monkey
     assert len(jobs) < 12
 
 
+def test_a_short_run_of_boosting_writes_no_checkpoint(whole, sharded, monkeypatch):
+    setting, checkpoints = Boost(9, 3, subsample=0.8), calls_of(monkeypatch, RDD, "checkpoint")
+    np.testing.assert_equal(trees_of(sharded, setting), trees_of(whole, setting))
+    assert not checkpoints
+
+
 def test_fitting_keeps_only_the_binned_rows(noisy, monkeypatch):
     kept = calls_of(monkeypatch, type(noisy), "checkpoint")
     released = calls_of(monkeypatch, type(noisy), "unpersist")
