@@ -74,6 +74,14 @@ def test_a_forest_caches_its_shards_once(whole, sharded, monkeypatch):
     assert len(persisted) == 1
 
 
+def test_a_search_keeps_no_copy_of_the_shards_per_fit(whole, sharded, monkeypatch):
+    settings = [Forest(2, None, 2), Forest(1, 9, 10), Forest(2, 2, 5)]
+    persisted = calls_of(monkeypatch, RDD, "persist")
+    assert cross_validate(sharded, settings) == cross_validate(whole, settings)
+    [(shards, _)] = persisted
+    assert shards.count() == sharded.n_shards and not shards.is_cached
+
+
 def test_deep_trees_take_fewer_jobs_than_they_have_levels(whole, sharded, monkeypatch):
     settings = Tree(12, 2), Forest(2, None, 5)
     expected, jobs = trees_of(whole, *settings), calls_of(monkeypatch, RDD, "collect")
