@@ -121,6 +121,23 @@ def test_scaling_shuffles_no_features(spark, noisy, awkward_dir, monkeypatch):
     assert "Exchange" not in plan_of(kept[0][0]).partition("ArrowEvalPython")[0]
 
 
+@pytest.mark.parametrize("key", [["ticker"], ["ticker", "bar_date"]])
+@pytest.mark.parametrize("n_ranges", [1, 1000])
+def test_only_rows_near_a_change_meet_its_keys(spark, noisy, tmp_path, monkeypatch, key, n_ranges):
+    rows = noisy.selectExpr(
+        "nullif(ticker, '4') AS ticker", "if(x0 < 2, bar_date, NULL) AS bar_date", "x0"
+    )
+    table = keyed_table.KeyedTable(spark, str(tmp_path), key)
+    table.replace_all(rows)
+    changed = rows.where("NOT ticker <=> '0' AND x0 > 1.9").withColumn("x0", F.lit(9.0))
+    table.upsert(changed)
+    expected = table.read()
+    monkeypatch.setattr(keyed_table, "SMALL_BASE_BYTES", 0)
+    monkeypatch.setattr(keyed_table, "MAX_KEY_RANGES", n_ranges)
+    assert "_greatest" in plan_of(table.read())
+    assert_same_rows(table.read(), expected)
+
+
 def test_tables_are_written_tightly_compressed(noisy, tmp_path):
     assert_same_rows(tables.write_parquet(noisy, str(tmp_path)), noisy)
     assert {path.suffixes[-2] for path in tmp_path.rglob("*.parquet")} == {".zstd"}
