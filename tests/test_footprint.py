@@ -121,6 +121,15 @@ def test_scaling_shuffles_no_features(spark, noisy, awkward_dir, monkeypatch):
     assert "Exchange" not in plan_of(kept[0][0]).partition("ArrowEvalPython")[0]
 
 
+def test_trade_bars_get_more_tasks_for_more_bytes(spark, awkward_dir, monkeypatch):
+    few = all_queries()["ticks_to_bars"](spark, awkward_dir)
+    size = files.size_in_bytes(spark, catalog.TRADE_TICKS.path(awkward_dir))
+    monkeypatch.setattr(catalog, "BYTES_PER_TASK", size / 19.5)
+    many = all_queries()["ticks_to_bars"](spark, awkward_dir)
+    assert many.rdd.getNumPartitions() == 20
+    assert_same_rows(many, few)
+
+
 @pytest.mark.parametrize("key", [["ticker"], ["ticker", "bar_date"]])
 @pytest.mark.parametrize("n_ranges", [1, 1000])
 def test_only_rows_near_a_change_meet_its_keys(spark, noisy, tmp_path, monkeypatch, key, n_ranges):

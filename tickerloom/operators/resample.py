@@ -41,9 +41,13 @@ def priced_trades(ticks: DataFrame) -> DataFrame:
     )
 
 
-def clean_trades(ticks: DataFrame) -> DataFrame:
-    """Each priced trade once. Deliveries that share a `trade_id` are taken to be copies."""
-    return priced_trades(ticks).distinct()
+def clean_trades(ticks: DataFrame, n_tasks: int | None = None) -> DataFrame:
+    """Each priced trade once. Deliveries that share a `trade_id` are taken to be copies.
+
+    With `n_tasks`, so many tasks share the trades, however few Spark would choose.
+    """
+    priced = priced_trades(ticks)
+    return (priced.repartition(n_tasks, "trade_id") if n_tasks else priced).distinct()
 
 
 def trade_bars(trades: DataFrame, interval: str) -> DataFrame:
@@ -65,12 +69,18 @@ def trade_bars(trades: DataFrame, interval: str) -> DataFrame:
     )
 
 
-def trade_bars_at(trades: DataFrame, intervals: Sequence[str]) -> DataFrame:
-    """Bars of several intervals, named in `bar_interval` and all rolled up from minute bars."""
+def trade_bars_at(
+    trades: DataFrame, intervals: Sequence[str], n_tasks: int | None = None
+) -> DataFrame:
+    """Bars of several intervals, named in `bar_interval` and all rolled up from minute bars.
+
+    The roll-up takes many times more memory than the shuffled bytes by which Spark sizes its tasks,
+    so name `n_tasks` for large inputs.
+    """
     _require_known(intervals, INTERVAL_MINUTES)
     minutes = trade_bars(trades, "1m").withColumnRenamed("bar_start", "minute")
     starts = {name: floor_to_minutes("minute", INTERVAL_MINUTES[name]) for name in intervals}
-    return _by_period(minutes, starts, "bar_start").agg(
+    return _by_period(minutes, starts, "bar_start", n_tasks).agg(
         F.min_by("open_raw", "minute").alias("open_raw"),
         F.max("high_raw").alias("high_raw"),
         F.min("low_raw").alias("low_raw"),
@@ -80,9 +90,12 @@ def trade_bars_at(trades: DataFrame, intervals: Sequence[str]) -> DataFrame:
     )
 
 
-def _by_period(bars: DataFrame, starts: Mapping[str, Column], start_name: str) -> GroupedData:
+def _by_period(
+    bars: DataFrame, starts: Mapping[str, Column], start_name: str, n_tasks: int | None = None
+) -> GroupedData:
     """Group bars by their period in each interval, shuffling them once rather than once each."""
-    rows, periods = bars.repartition("ticker"), []
+    rows = bars.repartition(n_tasks, "ticker") if n_tasks else bars.repartition("ticker")
+    periods = []
     for name, start in starts.items():
         rows = rows.withColumn(f"_start_{name}", start)
         periods.append(F.struct(F.lit(name), F.col(f"_start_{name}").alias(start_name)))

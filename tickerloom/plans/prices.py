@@ -18,6 +18,7 @@ from tickerloom.sources.catalog import (
     DOWNLOAD_BATCHES,
     INDEX_BARS,
     PRICE_FILES,
+    TRADE_TICKS,
     WATCHLISTS,
 )
 from tickerloom.sources.tables import write_csv, write_parquet
@@ -109,4 +110,6 @@ def bars_resample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticks_to_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars of one and five minutes, an hour and a day, made from single trades."""
-    return resample.trade_bars_at(inputs.trades(spark, data_dir), ["1m", "5m", "1h", "1d"])
+    n_tasks = TRADE_TICKS.n_tasks(spark, data_dir)
+    trades = resample.clean_trades(TRADE_TICKS.read(spark, data_dir), n_tasks)
+    return resample.trade_bars_at(trades, ["1m", "5m", "1h", "1d"], n_tasks)
