@@ -121,6 +121,16 @@ def test_scaling_shuffles_no_features(spark, noisy, awkward_dir, monkeypatch):
     assert "Exchange" not in plan_of(kept[0][0]).partition("ArrowEvalPython")[0]
 
 
+def test_drift_thins_large_months_within_its_tolerance(spark):
+    def squares(n_rows: int, shift: float):
+        value = f"pow(id * 7919 % {n_rows} / {n_rows} + {shift}, 2) AS x"
+        return spark.range(n_rows, numPartitions=1).selectExpr(f"DATE '{day(0)}' bar_date", value)
+
+    drift = monthly_drift(squares(150_001, 0), squares(40_001, 0.25), ["x"])
+    assert "MapInArrow" in plan_of(drift)
+    assert drift.collect() == [("x", day(0), 150_001, 40_001, pytest.approx(0.25, abs=0.004))]
+
+
 def test_trade_bars_get_more_tasks_for_more_bytes(spark, awkward_dir, monkeypatch):
     few = all_queries()["ticks_to_bars"](spark, awkward_dir)
     size = files.size_in_bytes(spark, catalog.TRADE_TICKS.path(awkward_dir))
