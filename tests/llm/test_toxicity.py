@@ -11,7 +11,7 @@ import pytest
 from pytest import approx
 
 from tests.llm.corpora import SYLLABLES, assert_adds_columns, by_id, corpus, odd_rows, prose
-from tickerloom.llm import deobfuscation
+from tickerloom.llm import deobfuscation, noisy_or
 from tickerloom.llm.toxicity import ToxicityModel
 
 INSULTS = ["idiot", "stupid", "loser", "worthless"]
@@ -78,3 +78,21 @@ def test_without_labels_every_text_scores_alike(spark):
     model = ToxicityModel.fit(corpus(spark, []), labels(spark, []))
     scored = model.score(corpus(spark, [(1, "1d10t"), (2, None)]))
     assert by_id(scored, "toxicity") == approx({1: 0.1, 2: 0.1}, abs=0.01)
+
+
+def test_every_labelled_document_is_learned_from(spark):
+    docs = spark.range(25_000).selectExpr("id AS doc_id", "concat('note ', id) AS text")
+    model = ToxicityModel.fit(docs, docs.selectExpr("doc_id", "0 AS toxic"))
+    assert model.base_rate == approx(0.1 / 25_001)
+
+
+def test_the_rates_do_not_depend_on_the_shards(spark, monkeypatch):
+    chance = random.Random(3)
+    lists = [sorted(chance.choices(range(6), k=chance.randrange(4))) for _ in range(300)]
+    rows = [(0 in cues or chance.random() < 0.1, cues) for cues in lists]
+    sightings = spark.createDataFrame(rows, "toxic boolean, cues array<int>")
+    monkeypatch.setattr(noisy_or, "ITERATIONS", 8)
+    rates, base_rate = noisy_or.fit_noisy_or(sightings, 6, 0.1)
+    assert rates[0] > 5 * rates[1:].max()
+    monkeypatch.setattr(noisy_or, "SHARD_SIGHTINGS", 40)
+    assert np.append(*noisy_or.fit_noisy_or(sightings, 6, 0.1)) == approx([*rates, base_rate])

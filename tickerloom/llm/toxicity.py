@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -17,11 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.llm import counts
-from tickerloom.llm.arrays import from_lists, owners_of, to_lists
+from tickerloom.llm.arrays import owners_of, to_lists
 from tickerloom.llm.batches import text_column
 from tickerloom.llm.deobfuscation import CharacterModel, ngram_keys
-from tickerloom.llm.documents import labelled_texts
+from tickerloom.llm.documents import labelled_texts, whole_text
+from tickerloom.llm.noisy_or import fit_noisy_or
 from tickerloom.llm.words import LETTERS_AND_DIGITS, Words
+from tickerloom.sources.tables import releasing_shuffles
 from tickerloom.sources.workspace import stored
 
 # Besides the whole word, its cues are so many bytes from its beginning and from its end.
@@ -30,19 +33,20 @@ BEGINNINGS, ENDINGS = (4, 5, 6, 7), (5,)
 MAX_NGRAMS = 2**18
 
 _BLOCK_BYTES = 2**20
-_FIT_ITERATIONS = 200
+# Texts meet their labels in so many slices, so that only one slice's shuffles are on disk at a time.
+_SLICES = 4
 
 
 @dataclass(frozen=True)
 class ToxicitySettings:
     """How the classifier is fitted.
 
-    It learns from a sample of at most `max_training_docs` labelled documents. Of the cues that
+    It learns from all labelled documents, unless `max_training_docs` is set. Of the cues that
     lean towards toxic ones with a log-likelihood ratio of `min_evidence`, it weighs the `max_cues`
     best. `penalty` is the number of harmless sightings that every cue is assumed to have had.
     """
 
-    max_training_docs: int = 20_000
+    max_training_docs: int | None = None
     max_cues: int = 2_000
     min_evidence: float = 6.0
     penalty: float = 0.1
@@ -66,17 +70,12 @@ class ToxicityModel:
         A text counts once, as toxic if any of its labels says so. Without both kinds of text there
         are no cues, and every text gets the smoothed share of toxic ones; 0.1 without any.
         """
-        marks = labels.select("doc_id", (F.col("toxic") == 1).alias("toxic")).dropna()
-        is_toxic = F.max("toxic").alias("toxic")
-        sample = labelled_texts(
-            docs, marks.groupBy("doc_id").agg(is_toxic), settings.max_training_docs
-        )
-        sample = stored(sample.groupBy("text").agg(is_toxic), "labelled")
-        ngrams = stored(counts.count_keys(sample, ngram_keys), "character-ngrams")
+        labelled = _distinct_labelled(docs, labels, settings.max_training_docs)
+        ngrams = stored(counts.count_keys(labelled, ngram_keys), "character-ngrams")
         ngrams = counts.most_frequent(ngrams, MAX_NGRAMS)
         characters = CharacterModel.from_counts(*[column.to_numpy() for column in ngrams.columns])
 
-        restored = stored(sample.withColumn("text", restored_text(characters)), "restored")
+        restored = stored(labelled.withColumn("text", restored_text(characters)), "restored")
         cues = _select_cues(restored, settings)
 
         def cue_lists(texts: pa.Array) -> Iterator[pa.Array]:
@@ -85,10 +84,7 @@ class ToxicityModel:
             yield to_lists(found.astype(np.int32), offsets)
 
         sightings = restored.select("toxic", text_column(cue_lists, "array<int>").alias("cues"))
-        sightings = sightings.toArrow()
-        found, offsets = from_lists(sightings["cues"])
-        toxic = sightings["toxic"].to_numpy()
-        fitted = fit_noisy_or(owners_of(offsets), found, toxic, len(cues), settings.penalty)
+        fitted = fit_noisy_or(sightings, len(cues), settings.penalty)
         return cls(characters, cues, *fitted)
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -107,22 +103,19 @@ def restored_text(characters: CharacterModel) -> Column:
     return text_column(lambda texts: [characters.restore(texts)], "string", _BLOCK_BYTES)
 
 
-def fit_noisy_or(
-    owners: np.ndarray, found: np.ndarray, toxic: np.ndarray, n_cues: int, penalty: float
-) -> tuple[np.ndarray, float]:
-    """The cues' rates and the base rate, by expectation maximization.
+def _distinct_labelled(docs: DataFrame, labels: DataFrame, max_docs: int | None) -> DataFrame:
+    """Each labelled `text` once, stored, with whether any of its labels says `toxic`."""
+    marks = labels.select("doc_id", (F.col("toxic") == 1).alias("toxic")).dropna()
+    is_toxic = F.max("toxic").alias("toxic")
+    marks = marks.groupBy("doc_id").agg(is_toxic)
 
-    Text `owners[i]` shows cue `found[i]`. Each step shares a toxic text out among its cues by their
-    rates, so a cue that merely keeps bad company fades.
-    """
-    exposure = np.bincount(found, minlength=n_cues) + penalty
-    owners, found = owners[toxic[owners]], found[toxic[owners]]
-    rates, base_rate = np.full(n_cues, 0.1), 0.1
-    for _ in range(_FIT_ITERATIONS):
-        blame = toxic / -np.expm1(-base_rate - np.bincount(owners, rates[found], len(toxic)))
-        rates *= np.bincount(found, blame[owners], n_cues) / exposure
-        base_rate = (base_rate * blame.sum() + 0.1) / (len(toxic) + 1)
-    return rates, float(base_rate)
+    def one_slice(number: int) -> DataFrame:
+        own = docs.where(F.pmod(F.xxhash64(whole_text()), F.lit(_SLICES)) == number)
+        texts = labelled_texts(own, marks, max_docs)
+        return stored(texts.groupBy("text").agg(is_toxic), "labelled")
+
+    with releasing_shuffles(docs.sparkSession):
+        return reduce(DataFrame.unionByName, map(one_slice, range(_SLICES)))
 
 
 def _select_cues(restored: DataFrame, settings: ToxicitySettings) -> pd.Index:
