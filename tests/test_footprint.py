@@ -104,6 +104,14 @@ def test_fitting_keeps_only_the_binned_rows(noisy, monkeypatch):
     assert [dict(rows.dtypes)["bins"] for rows, *_ in dealt] == ["binary"]
 
 
+def test_walking_forward_keeps_no_design_matrix(noisy, monkeypatch):
+    features = noisy.withColumns({"close": F.lit(1.0), "label_date": F.date_add("bar_date", 5)})
+    kept = calls_of(monkeypatch, type(noisy), "checkpoint")
+    scored = walk_forward(features, Tree(2), INPUTS)
+    assert scored.groupBy("train_rows").count().collect() == [(5 * 361, 5 * 234)]
+    assert not any("x0" in rows.columns for rows, *_ in kept)
+
+
 def test_fresh_features_are_filled_without_a_shuffle(spark, awkward_dir, many_partitions):
     filled = all_queries()["design_matrix"](spark, awkward_dir)
     assert "Exchange" not in plan_of(filled).partition("ArrowEvalPython")[0]
