@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -179,3 +180,25 @@ def test_a_write_leaves_no_shuffle_files(spark, noisy, tmp_path):
     before = shuffle_files()
     tables.write_parquet(noisy.repartition("ticker"), str(tmp_path)).collect()
     assert shuffle_files() <= before
+
+
+def test_passes_read_a_large_shard_in_small_blocks(noisy, monkeypatch):
+    copies = noisy.withColumn("ticker", F.explode(F.expr("sequence(1, 30)")))
+    data, setting = TrainingSet.prepare(copies, INPUTS), Boost(2, 2)
+    expected, persisted = trees_of(data, setting), calls_of(monkeypatch, RDD, "persist")
+    np.testing.assert_equal(trees_of(replace(data, n_shards=2), setting), expected)
+    assert persisted[0][0].map(lambda state: len(state[0].labels)).collect() == [45_000] * 2
+
+
+def test_a_search_grows_each_tree_only_as_deep_as_its_settings_ask(whole, monkeypatch):
+    settings, grown = [Forest(2, None), Forest(12, 2)], calls_of(monkeypatch, fitting, "Fit")
+    together = cross_validate(whole, settings)
+    assert {(numbers.start, own.max_depth) for own, numbers, *_ in grown} == {(0, None), (10, 2)}
+    assert together == [cross_validate(whole, [setting])[0] for setting in settings]
+
+
+def test_a_task_deals_its_shard_to_few_deep_trees(whole, sharded, monkeypatch):
+    setting = Forest(5, None, 20)
+    expected, dealt = trees_of(whole, setting), calls_of(monkeypatch, RDD, "partitionBy")
+    np.testing.assert_equal(trees_of(sharded, setting), expected)
+    assert dealt[-1][0].getNumPartitions() == 3 * sharded.n_shards
