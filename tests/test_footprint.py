@@ -11,6 +11,7 @@ from pyspark import RDD
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, day
+from tickerloom.jobs import features as feature_job
 from tickerloom.jobs import training
 from tickerloom.models import fitting
 from tickerloom.models.classifiers import Boost, Forest, Tree
@@ -202,3 +203,16 @@ def test_a_task_deals_its_shard_to_few_deep_trees(whole, sharded, monkeypatch):
     expected, dealt = trees_of(whole, setting), calls_of(monkeypatch, RDD, "partitionBy")
     np.testing.assert_equal(trees_of(sharded, setting), expected)
     assert dealt[-1][0].getNumPartitions() == 3 * sharded.n_shards
+
+
+def test_more_bars_give_more_feature_files_that_are_read_in_order(spark, tiny_dir, monkeypatch):
+    few = all_queries()["build_feature_table"](spark, tiny_dir)
+    monkeypatch.setattr(feature_job, "BARS_PER_FILE", few.count() // 20)
+    many = all_queries()["build_feature_table"](spark, tiny_dir)
+    assert len(many.inputFiles()) > len(few.inputFiles())
+    assert feature_job.is_read_in_order(many)
+    assert_same_rows(design_matrix(many, in_order=True), design_matrix(few))
+
+
+def test_a_ticker_cut_between_tasks_is_not_read_in_order(noisy):
+    assert not feature_job.is_read_in_order(noisy.where("ticker = '0'"))
