@@ -216,3 +216,14 @@ def test_more_bars_give_more_feature_files_that_are_read_in_order(spark, tiny_di
 
 def test_a_ticker_cut_between_tasks_is_not_read_in_order(noisy):
     assert not feature_job.is_read_in_order(noisy.where("ticker = '0'"))
+
+
+def shuffles_for_filling(spark, monkeypatch, query: str, data_dir: str) -> list[bool]:
+    """For each design matrix that a query keeps, whether a window had to fill its gaps."""
+    kept = calls_of(monkeypatch, type(spark.range(0)), "persist")
+    all_queries()[query](spark, data_dir)
+    return ["windowspecdefinition(ticker" in plan_of(rows) for rows, _ in kept]
+
+
+def test_the_holdout_model_is_fitted_without_shuffling_features(spark, tiny_dir, monkeypatch):
+    assert shuffles_for_filling(spark, monkeypatch, "holdout_evaluation", tiny_dir) == [False]
