@@ -21,6 +21,7 @@ from tickerloom.models.validation import walk_forward
 from tickerloom.operators.distributions import monthly_drift
 from tickerloom.operators.features import feature_table
 from tickerloom.operators.indicators import LABEL
+from tickerloom.operators.positions import with_next_return
 from tickerloom.operators.training_data import design_matrix
 from tickerloom.plans import all_queries, inputs
 from tickerloom.sources import catalog, files, keyed_table, tables
@@ -227,3 +228,18 @@ def shuffles_for_filling(spark, monkeypatch, query: str, data_dir: str) -> list[
 
 def test_the_holdout_model_is_fitted_without_shuffling_features(spark, tiny_dir, monkeypatch):
     assert shuffles_for_filling(spark, monkeypatch, "holdout_evaluation", tiny_dir) == [False]
+
+
+def test_next_returns_are_the_same_without_a_shuffle(spark, awkward_dir, many_partitions):
+    features = all_queries()["build_feature_table"](spark, awkward_dir)
+    in_place, shuffled = with_next_return(features, in_order=True), with_next_return(features)
+    assert "Exchange" not in plan_of(in_place)
+    assert_same_rows(in_place, shuffled)
+    assert_same_rows(in_place.where("dayofweek = 2"), shuffled.where("dayofweek = 2"))
+
+
+def test_predictions_are_written_without_shuffling_features(spark, tiny_dir, monkeypatch):
+    written = calls_of(monkeypatch, tables, "write_folder")
+    all_queries()["score_and_backtest"](spark, tiny_dir)
+    [predictions] = [rows for rows, *_ in written if "pnl" in rows.columns]
+    assert "rsi_14" in predictions.columns and "Exchange" not in plan_of(predictions)
