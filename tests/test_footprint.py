@@ -243,3 +243,7 @@ def test_predictions_are_written_without_shuffling_features(spark, tiny_dir, mon
     all_queries()["score_and_backtest"](spark, tiny_dir)
     [predictions] = [rows for rows, *_ in written if "pnl" in rows.columns]
     assert "rsi_14" in predictions.columns and "Exchange" not in plan_of(predictions)
+
+
+def test_the_saved_model_is_fitted_without_shuffling_features(spark, tiny_dir, monkeypatch):
+    assert shuffles_for_filling(spark, monkeypatch, "score_with_saved_model", tiny_dir) == [False]
