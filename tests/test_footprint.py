@@ -24,7 +24,7 @@ from tickerloom.operators.indicators import LABEL
 from tickerloom.operators.positions import with_next_return
 from tickerloom.operators.training_data import design_matrix
 from tickerloom.plans import all_queries, inputs
-from tickerloom.sources import catalog, files, keyed_table, tables
+from tickerloom.sources import catalog, files, keyed_table, tables, workspace
 
 INPUTS = [f"x{n}" for n in range(9)]
 N_ROWS = 3000
@@ -247,3 +247,17 @@ def test_predictions_are_written_without_shuffling_features(spark, tiny_dir, mon
 
 def test_the_saved_model_is_fitted_without_shuffling_features(spark, tiny_dir, monkeypatch):
     assert shuffles_for_filling(spark, monkeypatch, "score_with_saved_model", tiny_dir) == [False]
+
+
+def test_the_design_matrix_is_gone_before_boosting_begins(spark, noisy, tmp_path, monkeypatch):
+    written = calls_of(monkeypatch, workspace, "write_folder")
+    kept = calls_of(monkeypatch, type(noisy), "persist")
+
+    def fit_all(data, settings):
+        [(design, folder)] = written
+        assert "x0" in design.columns and not files.exists(spark, folder) and not kept
+        return fitting.fit_all(data, settings)
+
+    monkeypatch.setattr(training, "fit_all", fit_all)
+    scored = training.train_model(noisy, str(tmp_path), Boost(2, 2), training.Study(INPUTS))
+    assert scored.where("prob BETWEEN 0 AND 1").count() == 450
