@@ -18,6 +18,7 @@ from tickerloom.models.classifiers import Boost, Forest, Tree
 from tickerloom.models.search import cross_validate
 from tickerloom.models.training_set import TrainingSet
 from tickerloom.models.validation import walk_forward
+from tickerloom.operators import distributions
 from tickerloom.operators.distributions import monthly_drift
 from tickerloom.operators.features import feature_table
 from tickerloom.operators.indicators import LABEL
@@ -261,3 +262,18 @@ def test_the_design_matrix_is_gone_before_boosting_begins(spark, noisy, tmp_path
     monkeypatch.setattr(training, "fit_all", fit_all)
     scored = training.train_model(noisy, str(tmp_path), Boost(2, 2), training.Study(INPUTS))
     assert scored.where("prob BETWEEN 0 AND 1").count() == 450
+
+
+@pytest.mark.parametrize("share, expected", [(0, -999), (0.5, 0), (0.75, 500), (1, 1000)])
+def test_a_quantile_ranks_only_the_values_near_it(spark, monkeypatch, share, expected):
+    values = spark.range(-1000, 1001).selectExpr("double(nullif(id, -1000)) AS x")
+    ranked = calls_of(monkeypatch, distributions, "with_running_totals")
+    assert distributions.exact_quantile(values, "x", share) == expected
+    assert ranked[0][0].count() < 100
+
+
+def test_relabelling_stores_and_shuffles_no_unused_features(spark, tiny_dir, monkeypatch):
+    written = calls_of(monkeypatch, tables, "write_folder")
+    scored = all_queries()["relabel_and_retrain"](spark, tiny_dir)
+    assert "windowspecdefinition(ticker" not in plan_of(scored)
+    assert written[0][0].columns[4:] == scored.first().inputs.split(",")
