@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import itertools
 import random
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pytest import approx
 
+from tests.helpers import session_settings
 from tests.llm.corpora import SYLLABLES, assert_adds_columns, by_id, corpus, odd_rows, prose
-from tickerloom.llm import deobfuscation, noisy_or
+from tickerloom.llm import deobfuscation, noisy_or, toxicity
 from tickerloom.llm.toxicity import ToxicityModel
+from tickerloom.sources.tables import SHUFFLE_CLEANUP_SETTING
 
 INSULTS = ["idiot", "stupid", "loser", "worthless"]
 DISGUISES = {
@@ -96,3 +99,27 @@ def test_the_rates_do_not_depend_on_the_shards(spark, monkeypatch):
     assert rates[0] > 5 * rates[1:].max()
     monkeypatch.setattr(noisy_or, "SHARD_SIGHTINGS", 40)
     assert np.append(*noisy_or.fit_noisy_or(sightings, 6, 0.1)) == approx([*rates, base_rate])
+
+
+def test_a_text_counts_once_and_is_toxic_if_any_copy_is(spark):
+    rows = [(1, "a"), (1, "a"), (1, "b"), (2, "a"), (3, None), (4, ""), (5, "c"), (None, "d")]
+    marks = labels(spark, [(1, 0), (2, 1), (3, 0), (4, 0), (5, None), (None, 1), (6, 1)])
+    texts = toxicity._distinct_labelled(corpus(spark, rows), marks, None)
+    assert sorted(texts.collect()) == [("", False), ("a", True), ("b", False)]
+
+
+def test_texts_without_a_label_are_not_shuffled(spark):
+    noise = "array_join(transform(sequence(1, 64), n -> sha2(concat(id, ' ', n), 256)), '')"
+    docs = spark.range(2000).selectExpr("id AS doc_id", f"{noise} AS text")
+    marks = labels(spark, [(doc_id, 0) for doc_id in range(100)])
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs()
+
+    def shuffle_files() -> set[Path]:
+        return {path for folder in folders for path in Path(folder).rglob("shuffle_*.data")}
+
+    before = shuffle_files()
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", SHUFFLE_CLEANUP_SETTING: "false"}
+    with session_settings(spark, settings):
+        texts = toxicity._distinct_labelled(docs, marks, None)
+    assert sum(path.stat().st_size for path in shuffle_files() - before) < 2 * 100 * 4096
+    assert texts.count() == 100

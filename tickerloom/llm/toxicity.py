@@ -22,6 +22,7 @@ from tickerloom.llm.arrays import owners_of, to_lists
 from tickerloom.llm.batches import text_column
 from tickerloom.llm.deobfuscation import CharacterModel, ngram_keys
 from tickerloom.llm.documents import labelled_texts, whole_text
+from tickerloom.llm.key_filter import KeyFilter
 from tickerloom.llm.noisy_or import fit_noisy_or
 from tickerloom.llm.words import LETTERS_AND_DIGITS, Words
 from tickerloom.sources.tables import releasing_shuffles
@@ -104,15 +105,31 @@ def restored_text(characters: CharacterModel) -> Column:
 
 
 def _distinct_labelled(docs: DataFrame, labels: DataFrame, max_docs: int | None) -> DataFrame:
-    """Each labelled `text` once, stored, with whether any of its labels says `toxic`."""
+    """Each labelled `text` once, stored, with whether any of its labels says `toxic`.
+
+    Labels meet digests of the texts, and one document is chosen for each digest. Only the chosen
+    texts, and a few that slip through a filter of their ids, are then shuffled, and only once.
+    """
     marks = labels.select("doc_id", (F.col("toxic") == 1).alias("toxic")).dropna()
     is_toxic = F.max("toxic").alias("toxic")
     marks = marks.groupBy("doc_id").agg(is_toxic)
+    digest, id_hash = F.sha2(whole_text(), 256), F.xxhash64("doc_id")
+    marked = labelled_texts(docs.select("doc_id", digest.alias("text")), marks, max_docs)
+    copies = marked.groupBy(F.col("text").alias("digest"))
+    with releasing_shuffles(docs.sparkSession):
+        chosen = stored(copies.agg(F.min("doc_id").alias("doc_id"), is_toxic), "chosen")
+    chosen_ids = KeyFilter.of(chosen.select(id_hash.alias("key")), "key")
+
+    @F.arrow_udf("boolean")
+    def may_be_chosen(id_hashes: pa.Array) -> pa.Array:
+        return pa.array(chosen_ids.may_hold(id_hashes.to_numpy()))
 
     def one_slice(number: int) -> DataFrame:
-        own = docs.where(F.pmod(F.xxhash64(whole_text()), F.lit(_SLICES)) == number)
-        texts = labelled_texts(own, marks, max_docs)
-        return stored(texts.groupBy("text").agg(is_toxic), "labelled")
+        is_own, key = F.pmod(id_hash, F.lit(_SLICES)) == number, ["doc_id", "digest"]
+        own = docs.where(is_own & may_be_chosen(id_hash))
+        texts = own.select("doc_id", digest.alias("digest"), whole_text().alias("text"))
+        once = texts.join(chosen.where(is_own), key).dropDuplicates(key)
+        return stored(once.select("text", "toxic"), "labelled")
 
     with releasing_shuffles(docs.sparkSession):
         return reduce(DataFrame.unionByName, map(one_slice, range(_SLICES)))
